@@ -54,17 +54,29 @@ def current_composites(landing: DataFrame) -> DataFrame:
     return current_from_state(composite_state(landing))
 
 
-def _month_partition() -> F.Column:
-    """Partition value of a composite: its ``yyyy-MM`` text, or ``none``."""
-    return F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}"), F.substring("date", 1, 7)).otherwise(F.lit("none"))
+AREA_BUCKETS = 16
+
+
+def month_part(date: F.Column) -> F.Column:
+    """Partition value of a composite date text: its ``yyyy-MM``, or ``none``."""
+    return F.when(date.rlike(r"^[0-9]{4}-[0-9]{2}"), F.substring(date, 1, 7)).otherwise(F.lit("none"))
+
+
+def area_bucket(aid: F.Column, buckets: int = AREA_BUCKETS) -> F.Column:
+    """A stable bucket of the area id, so one partition never holds every area."""
+    return F.pmod(F.xxhash64(aid), F.lit(buckets)).cast("int")
+
+
+PARTITION_COLUMNS = ("part", "bucket")
 
 
 class CompositeStore:
     """A persisted current-composite table, kept as mergeable state.
 
-    The state is Parquet partitioned by the composite's month text. A merge
-    rewrites only the partitions a batch touches (dynamic partition overwrite),
-    and is idempotent, so a batch applied again after a failure changes nothing.
+    The state is Parquet partitioned by the composite's month text and a
+    bucket of its area id. A merge rewrites only the partitions a batch touches
+    (dynamic partition overwrite), and is idempotent, so a batch applied again
+    after a failure changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -77,30 +89,42 @@ class CompositeStore:
     def state(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
-    def current(self) -> DataFrame:
-        return current_from_state(self.state().drop("part"))
+    def current(self, parts: list[tuple[str, int]] | None = None) -> DataFrame:
+        """Current records, optionally only of the given (part, bucket) partitions."""
+        state = self.state()
+        if parts is not None:
+            state = state.where(_in_parts(parts))
+        return current_from_state(state.drop(*PARTITION_COLUMNS))
 
-    def merge(self, batch: DataFrame) -> list[str]:
+    def merge(self, batch: DataFrame) -> list[tuple[str, int]]:
         """Merge landing rows into the store; returns the touched partitions."""
-        delta = composite_state(batch).withColumn("part", _month_partition())
+        delta = composite_state(batch)
+        delta = delta.withColumn("part", month_part(F.col("date"))).withColumn("bucket", area_bucket(F.col("aid")))
         delta = delta.checkpoint()
-        parts = [r["part"] for r in delta.select("part").distinct().collect()]
+        parts = [(r["part"], r["bucket"]) for r in delta.select(*PARTITION_COLUMNS).distinct().collect()]
         if not parts:
             return []
         if self.exists():
-            old = self.state().where(F.col("part").isin(parts))
+            old = self.state().where(_in_parts(parts))
             both = old.unionByName(delta)
-            merged = both.groupBy(*COMPOSITE_KEY, "part").agg(
+            merged = both.groupBy(*COMPOSITE_KEY, *PARTITION_COLUMNS).agg(
                 F.max("top").alias("top"), F.min("bottom").alias("bottom")
             )
             merged = merged.checkpoint()
         else:
             merged = delta
         (
-            merged.repartition("part")
+            merged.repartition(*PARTITION_COLUMNS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("part")
+            .partitionBy(*PARTITION_COLUMNS)
             .parquet(self.path)
         )
         return parts
+
+
+def _in_parts(parts: list[tuple[str, int]]) -> F.Column:
+    """Predicate on the partition columns; month values prune partitions."""
+    months = sorted({p for p, _ in parts})
+    pairs = F.struct(F.col("part"), F.col("bucket")).isin(*[F.struct(F.lit(p), F.lit(b)) for p, b in parts])
+    return F.col("part").isin(months) & pairs

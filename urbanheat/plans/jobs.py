@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from urbanheat.operators import heat_index, ingest, kpis, monthly, pixels, quality, raster, statistics, summaries
 from urbanheat.operators.composites import CompositeStore
+from urbanheat.plans import incremental, report
 from urbanheat.plans.study import Study
 from urbanheat.session import ensure_checkpoint_dir, new_run_dir
 from urbanheat.sources.results import write_parquet
+from urbanheat.streaming import deliveries
 
 # ---------------------------------------------------------------------------
 # Landing, current composites and ingest
@@ -348,3 +350,79 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "pixels": s.pixels,
         }
     )
+
+
+# ---------------------------------------------------------------------------
+# Report runs
+
+
+def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all result files to a fresh folder; returns (table, rows)."""
+    return report.export_report(spark, data_dir)
+
+
+def export_report_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older four-folder report run; returns (table, rows)."""
+    return report.export_report_v1(spark, data_dir)
+
+
+def reload_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report, read its files back typed; (table, rows, columns)."""
+    return report.reload_results_job(spark, data_dir)
+
+
+# ---------------------------------------------------------------------------
+# Incremental maintenance
+
+DEFAULT_CUTOFF = "2022-07-01T00:00:00Z"
+
+
+def monthly_incremental_merge(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, root: str | None = None
+) -> DataFrame:
+    """Build the monthly table from deliveries before ``cutoff``, then merge the
+    rest as a second batch; a rerun on the same ``root`` resumes after the last
+    committed batch. The result equals ``monthly_analysis`` for any cutoff."""
+    s = Study(spark, data_dir)
+    root = root or new_run_dir(spark, "monthly_incremental_merge")
+    ensure_checkpoint_dir(spark)
+    keeper = incremental.MonthlyMaintainer(spark, root, coverage=s.coverage.checkpoint())
+    lst_before, lst_after = incremental.split_at(s.lst_landing, cutoff)
+    ndvi_before, ndvi_after = incremental.split_at(s.ndvi_landing, cutoff)
+    keeper.apply_batches([("batch-0001", lst_before, ndvi_before), ("batch-0002", lst_after, ndvi_after)])
+    return keeper.monthly()
+
+
+# ---------------------------------------------------------------------------
+# Streams of deliveries
+
+
+def monthly_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the monthly table from both statistics tables read as streams."""
+    s = Study(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    root = new_run_dir(spark, "monthly_from_stream")
+    keeper = deliveries.maintain_monthly(
+        spark,
+        (data_dir, "lst_stats.parquet"),
+        (data_dir, "ndvi_stats.parquet"),
+        root,
+        coverage=s.coverage.checkpoint(),
+    )
+    return keeper.monthly()
+
+
+def hotspots_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each area's ten hottest months current from the statistics streams."""
+    root = new_run_dir(spark, "hotspots_stream")
+    keeper = deliveries.maintain_monthly(
+        spark, (data_dir, "lst_stats.parquet"), (data_dir, "ndvi_stats.parquet"), root, hotspots=True
+    )
+    return keeper.top_hotspots()
+
+
+def late_composites_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed monthly day means from the LST stream; late records set aside."""
+    root = new_run_dir(spark, "late_composites_stream")
+    keeper = deliveries.late_composites(spark, (data_dir, "lst_stats.parquet"), root)
+    return keeper.closed_means()

@@ -644,3 +644,38 @@ REFERENCE_SQL = {
     "headline_kpis": HEADLINE_KPIS_SQL,
     "row_counts": ROW_COUNTS_SQL,
 }
+
+LATE_COMPOSITES_STREAM_SQL = _stats(
+    f"""SELECT aid, year, month, {_mean_dec("CASE WHEN on_time THEN lst_celsius END", 2)} AS avg_lst_day_on_time,
+  count(*) FILTER (WHERE NOT on_time) AS late_records
+FROM (
+  SELECT aid, CAST(year({_date('date')}) AS INTEGER) AS year, CAST(month({_date('date')}) AS INTEGER) AS month,
+    {_celsius('mean')} AS lst_celsius,
+    received_at < CAST(date_trunc('month', {_date('date')}) + INTERVAL 1 MONTH + INTERVAL 45 DAY AS TIMESTAMPTZ) AS on_time
+  FROM lst_cur WHERE {_reason(LST_MEASURES)} IS NULL AND dataset = 'LST_Day_1km')
+GROUP BY aid, year, month HAVING count(*) FILTER (WHERE on_time) > 0"""
+)
+
+FORMATTED_KPIS_SQL = _with(
+    _HEADLINE_CTE,
+    """SELECT h.aid,
+  CASE WHEN peak_temp IS NOT NULL THEN format('{:,.1f}', peak_temp) || '°C' END AS peak_temp_text,
+  CASE WHEN uhi_index IS NOT NULL THEN format('{:,.2f}', uhi_index) || '°C' END AS uhi_text,
+  CASE WHEN h.urban_pct IS NOT NULL THEN format('{:,.2f}', h.urban_pct) || '%' END AS urban_pct_text,
+  CASE WHEN c.total_pixels IS NOT NULL THEN format('{:,d}', c.total_pixels) END AS pixels_text
+FROM headline h LEFT JOIN coverage c ON h.aid = c.aid""",
+)
+
+MONTHLY_INCREMENTAL_MERGE_SQL = MONTHLY_ANALYSIS_SQL
+MONTHLY_FROM_STREAM_SQL = MONTHLY_ANALYSIS_SQL
+HOTSPOTS_STREAM_SQL = TOP_HOTSPOTS_SQL
+
+REFERENCE_SQL.update(
+    {
+        "late_composites_stream": LATE_COMPOSITES_STREAM_SQL,
+        "formatted_kpis": FORMATTED_KPIS_SQL,
+        "monthly_incremental_merge": MONTHLY_INCREMENTAL_MERGE_SQL,
+        "monthly_from_stream": MONTHLY_FROM_STREAM_SQL,
+        "hotspots_stream": HOTSPOTS_STREAM_SQL,
+    }
+)

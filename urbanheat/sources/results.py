@@ -125,13 +125,17 @@ def read_result(spark: SparkSession, path: str, table: str) -> DataFrame:
     return raw.select(*cols)
 
 
-def reload_results(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """Every report table found in ``out_dir`` (``<table>.csv`` files or
-    ``<table>/`` folders), typed."""
+def reload_results(spark: SparkSession, out_dir: str, files: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Every report table found in ``out_dir``, typed.
+
+    ``files`` maps a table to its file stem (default: the table name); a table
+    is found as ``<stem>.csv`` or as a folder ``<stem>/`` of part files.
+    """
+    files = files or {t: t for t in RESULT_SCHEMAS}
     found = {}
     names = set(list_names(spark, out_dir))
-    for table in RESULT_SCHEMAS:
-        for candidate in (f"{table}.csv", table):
+    for table, stem in files.items():
+        for candidate in (f"{stem}.csv", stem):
             if candidate in names and path_exists(spark, f"{out_dir}/{candidate}"):
                 found[table] = read_result(spark, f"{out_dir}/{candidate}", table)
                 break
