@@ -54,7 +54,7 @@ def current_composites(landing: DataFrame) -> DataFrame:
     return current_from_state(composite_state(landing))
 
 
-AREA_BUCKETS = 16
+AREA_BUCKETS = 4
 
 
 def month_part(date: F.Column) -> F.Column:

@@ -147,11 +147,30 @@ def _with_target_col(df: DataFrame) -> DataFrame:
     )
 
 
-def _join_source(targets: DataFrame, cells: DataFrame) -> DataFrame:
-    """Attach the value of the delivered source cell under each target centre."""
+def _join_source(targets: DataFrame, cells: DataFrame, bands: DataFrame | None = None) -> DataFrame:
+    """Attach the value of the delivered source cell under each target centre.
+
+    ``bands`` (raster_id, _lo, _hi; one row per tile) limits the cells to the
+    row band each tile can contribute, before the shuffle."""
     inside = (F.col("row") >= 0) & (F.col("row") < F.col("height")) & (F.col("col") >= 0) & (F.col("col") < F.col("width"))
-    src = distinct_cells(cells.select(*CELL_KEY, "value"))
-    return targets.where(inside).join(src, list(CELL_KEY))
+    src = cells.select(*CELL_KEY, "value")
+    if bands is not None:
+        src = cells_in_bands(src, bands)
+    return targets.where(inside).join(distinct_cells(src), list(CELL_KEY))
+
+
+def cells_in_bands(cells: DataFrame, bands: DataFrame) -> DataFrame:
+    """Cells whose row lies in their tile's band [_lo, _hi]. The band table has
+    one row per tile, a size bounded by the grid table, so it is broadcast and
+    the filter runs before any shuffle of the cells."""
+    b = F.broadcast(bands.select(F.col("raster_id").alias("_bid"), "_lo", "_hi"))
+    cond = (F.col("raster_id") == F.col("_bid")) & (F.col("row") >= F.col("_lo")) & (F.col("row") <= F.col("_hi"))
+    return cells.join(b, cond, "left_semi")
+
+
+def _row_bands(pairs: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Per tile, the smallest band of source rows covering every pair's rows."""
+    return pairs.groupBy("raster_id").agg(F.min(lo).alias("_lo"), F.max(hi).alias("_hi"))
 
 
 def reproject_nearest(cells: DataFrame, grids: DataFrame) -> DataFrame:
@@ -282,8 +301,8 @@ def source_pixels_in_areas(cells: DataFrame, grids: DataFrame, areas: DataFrame)
     cand = cand.withColumn("x", F.col("x0") + (F.col("col") + F.lit(0.5)) * F.col("dx"))
     cand = cand.withColumn("lon", inverse_lon(F.col("x"), F.col("_theta")))
     cand = cand.where(in_box(F.col("lon"), F.col("lat")))
-    src = distinct_cells(cells.select(*CELL_KEY, "value"))
-    out = cand.join(src, list(CELL_KEY)).where(valid_value(F.col("value"), F.col("nodata")))
+    src = cells_in_bands(cells.select(*CELL_KEY, "value"), _row_bands(pairs, "_r0", "_r1"))
+    out = cand.join(distinct_cells(src), list(CELL_KEY)).where(valid_value(F.col("value"), F.col("nodata")))
     return out.select("aid", "raster_id", "row", "col", "lon", "lat", "value")
 
 
@@ -309,12 +328,16 @@ def target_pixels_in_areas(cells: DataFrame, grids: DataFrame, areas: DataFrame,
     pairs = pairs.withColumn("_r1", _clip(tr_hi, F.lit(0), F.col("target_height") - 1))
     pairs = pairs.withColumn("_c0", _clip(tc_lo, F.lit(0), F.col("target_width") - 1))
     pairs = pairs.withColumn("_c1", _clip(tc_hi, F.lit(0), F.col("target_width") - 1))
+    # Source rows under the box (one row of margin), for pruning the cells.
+    src_lo = F.floor((F.col("y0") - forward_y(forward_theta(F.col("a_lat_max")))) / F.col("dy")) - 1
+    src_hi = F.floor((F.col("y0") - forward_y(forward_theta(F.col("a_lat_min")))) / F.col("dy")) + 1
+    bands = _row_bands(pairs.select("raster_id", src_lo.alias("_s0"), src_hi.alias("_s1")), "_s0", "_s1")
     rows = explode_columns(pairs, "_r0", "_r1", "trow")
     rows = _with_target_row(rows)
     rows = rows.where((F.col("lat") >= F.col("a_lat_min")) & (F.col("lat") <= F.col("a_lat_max")))
     cand = _with_target_col(explode_columns(rows, "_c0", "_c1", "tcol"))
     cand = cand.where(in_box(F.col("lon"), F.col("lat")))
-    out = _join_source(cand, cells).withColumn("valid", valid_value(F.col("value"), F.col("nodata")))
+    out = _join_source(cand, cells, bands).withColumn("valid", valid_value(F.col("value"), F.col("nodata")))
     if keep_invalid:
         return out.select("aid", "raster_id", "trow", "tcol", "lon", "lat", "value", "valid")
     return out.where(F.col("valid")).select("aid", "raster_id", "trow", "tcol", "lon", "lat", "value")

@@ -241,11 +241,11 @@ def _headline(s: Study) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _headline(Study(spark, data_dir))
+    return _headline(Study(spark, data_dir).materialize())
 
 
 def formatted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir).materialize()
     return kpis.formatted_kpis(_headline(s), s.coverage)
 
 

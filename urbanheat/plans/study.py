@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanheat.operators import composites, ingest, monthly, pixels, summaries
+from urbanheat.session import ensure_checkpoint_dir
 from urbanheat.sources.tables import read_table
 
 
@@ -96,3 +97,15 @@ class Study:
     @cached_property
     def seasonal(self) -> DataFrame:
         return summaries.seasonal_summary(self.monthly_core)
+
+    def materialize(self) -> "Study":
+        """Checkpoint the monthly table and coverage to the shared folder, for
+        jobs that branch on them many times (one row per area-month or area,
+        so this is small next to the inputs), and cut their lineage."""
+        ensure_checkpoint_dir(self.spark)
+        self.__dict__["monthly_core"] = self.monthly_core.checkpoint()
+        self.__dict__["coverage"] = self.coverage.checkpoint()
+        self.__dict__["monthly"] = monthly.monthly_table(self.lst_monthly, self.ndvi_monthly, self.coverage)
+        for name in ("yearly", "seasonal"):
+            self.__dict__.pop(name, None)
+        return self

@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 from urbanheat.session import list_names, move_file, path_exists, remove_own_dir
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write a table in parallel (fails if the path already exists)."""
-    w = df.write.mode("errorifexists")
+def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
+    """Write a table in parallel; by default fail if the path already exists."""
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
