@@ -18,8 +18,8 @@ from urbanheat.operators.summaries import with_season
 from urbanheat.session import ensure_checkpoint_dir
 
 
-def _index_aggs() -> list:
-    units = F.round(F.col("avg_lst_day") * F.lit(100.0)).cast("bigint")
+def _index_aggs(value: str = "avg_lst_day") -> list:
+    units = F.round(F.col(value) * F.lit(100.0)).cast("bigint")
     urban = is_urban_zone(F.col("zone"))
     rural = is_rural_zone(F.col("zone"))
     return [
@@ -48,6 +48,14 @@ def uhi_index(monthly: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return agg.select("aid", *by, *_index_columns(), "urban_months", "rural_months")
 
 
+def night_uhi_index(monthly: DataFrame) -> DataFrame:
+    """The heat-island index from night temperatures: urban nights stay warm
+    when built surfaces release stored heat, so the night gap is often the
+    clearer signal. Months without a night value are left out of both groups."""
+    agg = monthly.groupBy("aid").agg(*_index_aggs("avg_lst_night"))
+    return agg.select("aid", *_index_columns(), "urban_months", "rural_months")
+
+
 def uhi_index_by_year(monthly: DataFrame) -> DataFrame:
     return uhi_index(monthly, ("year",))
 

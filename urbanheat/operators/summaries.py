@@ -140,3 +140,39 @@ def regional_monthly_means(monthly: DataFrame) -> DataFrame:
         F.avg("avg_ndvi").alias("mean_ndvi"),
         F.count(F.when(F.col("zone") == "High Urban", F.lit(1))).alias("high_urban_areas"),
     )
+
+
+def monthly_anomalies(monthly: DataFrame) -> DataFrame:
+    """Each month's day temperature against the area's climatology for that
+    calendar month (mean over all years), and the NDVI anomaly likewise.
+
+    The window groups one area's same calendar month across years, so a group
+    holds at most one row per year."""
+    clim = Window.partitionBy("aid", "month")
+    return monthly.select(
+        "aid",
+        "year",
+        "month",
+        "avg_lst_day",
+        F.avg("avg_lst_day").over(clim).alias("climatology_day"),
+        (F.col("avg_lst_day") - F.avg("avg_lst_day").over(clim)).alias("day_anomaly"),
+        (F.col("avg_ndvi") - F.avg("avg_ndvi").over(clim)).alias("ndvi_anomaly"),
+        F.count(F.lit(1)).over(clim).alias("years_in_climatology"),
+    )
+
+
+def zone_transitions(monthly: DataFrame) -> DataFrame:
+    """Months whose zone differs from the area's previous recorded month:
+    aid, year, month, from_zone, to_zone, and the NDVI change behind it."""
+    order = Window.partitionBy("aid").orderBy("year", "month")
+    prev_zone = F.lag("zone").over(order)
+    prev_ndvi = F.lag("avg_ndvi").over(order)
+    out = monthly.select(
+        "aid",
+        "year",
+        "month",
+        prev_zone.alias("from_zone"),
+        F.col("zone").alias("to_zone"),
+        (F.col("avg_ndvi") - prev_ndvi).alias("ndvi_change"),
+    )
+    return out.where(F.col("from_zone").isNotNull() & (F.col("from_zone") != F.col("to_zone")))

@@ -204,6 +204,18 @@ def uhi_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return heat_index.uhi_index(Study(spark, data_dir).monthly_core)
 
 
+def night_uhi_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return heat_index.night_uhi_index(Study(spark, data_dir).monthly_core)
+
+
+def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.monthly_anomalies(Study(spark, data_dir).monthly_core)
+
+
+def zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.zone_transitions(Study(spark, data_dir).monthly_core)
+
+
 def uhi_index_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return heat_index.uhi_index_by_year(Study(spark, data_dir).monthly_core)
 

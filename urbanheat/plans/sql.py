@@ -229,11 +229,11 @@ _URBAN = "zone IN ('High Urban', 'Urban-Suburban')"
 _RURAL = "zone IN ('Vegetated', 'Dense Vegetation')"
 
 
-def _index_cols(prefix: str = "") -> str:
-    su = f"sum(CASE WHEN {_URBAN} THEN CAST(round(avg_lst_day * 100) AS BIGINT) END)"
-    sr = f"sum(CASE WHEN {_RURAL} THEN CAST(round(avg_lst_day * 100) AS BIGINT) END)"
-    nu = f"count(CASE WHEN {_URBAN} THEN 1 END)"
-    nr = f"count(CASE WHEN {_RURAL} THEN 1 END)"
+def _index_cols(v: str = "avg_lst_day") -> str:
+    su = f"sum(CASE WHEN {_URBAN} THEN CAST(round({v} * 100) AS BIGINT) END)"
+    sr = f"sum(CASE WHEN {_RURAL} THEN CAST(round({v} * 100) AS BIGINT) END)"
+    nu = f"count(CASE WHEN {_URBAN} THEN {v} END)"
+    nr = f"count(CASE WHEN {_RURAL} THEN {v} END)"
     return (
         f"{su} / nullif({nu}, 0) / 100 AS urban_temp, {sr} / nullif({nr}, 0) / 100 AS rural_temp, "
         f"round(({su} * {nr} - {sr} * {nu}) / nullif({nu} * {nr}, 0)) / 100 AS uhi_index, "
@@ -679,3 +679,28 @@ REFERENCE_SQL.update(
         "hotspots_stream": HOTSPOTS_STREAM_SQL,
     }
 )
+
+NIGHT_UHI_INDEX_SQL = _stats(f"SELECT aid, {_index_cols('avg_lst_night')} FROM monthly GROUP BY aid")
+
+MONTHLY_ANOMALIES_SQL = _stats(
+    """SELECT aid, year, month, avg_lst_day, avg(avg_lst_day) OVER w AS climatology_day,
+  avg_lst_day - avg(avg_lst_day) OVER w AS day_anomaly, avg_ndvi - avg(avg_ndvi) OVER w AS ndvi_anomaly,
+  count(*) OVER w AS years_in_climatology
+FROM monthly WINDOW w AS (PARTITION BY aid, month)"""
+)
+
+ZONE_TRANSITIONS_SQL = _stats(
+    """SELECT aid, year, month, from_zone, to_zone, ndvi_change FROM (
+  SELECT aid, year, month, lag(zone) OVER w AS from_zone, zone AS to_zone,
+    avg_ndvi - lag(avg_ndvi) OVER w AS ndvi_change
+  FROM monthly WINDOW w AS (PARTITION BY aid ORDER BY year, month))
+WHERE from_zone IS NOT NULL AND from_zone <> to_zone"""
+)
+
+REFERENCE_SQL.update(
+    {
+        "night_uhi_index": NIGHT_UHI_INDEX_SQL,
+        "monthly_anomalies": MONTHLY_ANOMALIES_SQL,
+        "zone_transitions": ZONE_TRANSITIONS_SQL,
+    }
+)
