@@ -1,0 +1,60 @@
+"""GeoTIFF decoding: round trips through a test writer, odd layouts included."""
+
+import os
+
+import numpy as np
+import pytest
+
+from tests.tiff_writer import lzw_encode, write_geotiff
+from urbanheat.sources import geotiff
+
+
+def test_lzw_round_trip():
+    rnd = np.random.default_rng(1)
+    for data in (b"", b"a", b"abababababababab" * 300, bytes(rnd.integers(0, 256, 20000, dtype=np.uint8)), bytes(5000)):
+        assert geotiff.lzw_decode(lzw_encode(data)) == data
+
+
+@pytest.mark.parametrize(
+    "compression,tile,predictor,dtype,order",
+    [
+        (8, None, 1, "float32", "<"),
+        (5, None, 1, "float32", ">"),
+        (1, 16, 1, "uint16", "<"),
+        (5, 16, 2, "uint16", "<"),
+        (8, None, 2, "int32", ">"),
+    ],
+)
+def test_read_tiles_round_trip(spark, scratch, compression, tile, predictor, dtype, order):
+    rnd = np.random.default_rng(7)
+    h, w = 37, 45
+    arr = rnd.integers(0, 3000, (h, w)).astype(dtype)
+    if arr.dtype.kind == "f":
+        arr[3, 4] = np.nan
+    nodata = 65535.0 if dtype == "uint16" else None
+    folder = os.path.join(scratch, "tiles")
+    os.makedirs(folder)
+    write_geotiff(
+        os.path.join(folder, "tile_a.tif"), arr, 700000.0, 600000.0, 100.0, 100.0, nodata=nodata,
+        compression=compression, tile=tile, predictor=predictor, byteorder=order,
+    )
+    grids = geotiff.read_raster_grids(spark, folder).collect()
+    assert len(grids) == 1
+    g = grids[0]
+    assert (g.raster_id, g.width, g.height, g.x0, g.y0, g.dx, g.dy) == ("tile_a", w, h, 700000.0, 600000.0, 100.0, 100.0)
+    assert g.crs == "ESRI:54009" and g.nodata == nodata
+    cells = geotiff.read_raster_cells(spark, folder).toPandas()
+    assert len(cells) == h * w
+    got = np.full((h, w), -1.0, dtype="float64")
+    got[cells["row"], cells["col"]] = cells["value"]
+    want = arr.astype("float32").astype("float64")
+    assert np.array_equal(np.isnan(got), np.isnan(want))
+    assert np.array_equal(np.nan_to_num(got, nan=-9), np.nan_to_num(want, nan=-9))
+
+
+def test_unsupported_files_name_the_problem(scratch):
+    path = os.path.join(scratch, "bad.tif")
+    with open(path, "wb") as f:
+        f.write(b"II+\0" + bytes(12))
+    with pytest.raises(geotiff.UnsupportedTiff, match="BigTIFF"):
+        geotiff.grid_and_blocks(path, "bad")

@@ -1,0 +1,181 @@
+"""A minimal GeoTIFF writer for building test rasters (not part of the library)."""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+
+def lzw_encode(data: bytes) -> bytes:
+    """TIFF-flavour LZW encoder (MSB-first, early change)."""
+    clear, eoi = 256, 257
+    table = {bytes([i]): i for i in range(256)}
+    width, out_bits, nbits = 9, 0, 0
+    buf = bytearray()
+
+    def emit(code):
+        nonlocal out_bits, nbits
+        out_bits = (out_bits << width) | code
+        nbits += width
+        while nbits >= 8:
+            nbits -= 8
+            buf.append((out_bits >> nbits) & 0xFF)
+        out_bits &= (1 << nbits) - 1
+
+    emit(clear)
+    nxt = 258
+    w = b""
+    for byte in data:
+        wc = w + bytes([byte])
+        if wc in table:
+            w = wc
+            continue
+        emit(table[w])
+        table[wc] = nxt
+        nxt += 1
+        if nxt >= (1 << width) and width < 12:
+            width += 1
+        if nxt >= 4094:
+            emit(clear)
+            table = {bytes([i]): i for i in range(256)}
+            nxt, width = 258, 9
+        w = bytes([byte])
+    if w:
+        emit(table[w])
+        nxt += 1
+        if nxt >= (1 << width) and width < 12:
+            width += 1
+    emit(eoi)
+    if nbits:
+        buf.append((out_bits << (8 - nbits)) & 0xFF)
+    return bytes(buf)
+
+
+def _compress(raw: bytes, compression: int) -> bytes:
+    if compression == 8:
+        return zlib.compress(raw)
+    if compression == 5:
+        return lzw_encode(raw)
+    return raw
+
+
+def write_geotiff(
+    path: str,
+    array: np.ndarray,
+    x0: float,
+    y0: float,
+    dx: float,
+    dy: float,
+    nodata: float | None = None,
+    compression: int = 8,
+    rows_per_strip: int = 16,
+    tile: int | None = None,
+    predictor: int = 1,
+    byteorder: str = "<",
+    epsg: int | None = None,
+) -> None:
+    """Write one band as a GeoTIFF (strips, or square tiles of ``tile``)."""
+    o = byteorder
+    arr = np.ascontiguousarray(array.astype(array.dtype.newbyteorder(o)))
+    h, w = arr.shape
+    kind = arr.dtype.kind
+    fmt = {"u": 1, "i": 2, "f": 3}[kind]
+    bits = arr.dtype.itemsize * 8
+
+    def encode(block):
+        if predictor == 2:
+            b = block.astype(block.dtype.newbyteorder("="))
+            d = np.diff(b, axis=1, prepend=np.zeros((b.shape[0], 1), b.dtype)).astype(b.dtype)
+            block = d.astype(arr.dtype)
+        return _compress(np.ascontiguousarray(block).tobytes(), compression)
+
+    blocks = []
+    if tile:
+        for r in range(0, h, tile):
+            for c in range(0, w, tile):
+                pad = np.zeros((tile, tile), arr.dtype)
+                part = arr[r : r + tile, c : c + tile]
+                pad[: part.shape[0], : part.shape[1]] = part
+                blocks.append(encode(pad))
+    else:
+        for r in range(0, h, rows_per_strip):
+            blocks.append(encode(arr[r : r + rows_per_strip]))
+
+    if epsg:
+        keys = [1, 1, 0, 3, 1024, 0, 1, 1, 1025, 0, 1, 1, 3072, 0, 1, epsg]
+        ascii_params = ""
+    else:
+        ascii_params = "Mollweide|"
+        keys = [1, 1, 0, 4, 1024, 0, 1, 1, 1025, 0, 1, 1, 3072, 0, 1, 32767, 3073, 34737, len(ascii_params), 0]
+    entries = [
+        (256, 4, [w]),
+        (257, 4, [h]),
+        (258, 3, [bits]),
+        (259, 3, [compression]),
+        (262, 3, [1]),
+        (277, 3, [1]),
+        (284, 3, [1]),
+        (317, 3, [predictor]),
+        (339, 3, [fmt]),
+        (33550, 12, [dx, dy, 0.0]),
+        (33922, 12, [0.0, 0.0, 0.0, x0, y0, 0.0]),
+        (34735, 3, keys),
+    ]
+    if ascii_params:
+        entries.append((34737, 2, ascii_params))
+    if nodata is not None:
+        entries.append((42113, 2, repr(float(nodata)).rstrip("0").rstrip(".") if float(nodata).is_integer() else repr(nodata)))
+    if tile:
+        entries += [(322, 4, [tile]), (323, 4, [tile]), (324, 4, None), (325, 4, [len(b) for b in blocks])]
+    else:
+        entries += [(278, 4, [rows_per_strip]), (273, 4, None), (279, 4, [len(b) for b in blocks])]
+    entries.sort()
+    sizes = {2: 1, 3: 2, 4: 4, 12: 8}
+    codes = {3: "H", 4: "I", 12: "d"}
+    ifd_size = 2 + 12 * len(entries) + 4
+    extra_at = 8 + ifd_size
+
+    def payload(ftype, vals):
+        if ftype == 2:
+            return vals.encode("latin-1") + b"\0"
+        return struct.pack(o + codes[ftype] * len(vals), *vals)
+
+    n_offsets = len(blocks)
+    offsets_tag = 324 if tile else 273
+    extras = bytearray()
+    placed = {}
+    for tag, ftype, vals in entries:
+        if vals is None:
+            vals = [0] * n_offsets
+        data = payload(ftype, vals)
+        if len(data) > 4:
+            placed[tag] = extra_at + len(extras)
+            extras += data
+            if len(extras) % 2:
+                extras += b"\0"
+    data_at = extra_at + len(extras)
+    offsets, pos = [], data_at
+    for b in blocks:
+        offsets.append(pos)
+        pos += len(b)
+    ifd = bytearray(struct.pack(o + "H", len(entries)))
+    extras = bytearray()
+    for tag, ftype, vals in entries:
+        if vals is None:
+            vals = offsets
+        data = payload(ftype, vals)
+        count = len(data) if ftype == 2 else len(vals)
+        if len(data) > 4:
+            ifd += struct.pack(o + "HHI", tag, ftype, count) + struct.pack(o + "I", extra_at + len(extras))
+            extras += data
+            if len(extras) % 2:
+                extras += b"\0"
+        else:
+            ifd += struct.pack(o + "HHI", tag, ftype, count) + data.ljust(4, b"\0")
+    ifd += struct.pack(o + "I", 0)
+    assert offsets_tag in dict((t, 1) for t, _, _ in entries)
+    head = (b"II" if o == "<" else b"MM") + struct.pack(o + "HI", 42, 8)
+    with open(path, "wb") as f:
+        f.write(head + bytes(ifd) + bytes(extras) + b"".join(blocks))

@@ -1,0 +1,312 @@
+"""Built-up GeoTIFF tiles into the grid and cell tables, decoded on executors.
+
+Supported: classic (not Big) TIFF, either byte order, one band, north-up
+(pixel scale and one tie point), strips or tiles, no compression, Deflate or
+LZW, horizontal predictor for integers, 8-64 bit integer or float samples.
+Anything else raises an error naming the file and the unsupported feature.
+
+The job never moves a whole file through one row: file paths are listed
+(without contents), each header is parsed on an executor into one row per
+strip or tile with its byte range, the block rows are repartitioned, and each
+block's bytes are read and decoded where it lands. A tile's cells therefore
+spread over as many tasks as it has blocks.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+from collections.abc import Iterator
+from urllib.parse import urlparse
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from urbanheat.sources.tables import CELLS_SCHEMA, GRIDS_SCHEMA
+
+# TIFF tag numbers used here.
+IMAGE_WIDTH = 256
+IMAGE_LENGTH = 257
+BITS_PER_SAMPLE = 258
+COMPRESSION = 259
+STRIP_OFFSETS = 273
+SAMPLES_PER_PIXEL = 277
+ROWS_PER_STRIP = 278
+STRIP_BYTE_COUNTS = 279
+PLANAR_CONFIGURATION = 284
+PREDICTOR = 317
+TILE_WIDTH = 322
+TILE_LENGTH = 323
+TILE_OFFSETS = 324
+TILE_BYTE_COUNTS = 325
+SAMPLE_FORMAT = 339
+MODEL_PIXEL_SCALE = 33550
+MODEL_TIEPOINT = 33922
+GEO_KEY_DIRECTORY = 34735
+GEO_ASCII_PARAMS = 34737
+GDAL_NODATA = 42113
+
+# GeoKeys for the coordinate reference system.
+PROJECTED_CS_TYPE = 3072
+PCS_CITATION = 3073
+GT_CITATION = 1026
+
+# Field types: code -> (struct format, size in bytes).
+FIELD_TYPES = {1: ("B", 1), 2: ("s", 1), 3: ("H", 2), 4: ("I", 4), 5: ("II", 8), 6: ("b", 1), 8: ("h", 2), 9: ("i", 4), 11: ("f", 4), 12: ("d", 8), 16: ("Q", 8)}
+
+NO_COMPRESSION, LZW, DEFLATE, ADOBE_DEFLATE = 1, 5, 8, 32946
+
+BLOCK_SCHEMA = T.StructType(
+    [
+        T.StructField("raster_id", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("nbytes", T.LongType()),
+        T.StructField("row0", T.IntegerType()),
+        T.StructField("col0", T.IntegerType()),
+        T.StructField("block_rows", T.IntegerType()),
+        T.StructField("block_cols", T.IntegerType()),
+        T.StructField("width", T.IntegerType()),
+        T.StructField("height", T.IntegerType()),
+        T.StructField("dtype", T.StringType()),
+        T.StructField("compression", T.IntegerType()),
+        T.StructField("predictor", T.IntegerType()),
+    ]
+)
+
+
+class UnsupportedTiff(ValueError):
+    pass
+
+
+def _open(path: str):
+    """A readable file object for a Hadoop-style path, through pyarrow."""
+    from pyarrow import fs
+
+    u = urlparse(path)
+    if u.scheme in ("", "file"):
+        return fs.LocalFileSystem().open_input_file(u.path)
+    scheme = "s3" if u.scheme in ("s3a", "s3n") else u.scheme
+    filesystem, inner = fs.FileSystem.from_uri(f"{scheme}://{u.netloc}{u.path}")
+    return filesystem.open_input_file(inner)
+
+
+def _read_at(f, offset: int, n: int) -> bytes:
+    f.seek(offset)
+    return f.read(n)
+
+
+def parse_header(f, name: str) -> dict:
+    """Tags of the first image of a TIFF file as a dict (values as tuples)."""
+    head = _read_at(f, 0, 8)
+    order = {b"II": "<", b"MM": ">"}.get(head[:2])
+    if order is None:
+        raise UnsupportedTiff(f"{name}: not a TIFF file")
+    magic, ifd = struct.unpack(order + "HI", head[2:8])
+    if magic != 42:
+        raise UnsupportedTiff(f"{name}: only classic TIFF is supported (BigTIFF found)")
+    (count,) = struct.unpack(order + "H", _read_at(f, ifd, 2))
+    raw = _read_at(f, ifd + 2, 12 * count)
+    tags = {"_order": order}
+    for i in range(count):
+        tag, ftype, n, inline = struct.unpack(order + "HHI4s", raw[12 * i : 12 * i + 12])
+        if ftype not in FIELD_TYPES:
+            continue
+        fmt, size = FIELD_TYPES[ftype]
+        total = size * n
+        data = inline[:total] if total <= 4 else _read_at(f, struct.unpack(order + "I", inline)[0], total)
+        if ftype == 2:
+            tags[tag] = data.split(b"\0")[0].decode("latin-1")
+        elif ftype == 5:
+            vals = struct.unpack(order + "I" * (2 * n), data)
+            tags[tag] = tuple(vals[2 * k] / vals[2 * k + 1] for k in range(n))
+        else:
+            tags[tag] = struct.unpack(order + fmt * n, data)
+    return tags
+
+
+def _crs(tags: dict) -> str:
+    keys = tags.get(GEO_KEY_DIRECTORY)
+    ascii_params = tags.get(GEO_ASCII_PARAMS, "")
+    if not keys:
+        return "unknown"
+    entries = {keys[4 + 4 * k]: keys[4 + 4 * k : 8 + 4 * k] for k in range(keys[3])}
+    code = entries.get(PROJECTED_CS_TYPE)
+    if code and code[1] == 0 and code[3] not in (0, 32767):
+        return "ESRI:54009" if code[3] == 54009 else f"EPSG:{code[3]}"
+    citations = []
+    for key in (PCS_CITATION, GT_CITATION):
+        e = entries.get(key)
+        if e and e[1] == GEO_ASCII_PARAMS:
+            citations.append(ascii_params[e[3] : e[3] + e[2]])
+    text = " ".join(citations)
+    return "ESRI:54009" if "mollweide" in text.lower() else (text.strip("| ") or "unknown")
+
+
+def _dtype(tags: dict, name: str) -> str:
+    bits = tags.get(BITS_PER_SAMPLE, (1,))[0]
+    fmt = tags.get(SAMPLE_FORMAT, (1,))[0]
+    kind = {1: "u", 2: "i", 3: "f"}.get(fmt)
+    if kind is None or bits not in (8, 16, 32, 64) or (kind == "f" and bits < 32):
+        raise UnsupportedTiff(f"{name}: sample format {fmt} with {bits} bits is not supported")
+    return f"{tags['_order']}{kind}{bits // 8}"
+
+
+def grid_and_blocks(path: str, raster_id: str) -> tuple[dict, list[dict]]:
+    """The grid row and the block rows of one file (header only is read)."""
+    with _open(path) as f:
+        tags = parse_header(f, path)
+    if tags.get(SAMPLES_PER_PIXEL, (1,))[0] != 1:
+        raise UnsupportedTiff(f"{path}: only single-band rasters are supported")
+    width, height = tags[IMAGE_WIDTH][0], tags[IMAGE_LENGTH][0]
+    scale, tie = tags.get(MODEL_PIXEL_SCALE), tags.get(MODEL_TIEPOINT)
+    if not scale or not tie:
+        raise UnsupportedTiff(f"{path}: no pixel scale and tie point (north-up georeferencing)")
+    dx, dy = scale[0], scale[1]
+    x0 = tie[3] - tie[0] * dx
+    y0 = tie[4] + tie[1] * dy
+    nodata = tags.get(GDAL_NODATA)
+    grid = {
+        "raster_id": raster_id,
+        "crs": _crs(tags),
+        "width": width,
+        "height": height,
+        "x0": float(x0),
+        "y0": float(y0),
+        "dx": float(dx),
+        "dy": float(dy),
+        "nodata": float(nodata) if nodata not in (None, "") else None,
+    }
+    common = {
+        "raster_id": raster_id,
+        "path": path,
+        "width": width,
+        "height": height,
+        "dtype": _dtype(tags, path),
+        "compression": tags.get(COMPRESSION, (1,))[0],
+        "predictor": tags.get(PREDICTOR, (1,))[0],
+    }
+    if common["compression"] not in (NO_COMPRESSION, LZW, DEFLATE, ADOBE_DEFLATE):
+        raise UnsupportedTiff(f"{path}: compression {common['compression']} is not supported")
+    if common["predictor"] not in (1, 2) or (common["predictor"] == 2 and common["dtype"][1] == "f"):
+        raise UnsupportedTiff(f"{path}: predictor {common['predictor']} is not supported for {common['dtype']}")
+    blocks = []
+    if TILE_WIDTH in tags:
+        tw, tl = tags[TILE_WIDTH][0], tags[TILE_LENGTH][0]
+        across = -(-width // tw)
+        for k, (off, n) in enumerate(zip(tags[TILE_OFFSETS], tags[TILE_BYTE_COUNTS])):
+            r0, c0 = (k // across) * tl, (k % across) * tw
+            blocks.append({**common, "offset": off, "nbytes": n, "row0": r0, "col0": c0, "block_rows": tl, "block_cols": tw})
+    else:
+        rps = min(tags.get(ROWS_PER_STRIP, (height,))[0], height)
+        for k, (off, n) in enumerate(zip(tags[STRIP_OFFSETS], tags[STRIP_BYTE_COUNTS])):
+            blocks.append({**common, "offset": off, "nbytes": n, "row0": k * rps, "col0": 0, "block_rows": rps, "block_cols": width})
+    return grid, blocks
+
+
+def lzw_decode(data: bytes) -> bytes:
+    """TIFF-flavour LZW (MSB-first codes of 9-12 bits, early change)."""
+    clear, eoi = 256, 257
+    out = bytearray()
+    table = [bytes([i]) for i in range(256)] + [b"", b""]
+    width, bitpos, nbits = 9, 0, len(data) * 8
+    padded = data + b"\0\0\0"
+    prev = None
+    while bitpos + width <= nbits:
+        i = bitpos >> 3
+        v = (padded[i] << 16) | (padded[i + 1] << 8) | padded[i + 2]
+        code = (v >> (24 - (bitpos & 7) - width)) & ((1 << width) - 1)
+        bitpos += width
+        if code == clear:
+            del table[258:]
+            width, prev = 9, None
+            continue
+        if code == eoi:
+            break
+        if prev is None:
+            entry = table[code]
+        elif code < len(table):
+            entry = table[code]
+            table.append(prev + entry[:1])
+        else:
+            entry = prev + prev[:1]
+            table.append(entry)
+        out += entry
+        prev = entry
+        if len(table) + 1 >= (1 << width) and width < 12:
+            width += 1
+    return bytes(out)
+
+
+def decode_block(raw: bytes, block: dict) -> np.ndarray:
+    """One strip or tile as a 2-D array of its samples."""
+    comp = block["compression"]
+    if comp in (DEFLATE, ADOBE_DEFLATE):
+        raw = zlib.decompress(raw)
+    elif comp == LZW:
+        raw = lzw_decode(raw)
+    dt = np.dtype(block["dtype"])
+    rows, cols = block["block_rows"], block["block_cols"]
+    arr = np.frombuffer(raw, dtype=dt, count=min(len(raw) // dt.itemsize, rows * cols))
+    if arr.size < rows * cols:  # the last strip may be short
+        rows = arr.size // cols
+    arr = arr[: rows * cols].reshape(rows, cols).astype(dt.newbyteorder("="))
+    if block["predictor"] == 2:
+        arr = np.cumsum(arr, axis=1, dtype=arr.dtype)
+    return arr
+
+
+def _blocks_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for files in batches:
+        rows = []
+        for path, rid in zip(files["path"], files["raster_id"]):
+            rows.extend(grid_and_blocks(path, rid)[1])
+        yield pd.DataFrame(rows, columns=BLOCK_SCHEMA.fieldNames())
+
+
+def _grids_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for files in batches:
+        rows = [grid_and_blocks(p, rid)[0] for p, rid in zip(files["path"], files["raster_id"])]
+        yield pd.DataFrame(rows, columns=GRIDS_SCHEMA.fieldNames())
+
+
+def _cells_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for blocks in batches:
+        for b in blocks.to_dict("records"):
+            with _open(b["path"]) as f:
+                arr = decode_block(_read_at(f, int(b["offset"]), int(b["nbytes"])), b)
+            rows = min(arr.shape[0], b["height"] - b["row0"])
+            cols = min(arr.shape[1], b["width"] - b["col0"])
+            arr = arr[:rows, :cols]
+            r, c = np.indices(arr.shape)
+            yield pd.DataFrame(
+                {
+                    "raster_id": b["raster_id"],
+                    "row": (r.ravel() + b["row0"]).astype("int32"),
+                    "col": (c.ravel() + b["col0"]).astype("int32"),
+                    "value": arr.ravel().astype("float32"),
+                }
+            )
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """Paths of the GeoTIFF files under ``path`` (a folder or glob); contents are
+    not read here. The tile id is the file name without its extension."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.tif*").load(path).select("path")
+    stem = F.regexp_extract(F.col("path"), r"([^/]+?)(\.[^./]*)?$", 1)
+    return listed.withColumn("raster_id", stem)
+
+
+def read_raster_grids(spark: SparkSession, path: str) -> DataFrame:
+    """One grid row per GeoTIFF file (only headers are read)."""
+    return _files(spark, path).mapInPandas(_grids_of, GRIDS_SCHEMA)
+
+
+def read_raster_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Every cell of every GeoTIFF file: raster_id, row, col, value (float)."""
+    blocks = _files(spark, path).mapInPandas(_blocks_of, BLOCK_SCHEMA)
+    spread = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return spread.mapInPandas(_cells_of, CELLS_SCHEMA)
