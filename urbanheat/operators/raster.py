@@ -63,10 +63,16 @@ def distinct_cells(cells: DataFrame) -> DataFrame:
     return cells.dropDuplicates(list(CELL_KEY))
 
 
+def tile_table(grids: DataFrame, *cols: str) -> DataFrame:
+    """Per-tile columns to join onto cells. One row per tile bounds its size,
+    so it is broadcast: a shuffle join on raster_id would send each tile, one
+    of which may hold a large share of all cells, to a single task."""
+    return F.broadcast(grids.select("raster_id", *cols))
+
+
 def cell_centres(cells: DataFrame, grids: DataFrame) -> DataFrame:
     """Projected (x, y) and geographic (lon, lat) centre of each cell row."""
-    g = grids.select("raster_id", "x0", "y0", "dx", "dy")
-    out = cells.join(g, "raster_id")
+    out = cells.join(tile_table(grids, "x0", "y0", "dx", "dy"), "raster_id")
     out = out.withColumn("x", F.col("x0") + (F.col("col") + F.lit(0.5)) * F.col("dx"))
     out = out.withColumn("y", F.col("y0") - (F.col("row") + F.lit(0.5)) * F.col("dy"))
     out = out.withColumn("_theta", inverse_theta(F.col("y")))
@@ -156,7 +162,14 @@ def _join_source(targets: DataFrame, cells: DataFrame, bands: DataFrame | None =
     src = cells.select(*CELL_KEY, "value")
     if bands is not None:
         src = cells_in_bands(src, bands)
-    return targets.where(inside).join(distinct_cells(src), list(CELL_KEY))
+    return targets.where(inside).join(_shuffled(distinct_cells(src)), list(CELL_KEY))
+
+
+def _shuffled(cells: DataFrame) -> DataFrame:
+    """Mark the cell side of a join to be shuffled, never broadcast: its
+    compressed file size says nothing about its size in memory, and it grows
+    with the data."""
+    return cells.hint("shuffle_merge")
 
 
 def cells_in_bands(cells: DataFrame, bands: DataFrame) -> DataFrame:
@@ -302,7 +315,7 @@ def source_pixels_in_areas(cells: DataFrame, grids: DataFrame, areas: DataFrame)
     cand = cand.withColumn("lon", inverse_lon(F.col("x"), F.col("_theta")))
     cand = cand.where(in_box(F.col("lon"), F.col("lat")))
     src = cells_in_bands(cells.select(*CELL_KEY, "value"), _row_bands(pairs, "_r0", "_r1"))
-    out = cand.join(distinct_cells(src), list(CELL_KEY)).where(valid_value(F.col("value"), F.col("nodata")))
+    out = cand.join(_shuffled(distinct_cells(src)), list(CELL_KEY)).where(valid_value(F.col("value"), F.col("nodata")))
     return out.select("aid", "raster_id", "row", "col", "lon", "lat", "value")
 
 
@@ -347,8 +360,7 @@ def tile_summary(cells: DataFrame, grids: DataFrame) -> DataFrame:
     """Per tile: delivered rows, distinct, missing, no-data and built cells,
     and built-up area in km² over distinct valid cells."""
     per_cell = cells.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("copies"), F.first("value").alias("value"))
-    g = grids.select("raster_id", "nodata")
-    per_cell = per_cell.join(g, "raster_id")
+    per_cell = per_cell.join(tile_table(grids, "nodata"), "raster_id")
     valid = valid_value(F.col("value"), F.col("nodata"))
     per_tile = per_cell.groupBy("raster_id").agg(
         F.sum("copies").alias("delivered_rows"),
@@ -372,8 +384,7 @@ def tile_summary(cells: DataFrame, grids: DataFrame) -> DataFrame:
 def distinct_cells_approx(cells: DataFrame, grids: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per tile, HyperLogLog estimates of distinct delivered and built cells,
     in one pass without de-duplicating the cell table."""
-    g = grids.select("raster_id", "nodata")
-    j = cells.join(g, "raster_id")
+    j = cells.join(tile_table(grids, "nodata"), "raster_id")
     cell_id = F.xxhash64(F.col("row"), F.col("col"))
     built = valid_value(F.col("value"), F.col("nodata")) & (F.col("value") > 0)
     per_tile = j.groupBy("raster_id").agg(

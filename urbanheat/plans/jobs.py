@@ -98,7 +98,7 @@ def monthly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     Quarantines invalid current records of both statistics tables and writes
     the monthly table ordered by aid, year and month.
     """
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir).share_current()
     run = new_run_dir(spark, "monthly_analysis")
     write_parquet(ingest.quarantine_records(s.lst_current, ingest.LST_MEASURES, "lst"), f"{run}/quarantine/lst")
     write_parquet(ingest.quarantine_records(s.ndvi_current, ingest.NDVI_MEASURES, "ndvi"), f"{run}/quarantine/ndvi")
