@@ -98,14 +98,6 @@ class Study:
     def seasonal(self) -> DataFrame:
         return summaries.seasonal_summary(self.monthly_core)
 
-    def share_current(self) -> "Study":
-        """Keep the current composites of both tables for reuse by the several
-        outputs of one job (quarantine and clean rows). Persisted, not
-        checkpointed: a lost block is recomputed from the landing tables."""
-        self.__dict__["lst_current"] = self.lst_current.persist()
-        self.__dict__["ndvi_current"] = self.ndvi_current.persist()
-        return self
-
     def materialize(self) -> "Study":
         """Checkpoint the monthly table and coverage to the shared folder, for
         jobs that branch on them many times (one row per area-month or area,
