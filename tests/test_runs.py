@@ -151,3 +151,15 @@ def test_late_stream_depends_only_on_record_columns(spark, scratch):
     assert compare_frames(one.closed_means().toPandas(), batch.toPandas()) == []
     late = one.late_records()
     assert late.where(F.col("received_at").isNull()).count() == 0
+
+
+def test_report_reuses_a_stored_pixel_table(spark, scratch):
+    folder = data_dir("sf0.001")
+    stored = jobs.built_up_pixels(spark, folder)
+    path = os.path.join(scratch, "pixels")
+    stored.write.parquet(path)
+    out = os.path.join(scratch, "report")
+    manifest = {r.table: r.rows for r in report.export_report(spark, folder, out, pixels_path=path).collect()}
+    assert "structure" in manifest
+    got = report.reload_report(spark, out)["monthly"].toPandas()
+    assert compare_frames(got, jobs.monthly_analysis(spark, folder).toPandas()) == []

@@ -48,3 +48,8 @@ def formatted_kpis(kpis: DataFrame, coverage: DataFrame) -> DataFrame:
         format_measure(F.col("urban_pct"), 2, PERCENT).alias("urban_pct_text"),
         format_measure(F.col("total_pixels"), 0).alias("pixels_text"),
     )
+
+
+def display_columns(df: DataFrame, headings: dict[str, str]) -> DataFrame:
+    """Keep the listed columns, in order, renamed to report headings."""
+    return df.select(*[F.col(c).alias(h) for c, h in headings.items()])

@@ -17,7 +17,7 @@ from urbanheat.operators.composites import CompositeStore
 from urbanheat.plans import incremental, report
 from urbanheat.plans.study import Study
 from urbanheat.session import ensure_checkpoint_dir, new_run_dir
-from urbanheat.sources.results import write_parquet
+from urbanheat.sources.results import write_parquet, write_pixels
 from urbanheat.streaming import deliveries
 
 # ---------------------------------------------------------------------------
@@ -298,7 +298,7 @@ def built_up_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     table = pixels.classify_pixels(cropped.where(F.col("valid"))).select(
         "aid", "raster_id", "trow", "tcol", *pixels.PIXEL_COLUMNS
     )
-    write_parquet(table, f"{run}/pixels")
+    write_pixels(table, f"{run}/pixels")
     return spark.read.parquet(f"{run}/pixels")
 
 

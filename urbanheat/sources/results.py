@@ -23,6 +23,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     w.parquet(path)
 
 
+def write_pixels(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Persist a pixel table in parallel, as Parquet (default) or headered CSV.
+
+    Rows are sorted by area within each file, so the Parquet statistics let a
+    later run that filters on a few areas skip most row groups (a folder per
+    area would mean millions of folders for many areas)."""
+    w = df.sortWithinPartitions("aid").write.mode("errorifexists")
+    if fmt == "csv":
+        w.option("header", True).csv(path)
+    else:
+        w.parquet(path)
+
+
 def write_csv_dir(df: DataFrame, path: str) -> None:
     """One headered CSV part file in folder ``path``, overwritten on rerun."""
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
