@@ -43,9 +43,13 @@ def merge_states(states: DataFrame) -> DataFrame:
 
 
 def current_from_state(state: DataFrame) -> DataFrame:
-    """The unambiguous latest record of every composite, all 17 columns as delivered."""
+    """The unambiguous latest record of every composite, all 17 columns as delivered.
+
+    Key columns come from the grouping key (equal to the record's own), so a
+    later filter on them, such as a band, is pushed below the aggregate to
+    the scan."""
     return state.where(F.col("top.r") == F.col("bottom.r")).select(
-        *[F.col(f"top.r.{c}").alias(c) for c in STATS_COLUMNS]
+        *[F.col(c) if c in COMPOSITE_KEY else F.col(f"top.r.{c}").alias(c) for c in STATS_COLUMNS]
     )
 
 

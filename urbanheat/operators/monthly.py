@@ -59,15 +59,13 @@ def monthly_lst(clean: DataFrame) -> DataFrame:
 
 def monthly_day_lst(clean: DataFrame) -> DataFrame:
     """Monthly daytime means (and means of per-record minima and maxima)."""
-    return (
-        monthly_lst(clean)
-        .where(F.col("day_records") > 0)
-        .select(*MONTH_KEY, "avg_lst_day", "avg_lst_day_min", "avg_lst_day_max")
-    )
+    day = clean.where(F.col("band") == DAY_BAND)  # reaches the scan as a pushed filter
+    return monthly_lst(day).select(*MONTH_KEY, "avg_lst_day", "avg_lst_day_min", "avg_lst_day_max")
 
 
 def monthly_night_lst(clean: DataFrame) -> DataFrame:
-    return monthly_lst(clean).where(F.col("night_records") > 0).select(*MONTH_KEY, "avg_lst_night")
+    night = clean.where(F.col("band") == NIGHT_BAND)
+    return monthly_lst(night).select(*MONTH_KEY, "avg_lst_night")
 
 
 def monthly_ndvi(clean: DataFrame) -> DataFrame:
