@@ -100,12 +100,17 @@ def monthly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = Study(spark, data_dir)
     run = new_run_dir(spark, "monthly_analysis")
-    write_parquet(ingest.quarantine_records(s.lst_current, ingest.LST_MEASURES, "lst"), f"{run}/quarantine/lst")
-    write_parquet(ingest.quarantine_records(s.ndvi_current, ingest.NDVI_MEASURES, "ndvi"), f"{run}/quarantine/ndvi")
+    write_parquet(_quarantine(s), f"{run}/quarantine", ("source",))
     write_parquet(s.monthly.orderBy("aid", "year", "month"), f"{run}/monthly")
     return spark.read.parquet(f"{run}/monthly")
 
 
+def _quarantine(s: Study) -> DataFrame:
+    """Invalid current records of both statistics tables, as one table."""
+    lst = ingest.quarantine_records(s.lst_current, ingest.LST_MEASURES, "lst")
+    return lst.unionByName(ingest.quarantine_records(s.ndvi_current, ingest.NDVI_MEASURES, "ndvi"))
+
+
 def monthly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.monthly_gaps(Study(spark, data_dir).monthly_core)
 
