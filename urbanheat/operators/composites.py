@@ -102,19 +102,14 @@ class CompositeStore:
 
     def merge(self, batch: DataFrame) -> list[tuple[str, int]]:
         """Merge landing rows into the store; returns the touched partitions."""
-        delta = composite_state(batch)
-        delta = delta.withColumn("part", month_part(F.col("date"))).withColumn("bucket", area_bucket(F.col("aid")))
-        delta = delta.checkpoint()
+        delta = _with_partitions(composite_state(batch)).checkpoint()
         parts = [(r["part"], r["bucket"]) for r in delta.select(*PARTITION_COLUMNS).distinct().collect()]
         if not parts:
             return []
         if self.exists():
             old = self.state().where(_in_parts(parts))
-            both = old.unionByName(delta)
-            merged = both.groupBy(*COMPOSITE_KEY, *PARTITION_COLUMNS).agg(
-                F.max("top").alias("top"), F.min("bottom").alias("bottom")
-            )
-            merged = merged.checkpoint()
+            both = old.unionByName(delta).drop(*PARTITION_COLUMNS)
+            merged = _with_partitions(merge_states(both)).checkpoint()
         else:
             merged = delta
         (
@@ -127,6 +122,10 @@ class CompositeStore:
         return parts
 
 
+def _with_partitions(state: DataFrame) -> DataFrame:
+    return state.withColumn("part", month_part(F.col("date"))).withColumn("bucket", area_bucket(F.col("aid")))
+
+
 def _in_parts(parts: list[tuple[str, int]]) -> F.Column:
     """Predicate on the partition columns; month values prune partitions."""
     months = sorted({p for p, _ in parts})

@@ -15,9 +15,6 @@ from urbanheat.functions.classify import FOCUS_YEAR, HOT_THRESHOLD_C, NDVI_GUIDE
 from urbanheat.functions.dates import long_label, month_start, period_key, short_label
 from urbanheat.functions.numeric import mean_of_decimals
 
-SUMMARY_MEANS = ("avg_day_temp_C", "avg_night_temp_C", "avg_ndvi")
-
-
 def three_means() -> list:
     """Mean day and night temperature (2 decimals) and NDVI (4 decimals)."""
     return [

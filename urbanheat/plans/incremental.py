@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from urbanheat.operators import ingest, monthly, summaries
 from urbanheat.operators.composites import PARTITION_COLUMNS, CompositeStore, area_bucket
-from urbanheat.session import ensure_checkpoint_dir, list_names, path_exists, write_marker
+from urbanheat.session import ensure_checkpoint_dir, list_names, write_marker
 from urbanheat.sources.tables import STATS_SCHEMA
 
 MONTHLY_WITH_COVERAGE = monthly.MONTHLY_COLUMNS + ("ghsl_urban_pct",)
@@ -127,7 +127,3 @@ def split_at(df: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     """Deliveries before the cutoff instant, and those at or after it."""
     t = F.to_timestamp(F.lit(cutoff))
     return df.where(F.col("received_at") < t), df.where(F.col("received_at") >= t)
-
-
-def is_started(spark: SparkSession, root: str) -> bool:
-    return path_exists(spark, f"{root}/_committed")
