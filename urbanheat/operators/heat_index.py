@@ -38,6 +38,7 @@ def _index_columns() -> list:
     num = su * nr - sr * nu
     den = nu * nr
     index = F.round(F.try_divide(num.cast("double"), F.when(den > 0, den)), 0) / F.lit(100.0)
+    index = index + F.lit(0.0)  # a rounded -0.0 becomes 0.0, so it is not shown as negative
     return [urban_temp.alias("urban_temp"), rural_temp.alias("rural_temp"), index.alias("uhi_index")]
 
 

@@ -236,7 +236,7 @@ def _index_cols(v: str = "avg_lst_day") -> str:
     nr = f"count(CASE WHEN {_RURAL} THEN {v} END)"
     return (
         f"{su} / nullif({nu}, 0) / 100 AS urban_temp, {sr} / nullif({nr}, 0) / 100 AS rural_temp, "
-        f"round(({su} * {nr} - {sr} * {nu}) / nullif({nu} * {nr}, 0)) / 100 AS uhi_index, "
+        f"round(({su} * {nr} - {sr} * {nu}) / nullif({nu} * {nr}, 0)) / 100 + 0.0 AS uhi_index, "
         f"{nu} AS urban_months, {nr} AS rural_months"
     )
 
