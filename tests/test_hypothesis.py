@@ -30,7 +30,8 @@ def expected_float32(text):
     t = text.strip(" \t\n\r\x0b\x0c")
     if not DECIMAL.fullmatch(t):
         return None
-    v = np.float32(float(t))
+    with np.errstate(over="ignore"):  # values beyond float32 become inf, i.e. not finite
+        v = np.float32(float(t))
     return None if not math.isfinite(v) else float(v)
 
 
