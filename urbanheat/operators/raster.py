@@ -5,8 +5,8 @@ cell size, no-data sentinel) and a cell table (raster_id, row, col, value).
 Cells are never gathered into an array: every step is a column expression, a
 generator over index ranges, or an equi-join on ``(raster_id, row, col)``.
 
-Cell keys can be delivered twice (repeated strips); they are de-duplicated by
-key, and the de-duplication shares its shuffle with the join that follows.
+Cell keys can be delivered twice (repeated strips, identical copies); they are
+de-duplicated by key within the shuffle of the join that uses them.
 
 Index ranges are generated in two levels (rows, then blocks of columns, then
 columns) with a repartition in between, so one very large tile or one very
@@ -153,7 +153,7 @@ def _with_target_col(df: DataFrame) -> DataFrame:
     )
 
 
-def _join_source(targets: DataFrame, cells: DataFrame, bands: DataFrame | None = None) -> DataFrame:
+def _join_source(targets: DataFrame, cells: DataFrame, target_key: tuple, bands: DataFrame | None = None) -> DataFrame:
     """Attach the value of the delivered source cell under each target centre.
 
     ``bands`` (raster_id, _lo, _hi; one row per tile) limits the cells to the
@@ -162,7 +162,19 @@ def _join_source(targets: DataFrame, cells: DataFrame, bands: DataFrame | None =
     src = cells.select(*CELL_KEY, "value")
     if bands is not None:
         src = cells_in_bands(src, bands)
-    return targets.where(inside).join(_shuffled(distinct_cells(src)), list(CELL_KEY))
+    return join_cells(targets.where(inside), src, target_key)
+
+
+def join_cells(keys: DataFrame, cells: DataFrame, target_key: tuple) -> DataFrame:
+    """Equi-join wanted cell keys with delivered cells, each delivered cell once.
+
+    Repeated deliveries of a cell are identical copies, so they are removed
+    after the join: its output is already hash-partitioned by the cell key,
+    and the de-duplication key (the target's identity plus the cell key)
+    contains it, so this costs no further shuffle and the cell side skips a
+    separate aggregation."""
+    joined = keys.join(_shuffled(cells), list(CELL_KEY))
+    return joined.dropDuplicates([*target_key, *CELL_KEY])
 
 
 def _shuffled(cells: DataFrame) -> DataFrame:
@@ -197,7 +209,7 @@ def reproject_nearest(cells: DataFrame, grids: DataFrame) -> DataFrame:
     rows = _with_target_row(rows.repartition(_parallelism(grids), "raster_id", "trow"))
     rows = rows.withColumn("_c0", F.lit(0)).withColumn("_c1", F.col("target_width") - 1)
     targets = _with_target_col(explode_columns(rows, "_c0", "_c1", "tcol"))
-    return _join_source(targets, cells).select("raster_id", "trow", "tcol", "lon", "lat", "value")
+    return _join_source(targets, cells, ("raster_id", "trow", "tcol")).select("raster_id", "trow", "tcol", "lon", "lat", "value")
 
 
 def valid_value(value: Column, nodata: Column) -> Column:
@@ -315,7 +327,7 @@ def source_pixels_in_areas(cells: DataFrame, grids: DataFrame, areas: DataFrame)
     cand = cand.withColumn("lon", inverse_lon(F.col("x"), F.col("_theta")))
     cand = cand.where(in_box(F.col("lon"), F.col("lat")))
     src = cells_in_bands(cells.select(*CELL_KEY, "value"), _row_bands(pairs, "_r0", "_r1"))
-    out = cand.join(_shuffled(distinct_cells(src)), list(CELL_KEY)).where(valid_value(F.col("value"), F.col("nodata")))
+    out = join_cells(cand, src, ("aid",)).where(valid_value(F.col("value"), F.col("nodata")))
     return out.select("aid", "raster_id", "row", "col", "lon", "lat", "value")
 
 
@@ -350,7 +362,8 @@ def target_pixels_in_areas(cells: DataFrame, grids: DataFrame, areas: DataFrame,
     rows = rows.where((F.col("lat") >= F.col("a_lat_min")) & (F.col("lat") <= F.col("a_lat_max")))
     cand = _with_target_col(explode_columns(rows, "_c0", "_c1", "tcol"))
     cand = cand.where(in_box(F.col("lon"), F.col("lat")))
-    out = _join_source(cand, cells, bands).withColumn("valid", valid_value(F.col("value"), F.col("nodata")))
+    out = _join_source(cand, cells, ("aid", "raster_id", "trow", "tcol"), bands)
+    out = out.withColumn("valid", valid_value(F.col("value"), F.col("nodata")))
     if keep_invalid:
         return out.select("aid", "raster_id", "trow", "tcol", "lon", "lat", "value", "valid")
     return out.where(F.col("valid")).select("aid", "raster_id", "trow", "tcol", "lon", "lat", "value")
