@@ -33,7 +33,7 @@ def test_single_csv_file_keeps_order_and_replaces_older_file(spark, scratch):
     df = spark.range(0, 1000, numPartitions=7).select(F.col("id"), (F.col("id") % 13).alias("k"))
     path = os.path.join(scratch, "out.csv")
     results.write_csv_file(df.orderBy(F.col("k"), F.col("id").desc()), path)
-    results.write_csv_file(df.orderBy("k", F.col("id").desc()), path)
+    results.write_csv_file(df, path, ["k", F.col("id").desc()])
     lines = open(path).read().splitlines()
     assert lines[0] == "id,k" and len(lines) == 1001
     pairs = [tuple(map(int, line.split(","))) for line in lines[1:]]

@@ -36,13 +36,20 @@ def write_pixels(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         w.parquet(path)
 
 
-def write_csv_dir(df: DataFrame, path: str) -> None:
+def _single_part(df: DataFrame, order) -> DataFrame:
+    """All rows in one partition, sorted there (the file has one writer anyway,
+    so a global sort would only add a range shuffle and a sampling job)."""
+    one = df.coalesce(1)
+    return one.sortWithinPartitions(*order) if order else one
+
+
+def write_csv_dir(df: DataFrame, path: str, order=()) -> None:
     """One headered CSV part file in folder ``path``, overwritten on rerun."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    _single_part(df, order).write.mode("overwrite").option("header", True).csv(path)
 
 
-def write_csv_file(df: DataFrame, path: str) -> None:
-    """One named, headered CSV file with the rows in ``df``'s order.
+def write_csv_file(df: DataFrame, path: str, order=()) -> None:
+    """One named, headered CSV file, rows sorted by ``order`` (else as they come).
 
     The single part file is written to a staging folder next to the target,
     then moved into place; the staging folder is this run's own and is
@@ -50,7 +57,7 @@ def write_csv_file(df: DataFrame, path: str) -> None:
     """
     parent = path.rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex[:12]}"
-    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(staging)
+    _single_part(df, order).write.mode("errorifexists").option("header", True).csv(staging)
     parts = [n for n in list_names(df.sparkSession, staging) if n.startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {parts}")
