@@ -173,3 +173,35 @@ def zone_transitions(monthly: DataFrame) -> DataFrame:
         (F.col("avg_ndvi") - prev_ndvi).alias("ndvi_change"),
     )
     return out.where(F.col("from_zone").isNotNull() & (F.col("from_zone") != F.col("to_zone")))
+
+
+def zone_persistence(monthly: DataFrame) -> DataFrame:
+    """Per area and zone: how many runs of consecutive calendar months stay in
+    that zone, the longest run's length, and its first and last month
+    (``yyyy-MM``; the earliest run wins ties). A missing month ends a run.
+
+    Runs are found as islands: month index minus the row's position among the
+    area's months of that zone is constant along a run. Windows are per area
+    and zone, so each holds at most one row per calendar month."""
+    k = F.col("year") * 12 + F.col("month") - 1
+    pos = F.row_number().over(Window.partitionBy("aid", "zone").orderBy("_k"))
+    tagged = monthly.select("aid", "zone", k.alias("_k")).withColumn("_island", F.col("_k") - pos)
+    runs = tagged.groupBy("aid", "zone", "_island").agg(
+        F.count(F.lit(1)).alias("_len"), F.min("_k").alias("_start"), F.max("_k").alias("_end")
+    )
+    best = F.min_by(F.struct("_start", "_end"), F.struct(-F.col("_len"), F.col("_start")))
+    out = runs.groupBy("aid", "zone").agg(
+        F.count(F.lit(1)).alias("runs"), F.max("_len").alias("longest_run"), best.alias("_best")
+    )
+
+    def text(c):
+        return F.format_string("%04d-%02d", (c / 12).cast("int"), c % 12 + 1)
+
+    return out.select(
+        "aid",
+        "zone",
+        "runs",
+        "longest_run",
+        text(F.col("_best._start")).alias("longest_start"),
+        text(F.col("_best._end")).alias("longest_end"),
+    )

@@ -221,6 +221,10 @@ def zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.zone_transitions(Study(spark, data_dir).monthly_core)
 
 
+def zone_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.zone_persistence(Study(spark, data_dir).monthly_core)
+
+
 def uhi_index_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return heat_index.uhi_index_by_year(Study(spark, data_dir).monthly_core)
 

@@ -704,3 +704,18 @@ REFERENCE_SQL.update(
         "zone_transitions": ZONE_TRANSITIONS_SQL,
     }
 )
+
+ZONE_PERSISTENCE_SQL = _stats(
+    """SELECT aid, zone, count(*) AS runs, max(len) AS longest_run,
+  printf('%04d-%02d', arg_min(st, (-len, st)) // 12, arg_min(st, (-len, st)) % 12 + 1) AS longest_start,
+  printf('%04d-%02d', arg_min(en, (-len, st)) // 12, arg_min(en, (-len, st)) % 12 + 1) AS longest_end
+FROM (
+  SELECT aid, zone, island, count(*) AS len, min(k) AS st, max(k) AS en FROM (
+    SELECT aid, zone, year * 12 + month - 1 AS k,
+      year * 12 + month - 1 - row_number() OVER (PARTITION BY aid, zone ORDER BY year, month) AS island
+    FROM monthly)
+  GROUP BY aid, zone, island)
+GROUP BY aid, zone"""
+)
+
+REFERENCE_SQL["zone_persistence"] = ZONE_PERSISTENCE_SQL
