@@ -34,7 +34,10 @@ PAIR_BIN_DEG = 1.0
 
 
 def _parallelism(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    """The session's shuffle width, or the cluster's default parallelism when
+    the setting is not a number."""
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else df.sparkSession.sparkContext.defaultParallelism
 
 
 def index_range(lo: Column, hi: Column) -> Column:

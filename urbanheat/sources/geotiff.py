@@ -308,5 +308,6 @@ def read_raster_grids(spark: SparkSession, path: str) -> DataFrame:
 def read_raster_cells(spark: SparkSession, path: str) -> DataFrame:
     """Every cell of every GeoTIFF file: raster_id, row, col, value (float)."""
     blocks = _files(spark, path).mapInPandas(_blocks_of, BLOCK_SCHEMA)
-    spread = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    width = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    spread = blocks.repartition(int(width) if str(width).isdigit() else spark.sparkContext.defaultParallelism)
     return spread.mapInPandas(_cells_of, CELLS_SCHEMA)
