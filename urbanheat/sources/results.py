@@ -141,7 +141,7 @@ def read_result(spark: SparkSession, path: str, table: str) -> DataFrame:
     raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
     schema = RESULT_SCHEMAS[table]
     present = set(raw.columns)
-    cols = [raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields if f.name in present]
+    cols = [raw[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields if f.name in present]
     return raw.select(*cols)
 
 
