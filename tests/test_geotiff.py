@@ -16,16 +16,18 @@ def test_lzw_round_trip():
 
 
 @pytest.mark.parametrize(
-    "compression,tile,predictor,dtype,order",
+    "compression,tile,predictor,dtype,order,bigtiff",
     [
-        (8, None, 1, "float32", "<"),
-        (5, None, 1, "float32", ">"),
-        (1, 16, 1, "uint16", "<"),
-        (5, 16, 2, "uint16", "<"),
-        (8, None, 2, "int32", ">"),
+        (8, None, 1, "float32", "<", False),
+        (5, None, 1, "float32", ">", False),
+        (1, 16, 1, "uint16", "<", False),
+        (5, 16, 2, "uint16", "<", False),
+        (8, None, 2, "int32", ">", False),
+        (8, None, 1, "float32", "<", True),
+        (5, 16, 2, "uint16", ">", True),
     ],
 )
-def test_read_tiles_round_trip(spark, scratch, compression, tile, predictor, dtype, order):
+def test_read_tiles_round_trip(spark, scratch, compression, tile, predictor, dtype, order, bigtiff):
     rnd = np.random.default_rng(7)
     h, w = 37, 45
     arr = rnd.integers(0, 3000, (h, w)).astype(dtype)
@@ -36,7 +38,7 @@ def test_read_tiles_round_trip(spark, scratch, compression, tile, predictor, dty
     os.makedirs(folder)
     write_geotiff(
         os.path.join(folder, "tile_a.tif"), arr, 700000.0, 600000.0, 100.0, 100.0, nodata=nodata,
-        compression=compression, tile=tile, predictor=predictor, byteorder=order,
+        compression=compression, tile=tile, predictor=predictor, byteorder=order, bigtiff=bigtiff,
     )
     grids = geotiff.read_raster_grids(spark, folder).collect()
     assert len(grids) == 1
@@ -55,6 +57,6 @@ def test_read_tiles_round_trip(spark, scratch, compression, tile, predictor, dty
 def test_unsupported_files_name_the_problem(scratch):
     path = os.path.join(scratch, "bad.tif")
     with open(path, "wb") as f:
-        f.write(b"II+\0" + bytes(12))
-    with pytest.raises(geotiff.UnsupportedTiff, match="BigTIFF"):
+        f.write(b"II\x2c\0" + bytes(12))
+    with pytest.raises(geotiff.UnsupportedTiff, match="unknown TIFF version"):
         geotiff.grid_and_blocks(path, "bad")

@@ -75,8 +75,10 @@ def write_geotiff(
     predictor: int = 1,
     byteorder: str = "<",
     epsg: int | None = None,
+    bigtiff: bool = False,
 ) -> None:
-    """Write one band as a GeoTIFF (strips, or square tiles of ``tile``)."""
+    """Write one band as a GeoTIFF (strips, or square tiles of ``tile``);
+    ``bigtiff`` writes the 64-bit-offset variant."""
     o = byteorder
     arr = np.ascontiguousarray(array.astype(array.dtype.newbyteorder(o)))
     h, w = arr.shape
@@ -132,50 +134,46 @@ def write_geotiff(
     else:
         entries += [(278, 4, [rows_per_strip]), (273, 4, None), (279, 4, [len(b) for b in blocks])]
     entries.sort()
-    sizes = {2: 1, 3: 2, 4: 4, 12: 8}
-    codes = {3: "H", 4: "I", 12: "d"}
-    ifd_size = 2 + 12 * len(entries) + 4
-    extra_at = 8 + ifd_size
+    codes = {3: "H", 4: "I", 12: "d", 16: "Q"}
+    if bigtiff:
+        entries = [(t, 16 if (ft == 4 and t in (273, 279, 324, 325)) else ft, v) for t, ft, v in entries]
+    head_size, count_fmt, entry_size, inline_size, off_fmt = (16, "Q", 20, 8, "Q") if bigtiff else (8, "H", 12, 4, "I")
+    ifd_size = struct.calcsize(count_fmt) + entry_size * len(entries) + inline_size
+    extra_at = head_size + ifd_size
 
     def payload(ftype, vals):
         if ftype == 2:
             return vals.encode("latin-1") + b"\0"
         return struct.pack(o + codes[ftype] * len(vals), *vals)
 
-    n_offsets = len(blocks)
-    offsets_tag = 324 if tile else 273
-    extras = bytearray()
-    placed = {}
-    for tag, ftype, vals in entries:
-        if vals is None:
-            vals = [0] * n_offsets
-        data = payload(ftype, vals)
-        if len(data) > 4:
-            placed[tag] = extra_at + len(extras)
-            extras += data
-            if len(extras) % 2:
-                extras += b"\0"
-    data_at = extra_at + len(extras)
-    offsets, pos = [], data_at
+    def layout(offsets):
+        ifd = bytearray(struct.pack(o + count_fmt, len(entries)))
+        extras = bytearray()
+        for tag, ftype, vals in entries:
+            if vals is None:
+                vals = offsets
+            data = payload(ftype, vals)
+            count = len(data) if ftype == 2 else len(vals)
+            head = struct.pack(o + "HH" + ("Q" if bigtiff else "I"), tag, ftype, count)
+            if len(data) > inline_size:
+                ifd += head + struct.pack(o + off_fmt, extra_at + len(extras))
+                extras += data
+                if len(extras) % 2:
+                    extras += b"\0"
+            else:
+                ifd += head + data.ljust(inline_size, b"\0")
+        ifd += struct.pack(o + off_fmt, 0)
+        return ifd, extras
+
+    _, extras = layout([0] * len(blocks))
+    offsets, pos = [], extra_at + len(extras)
     for b in blocks:
         offsets.append(pos)
         pos += len(b)
-    ifd = bytearray(struct.pack(o + "H", len(entries)))
-    extras = bytearray()
-    for tag, ftype, vals in entries:
-        if vals is None:
-            vals = offsets
-        data = payload(ftype, vals)
-        count = len(data) if ftype == 2 else len(vals)
-        if len(data) > 4:
-            ifd += struct.pack(o + "HHI", tag, ftype, count) + struct.pack(o + "I", extra_at + len(extras))
-            extras += data
-            if len(extras) % 2:
-                extras += b"\0"
-        else:
-            ifd += struct.pack(o + "HHI", tag, ftype, count) + data.ljust(4, b"\0")
-    ifd += struct.pack(o + "I", 0)
-    assert offsets_tag in dict((t, 1) for t, _, _ in entries)
-    head = (b"II" if o == "<" else b"MM") + struct.pack(o + "HI", 42, 8)
+    ifd, extras = layout(offsets)
+    if bigtiff:
+        head = (b"II" if o == "<" else b"MM") + struct.pack(o + "HHHQ", 43, 8, 0, 16)
+    else:
+        head = (b"II" if o == "<" else b"MM") + struct.pack(o + "HI", 42, 8)
     with open(path, "wb") as f:
         f.write(head + bytes(ifd) + bytes(extras) + b"".join(blocks))

@@ -1,6 +1,6 @@
 """Built-up GeoTIFF tiles into the grid and cell tables, decoded on executors.
 
-Supported: classic (not Big) TIFF, either byte order, one band, north-up
+Supported: classic TIFF and BigTIFF, either byte order, one band, north-up
 (pixel scale and one tie point), strips or tiles, no compression, Deflate or
 LZW, horizontal predictor for integers, 8-64 bit integer or float samples.
 Anything else raises an error naming the file and the unsupported feature.
@@ -55,7 +55,21 @@ PCS_CITATION = 3073
 GT_CITATION = 1026
 
 # Field types: code -> (struct format, size in bytes).
-FIELD_TYPES = {1: ("B", 1), 2: ("s", 1), 3: ("H", 2), 4: ("I", 4), 5: ("II", 8), 6: ("b", 1), 8: ("h", 2), 9: ("i", 4), 11: ("f", 4), 12: ("d", 8), 16: ("Q", 8)}
+FIELD_TYPES = {
+    1: ("B", 1),
+    2: ("s", 1),
+    3: ("H", 2),
+    4: ("I", 4),
+    5: ("II", 8),
+    6: ("b", 1),
+    8: ("h", 2),
+    9: ("i", 4),
+    11: ("f", 4),
+    12: ("d", 8),
+    16: ("Q", 8),
+    17: ("q", 8),
+    18: ("Q", 8),
+}
 
 NO_COMPRESSION, LZW, DEFLATE, ADOBE_DEFLATE = 1, 5, 8, 32946
 
@@ -100,24 +114,36 @@ def _read_at(f, offset: int, n: int) -> bytes:
 
 
 def parse_header(f, name: str) -> dict:
-    """Tags of the first image of a TIFF file as a dict (values as tuples)."""
-    head = _read_at(f, 0, 8)
+    """Tags of the first image of a TIFF or BigTIFF file as a dict (values as tuples)."""
+    head = _read_at(f, 0, 16)
     order = {b"II": "<", b"MM": ">"}.get(head[:2])
     if order is None:
         raise UnsupportedTiff(f"{name}: not a TIFF file")
-    magic, ifd = struct.unpack(order + "HI", head[2:8])
-    if magic != 42:
-        raise UnsupportedTiff(f"{name}: only classic TIFF is supported (BigTIFF found)")
-    (count,) = struct.unpack(order + "H", _read_at(f, ifd, 2))
-    raw = _read_at(f, ifd + 2, 12 * count)
+    (magic,) = struct.unpack(order + "H", head[2:4])
+    if magic == 42:  # classic: 4-byte offsets, 12-byte entries
+        (ifd,) = struct.unpack(order + "I", head[4:8])
+        count_fmt, entry_fmt, entry_size, inline_size, offset_fmt = "H", "HHI4s", 12, 4, "I"
+    elif magic == 43:  # BigTIFF: 8-byte offsets, 20-byte entries
+        offset_size, _, ifd = struct.unpack(order + "HHQ", head[4:16])
+        if offset_size != 8:
+            raise UnsupportedTiff(f"{name}: BigTIFF with {offset_size}-byte offsets")
+        count_fmt, entry_fmt, entry_size, inline_size, offset_fmt = "Q", "HHQ8s", 20, 8, "Q"
+    else:
+        raise UnsupportedTiff(f"{name}: unknown TIFF version {magic}")
+    count_size = struct.calcsize(count_fmt)
+    (count,) = struct.unpack(order + count_fmt, _read_at(f, ifd, count_size))
+    raw = _read_at(f, ifd + count_size, entry_size * count)
     tags = {"_order": order}
     for i in range(count):
-        tag, ftype, n, inline = struct.unpack(order + "HHI4s", raw[12 * i : 12 * i + 12])
+        tag, ftype, n, inline = struct.unpack(order + entry_fmt, raw[entry_size * i : entry_size * (i + 1)])
         if ftype not in FIELD_TYPES:
             continue
         fmt, size = FIELD_TYPES[ftype]
         total = size * n
-        data = inline[:total] if total <= 4 else _read_at(f, struct.unpack(order + "I", inline)[0], total)
+        if total <= inline_size:
+            data = inline[:total]
+        else:
+            data = _read_at(f, struct.unpack(order + offset_fmt, inline)[0], total)
         if ftype == 2:
             tags[tag] = data.split(b"\0")[0].decode("latin-1")
         elif ftype == 5:
