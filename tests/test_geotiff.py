@@ -25,6 +25,8 @@ def test_lzw_round_trip():
         (8, None, 2, "int32", ">", False),
         (8, None, 1, "float32", "<", True),
         (5, 16, 2, "uint16", ">", True),
+        (8, None, 3, "float32", "<", False),
+        (5, 16, 3, "float64", ">", True),
     ],
 )
 def test_read_tiles_round_trip(spark, scratch, compression, tile, predictor, dtype, order, bigtiff):

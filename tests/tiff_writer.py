@@ -87,6 +87,13 @@ def write_geotiff(
     bits = arr.dtype.itemsize * 8
 
     def encode(block):
+        if predictor == 3:
+            size = block.dtype.itemsize
+            be = np.ascontiguousarray(block.astype(block.dtype.newbyteorder(">")))
+            planes = be.view(np.uint8).reshape(block.shape[0], block.shape[1], size).transpose(0, 2, 1)
+            flat = np.ascontiguousarray(planes).reshape(block.shape[0], -1)
+            diff = np.diff(flat, axis=1, prepend=np.zeros((flat.shape[0], 1), np.uint8)).astype(np.uint8)
+            return _compress(diff.tobytes(), compression)
         if predictor == 2:
             b = block.astype(block.dtype.newbyteorder("="))
             d = np.diff(b, axis=1, prepend=np.zeros((b.shape[0], 1), b.dtype)).astype(b.dtype)

@@ -2,7 +2,8 @@
 
 Supported: classic TIFF and BigTIFF, either byte order, one band, north-up
 (pixel scale and one tie point), strips or tiles, no compression, Deflate or
-LZW, horizontal predictor for integers, 8-64 bit integer or float samples.
+LZW, horizontal predictor for integers and the floating-point predictor for
+floats, 8-64 bit integer or float samples.
 Anything else raises an error naming the file and the unsupported feature.
 
 The job never moves a whole file through one row: file paths are listed
@@ -217,7 +218,8 @@ def grid_and_blocks(path: str, raster_id: str) -> tuple[dict, list[dict]]:
     }
     if common["compression"] not in (NO_COMPRESSION, LZW, DEFLATE, ADOBE_DEFLATE):
         raise UnsupportedTiff(f"{path}: compression {common['compression']} is not supported")
-    if common["predictor"] not in (1, 2) or (common["predictor"] == 2 and common["dtype"][1] == "f"):
+    predictor, kind = common["predictor"], common["dtype"][1]
+    if predictor not in (1, 2, 3) or (predictor == 2 and kind == "f") or (predictor == 3 and kind != "f"):
         raise UnsupportedTiff(f"{path}: predictor {common['predictor']} is not supported for {common['dtype']}")
     blocks = []
     if TILE_WIDTH in tags:
@@ -276,6 +278,8 @@ def decode_block(raw: bytes, block: dict) -> np.ndarray:
         raw = lzw_decode(raw)
     dt = np.dtype(block["dtype"])
     rows, cols = block["block_rows"], block["block_cols"]
+    if block["predictor"] == 3:
+        return _undo_float_predictor(raw, dt, rows, cols)
     arr = np.frombuffer(raw, dtype=dt, count=min(len(raw) // dt.itemsize, rows * cols))
     if arr.size < rows * cols:  # the last strip may be short
         rows = arr.size // cols
@@ -285,6 +289,17 @@ def decode_block(raw: bytes, block: dict) -> np.ndarray:
     return arr
 
 
+def _undo_float_predictor(raw: bytes, dt: np.dtype, rows: int, cols: int) -> np.ndarray:
+    """Floating-point predictor: each row holds the samples' bytes as planes,
+    most significant byte first, differenced byte by byte along the row."""
+    size = dt.itemsize
+    rows = min(rows, len(raw) // (cols * size))
+    planes = np.frombuffer(raw, dtype=np.uint8, count=rows * cols * size).reshape(rows, cols * size)
+    planes = np.cumsum(planes, axis=1, dtype=np.uint8).reshape(rows, size, cols)
+    big_endian = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(f">{dt.kind}{size}")
+    return big_endian.reshape(rows, cols).astype(dt.newbyteorder("="))
+
+
 def _blocks_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for files in batches:
         rows = []
