@@ -81,14 +81,17 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_day_lst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means of daytime temperature and of per-record minima and maxima, per area."""
     return monthly.monthly_day_lst(Study(spark, data_dir).clean_lst)
 
 
 def monthly_night_lst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean of night-time temperature per area."""
     return monthly.monthly_night_lst(Study(spark, data_dir).clean_lst)
 
 
 def monthly_ndvi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means of NDVI and of per-composite minima and maxima, per area."""
     return Study(spark, data_dir).ndvi_monthly
 
 
@@ -112,50 +115,62 @@ def _quarantine(s: Study) -> DataFrame:
 
 
 def monthly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, monthly rows lacking a night temperature or NDVI, and the period covered."""
     return summaries.monthly_gaps(Study(spark, data_dir).monthly_core)
 
 
 def seasonal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean day and night temperature and NDVI per season, all years pooled, per area."""
     return Study(spark, data_dir).seasonal
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean day and night temperature and NDVI per calendar year, per area."""
     return Study(spark, data_dir).yearly
 
 
 def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean day and night temperature and NDVI per vegetation zone, per area."""
     return summaries.zone_summary(Study(spark, data_dir).monthly_core)
 
 
 def distinct_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vegetation zones occurring in each area's record, with month counts."""
     return summaries.distinct_zones(Study(spark, data_dir).monthly_core)
 
 
 def top_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hottest months of each area, ranked (earlier month first on ties)."""
     return summaries.top_hotspots(Study(spark, data_dir).monthly_core)
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and year, hottest-ten months in that year and how many reach 30 °C."""
     return summaries.hotspot_clusters(summaries.top_hotspots(Study(spark, data_dir).monthly_core))
 
 
 def hot_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months at or above 30 °C, flagged when NDVI is below the 0.4 guide."""
     return summaries.hot_months(Study(spark, data_dir).monthly_core)
 
 
 def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month start, yyyy-MM key and English labels for every monthly row."""
     return summaries.period_labels(Study(spark, data_dir).monthly_core)
 
 
 def filter_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly rows of the chosen years (2020-2022 by default), as a year selector does."""
     return summaries.filter_years(Study(spark, data_dir).yearly)
 
 
 def study_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, the period covered and headline day temperature and NDVI statistics."""
     return summaries.study_overview(Study(spark, data_dir).monthly_core)
 
 
 def regional_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Across all areas, monthly mean day temperature and NDVI and High Urban areas."""
     return summaries.regional_monthly_means(Study(spark, data_dir).monthly_core)
 
 
@@ -164,86 +179,106 @@ def regional_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temp_ndvi_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, least-squares line of day temperature on NDVI over complete months."""
     return statistics.temp_ndvi_regression(Study(spark, data_dir).monthly_core)
 
 
 def temp_ndvi_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-area temperature-on-NDVI line at each complete month, with residuals."""
     m = Study(spark, data_dir).monthly_core
     return statistics.temp_ndvi_fitted(m, statistics.temp_ndvi_regression(m))
 
 
 def temp_ndvi_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, Pearson correlation of day temperature and NDVI (null when degenerate)."""
     return statistics.temp_ndvi_correlation(Study(spark, data_dir).monthly_core)
 
 
 def extreme_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hottest and coolest month of each area as whole monthly rows."""
     return statistics.extreme_months(Study(spark, data_dir).monthly_core)
 
 
 def heat_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year × month matrix of day temperature per area, always twelve month columns."""
     return statistics.heat_calendar(Study(spark, data_dir).monthly_core)
 
 
 def diurnal_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and year, yearly mean day minus night temperature."""
     return statistics.diurnal_range(Study(spark, data_dir).yearly)
 
 
 def endpoint_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, first-to-last-year change in day temperature, NDVI and day-night spread."""
     return statistics.endpoint_change(Study(spark, data_dir).yearly)
 
 
 def extreme_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, hottest and coolest season and the years of lowest NDVI and night temperature."""
     s = Study(spark, data_dir)
     return statistics.extreme_groups(s.seasonal, s.yearly)
 
 
 def day_temp_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, least-squares trend of yearly day temperature and NDVI, per year."""
     return statistics.day_temp_trend(Study(spark, data_dir).yearly)
 
 
 def day_temp_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, approximate median and 90th percentile of daytime records."""
     return statistics.day_temp_percentiles_approx(Study(spark, data_dir).clean_lst)
 
 
 def uhi_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat-island index per area: low-vegetation minus vegetated months' mean day temperature."""
     return heat_index.uhi_index(Study(spark, data_dir).monthly_core)
 
 
 def night_uhi_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat-island index per area from night temperatures."""
     return heat_index.night_uhi_index(Study(spark, data_dir).monthly_core)
 
 
 def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's day temperature and NDVI against the area's calendar-month mean."""
     return summaries.monthly_anomalies(Study(spark, data_dir).monthly_core)
 
 
 def zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months whose vegetation zone differs from the area's previous recorded month."""
     return summaries.zone_transitions(Study(spark, data_dir).monthly_core)
 
 
 def zone_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and zone, runs of consecutive months in that zone and the longest run."""
     return summaries.zone_persistence(Study(spark, data_dir).monthly_core)
 
 
 def uhi_index_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat-island index per area and calendar year."""
     return heat_index.uhi_index_by_year(Study(spark, data_dir).monthly_core)
 
 
 def uhi_index_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat-island index per area and season, all years pooled."""
     return heat_index.uhi_index_by_season(Study(spark, data_dir).monthly_core)
 
 
 def area_uhi_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All areas ranked by heat-island index, strongest first."""
     s = Study(spark, data_dir)
     return heat_index.area_uhi_ranking(heat_index.uhi_index(s.monthly_core), s.areas)
 
 
 def vegetation_loss_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All areas ranked by relative NDVI loss between their first and last year."""
     s = Study(spark, data_dir)
     return heat_index.vegetation_loss_ranking(statistics.endpoint_change(s.yearly), s.areas)
 
 
 def coverage_vs_heat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Across areas, correlation and line of mean day temperature on urban cover."""
     s = Study(spark, data_dir)
     return statistics.coverage_vs_heat(s.coverage, summaries.study_overview(s.monthly_core))
 
@@ -262,10 +297,12 @@ def _headline(s: Study) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dashboard row per area: peak month, index, urban cover, NDVI, hottest season, change."""
     return _headline(Study(spark, data_dir).materialize())
 
 
 def formatted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report text of each area's headline figures, with units and thousands separators."""
     s = Study(spark, data_dir).materialize()
     return kpis.formatted_kpis(_headline(s), s.coverage)
 
@@ -275,20 +312,24 @@ def formatted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pixel_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected and geographic centre of every delivered raster cell."""
     s = Study(spark, data_dir)
     return raster.pixel_centres(s.cells, s.grids)
 
 
 def target_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile, the lon/lat grid that covers it, as the resampling target."""
     return raster.target_grid(Study(spark, data_dir).grids)
 
 
 def reproject_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tile resampled onto its lon/lat grid by the source cell under each centre."""
     s = Study(spark, data_dir)
     return raster.reproject_nearest(s.cells, s.grids)
 
 
 def source_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classified built-up pixels of every area straight from source cell centres."""
     return Study(spark, data_dir).source_pixels
 
 
@@ -312,51 +353,62 @@ def built_up_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def urban_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and built-up class, pixel count and mean built-up surface."""
     return pixels.urban_structure(Study(spark, data_dir).pixels)
 
 
 def urban_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, the share of pixels carrying any built-up surface."""
     return Study(spark, data_dir).coverage
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, pixel count of each of the four built-up classes, empty classes as 0."""
     s = Study(spark, data_dir)
     return pixels.class_counts(s.pixels, s.areas)
 
 
 def class_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, each built-up class's percentage of the area's pixels."""
     return pixels.class_share(pixels.urban_structure(Study(spark, data_dir).pixels))
 
 
 def preview_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten pixels of each area in map reading order."""
     return pixels.preview_pixels(Study(spark, data_dir).pixels)
 
 
 def tile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile, delivered, repeated, missing, no-data and built cells and built area."""
     s = Study(spark, data_dir)
     return raster.tile_summary(s.cells, s.grids)
 
 
 def distinct_cells_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile, approximate distinct delivered and built cells (HyperLogLog)."""
     s = Study(spark, data_dir)
     return raster.distinct_cells_approx(s.cells, s.grids)
 
 
 def area_built_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, built-up surface in km² from source cells and its mean per cell."""
     s = Study(spark, data_dir)
     return pixels.area_built_area(s.source_pixels, s.areas)
 
 
 def built_up_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, approximate quartiles and 90th percentile of built-up surface."""
     return pixels.built_up_quantiles_approx(Study(spark, data_dir).pixels)
 
 
 def area_catalog_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered area, whether it has usable temperature, NDVI and raster data."""
     s = Study(spark, data_dir)
     return quality.area_catalog_status(s.areas, s.clean_lst, s.clean_ndvi, s.pixels)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts at each stage of the run, for the run log."""
     s = Study(spark, data_dir)
     return quality.row_counts(
         {
