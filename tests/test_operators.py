@@ -289,3 +289,8 @@ def test_quantiles_are_within_rank_tolerance(spark):
         ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
         target = -(-q * n // 1)
         assert any(abs(k - target) <= 0.01 * n for k in ranks)
+
+
+def test_global_rank_of_nothing_is_empty(spark):
+    df = spark.createDataFrame([], "aid string, v double")
+    assert heat_index.global_rank(df, [F.col("v").desc(), F.col("aid")]).count() == 0

@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import data_dir
 from urbanheat.plans import jobs
+from urbanheat.plans.study import Study
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -56,3 +57,12 @@ def test_cells_are_joined_by_shuffle_not_broadcast(spark, name):
     # Even on the smallest data, where a broadcast would look cheap, the cell
     # side is shuffled: its size grows with the data.
     assert "SortMergeJoin" in _plan(spark, name)
+
+
+def test_latest_delivery_combines_before_the_shuffle(spark):
+    # The partial aggregate sits below the exchange, so copies of one composite
+    # collapse in each task before anything is shuffled.
+    current = Study(spark, data_dir("sf0.001")).lst_current
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    below_exchange = plan.split("Exchange hashpartitioning(aid")[-1]
+    assert "partial_max" in below_exchange and "partial_min" in below_exchange
