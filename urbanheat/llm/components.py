@@ -1,0 +1,42 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from urbanheat.llm.common import settled
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(``node``, ``root``) for every node of ``links`` (``a``, ``b``: long) that
+    is not itself the smallest node of its component.
+
+    Stars are contracted in rounds: each node's larger neighbours are linked to
+    its smallest neighbour, then likewise its smaller ones, until each component
+    is one star around its smallest node. Minima combine before the shuffle and
+    joins may split, so a node with very many links is no bottleneck. Links to
+    itself, repeated links and an empty table are fine; links with nulls are
+    ignored.
+    """
+    real = links.where("a != b")
+    stars = settled(real.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        seen = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if seen == state:
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        state = seen
+        stars = settled(_small_star(_large_star(stars)))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("a").agg(F.min("b").alias("low"))
+    moved = F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
+    return links.join(least, "a").select(moved.alias("a"), F.col("low").alias("b")).distinct()
