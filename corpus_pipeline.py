@@ -39,7 +39,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     sized = settled(docs.select("source", word_count(F.col("text")).alias("size"), place))
     rows = docs.select(F.struct(*without(docs)).alias("row"), "source", place)
     drawn = mixing.with_repeats(rows, mixing.mixture(sized))
-    return drawn.select("row", F.explode(F.sequence(F.lit(1), F.col("taken_times"), F.lit(1)))).select("row.*")
+    return drawn.select("row", F.explode(F.array_repeat(F.lit(1), F.col("taken_times")))).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
