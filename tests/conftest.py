@@ -23,7 +23,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="urbanheat-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="urbanheat-test-"))
     yield session
     session.stop()
 

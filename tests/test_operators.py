@@ -271,8 +271,8 @@ def test_coverage_and_class_counts_without_pixels(spark):
 
 
 def test_class_share_and_coverage_spot_values(spark):
-    rows = [("a", "High Urban", 18156, 4281.48), ("a", "Urban", 8756, 1441.61), ("a", "Suburban", 7556, 161.2), ("a", "Rural", 26032, 0.0)]
-    s = spark.createDataFrame(rows, "aid string, urban_class string, pixel_count long, avg_built_up_m2 double")
+    rows = [("a", "High Urban", 18156), ("a", "Urban", 8756), ("a", "Suburban", 7556), ("a", "Rural", 26032)]
+    s = spark.createDataFrame(rows, "aid string, urban_class string, pixel_count long")
     got = {r.urban_class: r.percentage for r in pixels.class_share(s).collect()}
     assert got["High Urban"] == 30.01
     px = spark.createDataFrame([("a", 1)] * 34468 + [("a", 0)] * 26032, "aid string, is_urban int")

@@ -123,12 +123,12 @@ def test_monthly_stream_any_order_and_restart(spark, scratch):
     ndvi_parts = sorted(os.listdir(os.path.join(staged, "ndvi")))
     land("lst", lst_parts[:3])
     land("ndvi", ndvi_parts[:1])
-    deliveries.maintain_monthly(spark, (lst_dir, "*.parquet"), (ndvi_dir, "*.parquet"), root, hotspots=True, max_files_per_trigger=1)
+    deliveries.maintain_monthly(spark, lst_dir, ndvi_dir, root, hotspots=True, max_files_per_trigger=1)
     # The stream stops; more deliveries land; it restarts from its checkpoint.
     land("lst", lst_parts[3:])
     land("ndvi", ndvi_parts[1:])
     keeper = deliveries.maintain_monthly(
-        spark, (lst_dir, "*.parquet"), (ndvi_dir, "*.parquet"), root, hotspots=True, max_files_per_trigger=2
+        spark, lst_dir, ndvi_dir, root, hotspots=True, max_files_per_trigger=2
     )
     want = jobs.monthly_analysis(spark, folder).drop("ghsl_urban_pct").toPandas()
     assert compare_frames(keeper.monthly().toPandas(), want) == []
@@ -146,7 +146,7 @@ def test_late_stream_depends_only_on_record_columns(spark, scratch):
         for f in os.listdir(os.path.join(staged, name)):
             if f.endswith(".parquet"):
                 os.symlink(os.path.join(staged, name, f), os.path.join(lst_dir, f"{name}-{f}"))
-    one = deliveries.late_composites(spark, (lst_dir, "*.parquet"), os.path.join(scratch, "a"), max_files_per_trigger=1)
+    one = deliveries.late_composites(spark, lst_dir, os.path.join(scratch, "a"), max_files_per_trigger=1)
     batch = jobs.late_composites_stream(spark, folder)
     assert compare_frames(one.closed_means().toPandas(), batch.toPandas()) == []
     late = one.late_records()

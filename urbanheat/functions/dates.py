@@ -25,7 +25,10 @@ def long_label(year: Column, month: Column) -> Column:
     return F.date_format(month_start(year, month), "MMMM yyyy")
 
 
-def utc_month_end(year: Column, month: Column) -> Column:
-    """The instant the month ends: midnight UTC on the first of the next month."""
-    nxt = F.add_months(month_start(year, month), 1)
+def utc_month_end(year: Column, month: Column, days_later: int = 0) -> Column:
+    """Midnight UTC on the first of the next month, or ``days_later`` days after it.
+
+    The days are added to the date: added to a timestamp they would follow the
+    session's time zone and its clock changes."""
+    nxt = F.date_add(F.add_months(month_start(year, month), 1), days_later)
     return F.make_timestamp(F.year(nxt), F.month(nxt), F.dayofmonth(nxt), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))

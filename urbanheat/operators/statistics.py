@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 MONTH_COLUMNS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
+def varies(value: Column, other: Column) -> Column:
+    """Whether ``value`` takes two values at least where ``other`` is present too.
+
+    Sums of squares cannot tell: merging partial means leaves them just above 0
+    for a constant series."""
+    paired = F.when(other.isNotNull(), value)
+    return F.min(paired) < F.max(paired)
+
+
 def line_fit_aggs(y: Column, x: Column) -> list:
     """Aggregates for a least-squares fit y = intercept + slope * x."""
     return [
@@ -24,11 +33,13 @@ def line_fit_aggs(y: Column, x: Column) -> list:
         F.regr_sxy(y, x).alias("_sxy"),
         F.regr_avgx(y, x).alias("_ax"),
         F.regr_avgy(y, x).alias("_ay"),
+        varies(x, y).alias("_x_varies"),
+        varies(y, x).alias("_y_varies"),
     ]
 
 
 def _slope() -> Column:
-    ok = (F.col("_n") >= 2) & (F.col("_sxx") > 0)
+    ok = F.col("_x_varies") & (F.col("_sxx") > 0)
     return F.when(ok, F.col("_sxy") / F.col("_sxx"))
 
 
@@ -37,7 +48,7 @@ def _intercept() -> Column:
 
 
 def _pearson() -> Column:
-    ok = (F.col("_n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
+    ok = F.col("_x_varies") & F.col("_y_varies") & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
     r = F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))
     return F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 

@@ -159,12 +159,12 @@ def monthly_anomalies(monthly: DataFrame) -> DataFrame:
 
 
 def zone_transitions(monthly: DataFrame) -> DataFrame:
-    """Months whose zone differs from the area's previous recorded month:
+    """Months whose zone differs from that of the area's previous month with NDVI:
     aid, year, month, from_zone, to_zone, and the NDVI change behind it."""
     order = Window.partitionBy("aid").orderBy("year", "month")
     prev_zone = F.lag("zone").over(order)
     prev_ndvi = F.lag("avg_ndvi").over(order)
-    out = monthly.select(
+    out = monthly.where(F.col("avg_ndvi").isNotNull()).select(
         "aid",
         "year",
         "month",
@@ -178,14 +178,17 @@ def zone_transitions(monthly: DataFrame) -> DataFrame:
 def zone_persistence(monthly: DataFrame) -> DataFrame:
     """Per area and zone: how many runs of consecutive calendar months stay in
     that zone, the longest run's length, and its first and last month
-    (``yyyy-MM``; the earliest run wins ties). A missing month ends a run.
+    (``yyyy-MM``; the earliest run wins ties). A missing month ends a run; a
+    month without NDVI has no zone, and neither ends nor lengthens one.
 
-    Runs are found as islands: month index minus the row's position among the
-    area's months of that zone is constant along a run. Windows are per area
-    and zone, so each holds at most one row per calendar month."""
+    Runs are found as islands: month index minus the months without NDVI so far
+    minus the row's position among the area's months of that zone is constant
+    along a run. Windows hold at most one row per calendar month."""
     k = F.col("year") * 12 + F.col("month") - 1
     pos = F.row_number().over(Window.partitionBy("aid", "zone").orderBy("_k"))
-    tagged = monthly.select("aid", "zone", k.alias("_k")).withColumn("_island", F.col("_k") - pos)
+    unzoned = F.count_if(F.col("avg_ndvi").isNull()).over(Window.partitionBy("aid").orderBy("year", "month"))
+    zoned = monthly.select("aid", "zone", "avg_ndvi", k.alias("_k"), unzoned.alias("_unzoned")).where(F.col("avg_ndvi").isNotNull())
+    tagged = zoned.withColumn("_island", F.col("_k") - F.col("_unzoned") - pos)
     runs = tagged.groupBy("aid", "zone", "_island").agg(
         F.count(F.lit(1)).alias("_len"), F.min("_k").alias("_start"), F.max("_k").alias("_end")
     )

@@ -4,7 +4,8 @@
 ``areas``, ``raster_grids``, ``raster_cells``). Jobs whose purpose includes
 persisting a table (current composites, clean records and their quarantine,
 the monthly table, the pixel table) write it to a fresh folder under the
-session's shared checkpoint folder and return the table read back.
+session's shared checkpoint folder and return the table read back. Those that
+keep state take a ``root``: a later run on the same root continues from it.
 """
 
 from __future__ import annotations
@@ -24,18 +25,18 @@ from urbanheat.streaming import deliveries
 # Landing, current composites and ingest
 
 
-def current_lst_composites(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_lst_composites(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert all LST deliveries into a persisted current-composite table."""
     ensure_checkpoint_dir(spark)
-    store = CompositeStore(spark, new_run_dir(spark, "current_lst_composites"))
+    store = CompositeStore(spark, root or new_run_dir(spark, "current_lst_composites"))
     store.merge(Study(spark, data_dir).lst_landing)
     return store.current()
 
 
-def current_ndvi_composites(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_ndvi_composites(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert all NDVI deliveries into a persisted current-composite table."""
     ensure_checkpoint_dir(spark)
-    store = CompositeStore(spark, new_run_dir(spark, "current_ndvi_composites"))
+    store = CompositeStore(spark, root or new_run_dir(spark, "current_ndvi_composites"))
     store.merge(Study(spark, data_dir).ndvi_landing)
     return store.current()
 
@@ -333,11 +334,12 @@ def source_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).source_pixels
 
 
-def built_up_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+def built_up_pixels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resampled pixel table per area, written for later runs, with a report
-    of cropped and valid target cells per area."""
+    of cropped and valid target cells per area; both go to ``out_dir`` (a fresh
+    folder under the shared checkpoint folder when not given)."""
     s = Study(spark, data_dir)
-    run = new_run_dir(spark, "built_up_pixels")
+    run = (out_dir or new_run_dir(spark, "built_up_pixels")).rstrip("/")
     cropped = raster.target_pixels_in_areas(s.cells, s.grids, s.areas, keep_invalid=True)
     ensure_checkpoint_dir(spark)
     cropped = cropped.checkpoint()  # feeds both the report and the table
@@ -470,32 +472,32 @@ def monthly_incremental_merge(
 # Streams of deliveries
 
 
-def monthly_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_from_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Maintain the monthly table from both statistics tables read as streams."""
     s = Study(spark, data_dir)
     ensure_checkpoint_dir(spark)
-    root = new_run_dir(spark, "monthly_from_stream")
+    root = root or new_run_dir(spark, "monthly_from_stream")
     keeper = deliveries.maintain_monthly(
         spark,
-        (data_dir, "lst_stats.parquet"),
-        (data_dir, "ndvi_stats.parquet"),
+        deliveries.table_files(data_dir, "lst_stats"),
+        deliveries.table_files(data_dir, "ndvi_stats"),
         root,
         coverage=s.coverage.checkpoint(),
     )
     return keeper.monthly()
 
 
-def hotspots_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspots_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep each area's ten hottest months current from the statistics streams."""
-    root = new_run_dir(spark, "hotspots_stream")
+    root = root or new_run_dir(spark, "hotspots_stream")
     keeper = deliveries.maintain_monthly(
-        spark, (data_dir, "lst_stats.parquet"), (data_dir, "ndvi_stats.parquet"), root, hotspots=True
+        spark, deliveries.table_files(data_dir, "lst_stats"), deliveries.table_files(data_dir, "ndvi_stats"), root, hotspots=True
     )
     return keeper.top_hotspots()
 
 
-def late_composites_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_composites_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Closed monthly day means from the LST stream; late records set aside."""
-    root = new_run_dir(spark, "late_composites_stream")
-    keeper = deliveries.late_composites(spark, (data_dir, "lst_stats.parquet"), root)
+    root = root or new_run_dir(spark, "late_composites_stream")
+    keeper = deliveries.late_composites(spark, deliveries.table_files(data_dir, "lst_stats"), root)
     return keeper.closed_means()

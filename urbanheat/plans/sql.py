@@ -693,7 +693,7 @@ ZONE_TRANSITIONS_SQL = _stats(
     """SELECT aid, year, month, from_zone, to_zone, ndvi_change FROM (
   SELECT aid, year, month, lag(zone) OVER w AS from_zone, zone AS to_zone,
     avg_ndvi - lag(avg_ndvi) OVER w AS ndvi_change
-  FROM monthly WINDOW w AS (PARTITION BY aid ORDER BY year, month))
+  FROM monthly WHERE avg_ndvi IS NOT NULL WINDOW w AS (PARTITION BY aid ORDER BY year, month))
 WHERE from_zone IS NOT NULL AND from_zone <> to_zone"""
 )
 
@@ -712,8 +712,9 @@ ZONE_PERSISTENCE_SQL = _stats(
 FROM (
   SELECT aid, zone, island, count(*) AS len, min(k) AS st, max(k) AS en FROM (
     SELECT aid, zone, year * 12 + month - 1 AS k,
-      year * 12 + month - 1 - row_number() OVER (PARTITION BY aid, zone ORDER BY year, month) AS island
-    FROM monthly)
+      year * 12 + month - 1 - unzoned - row_number() OVER (PARTITION BY aid, zone ORDER BY year, month) AS island
+    FROM (SELECT *, count(*) FILTER (WHERE avg_ndvi IS NULL) OVER (PARTITION BY aid ORDER BY year, month) AS unzoned FROM monthly)
+    WHERE avg_ndvi IS NOT NULL)
   GROUP BY aid, zone, island)
 GROUP BY aid, zone"""
 )

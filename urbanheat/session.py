@@ -29,7 +29,6 @@ def shared_root(spark: SparkSession) -> str:
                 "a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="urbanheat-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

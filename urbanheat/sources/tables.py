@@ -136,10 +136,11 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
 def read_stats_csv(spark: SparkSession, path: str) -> DataFrame:
     """A statistics CSV export (header row, quoted fields that hold commas).
 
-    All fields are read as text and bound by header name; the file's
+    All fields are read as text and bound by header name; files whose columns
+    stand in another order than the first one's raise an error. The file's
     modification time stands in for the delivery time.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
     present = set(raw.columns)
     cols = []
     for header, name in zip(STATS_CSV_HEADERS, STATS_TEXT_COLUMNS):

@@ -28,19 +28,20 @@ from urbanheat.sources.tables import STATS_COLUMNS, STATS_SCHEMA
 
 
 def read_deliveries(
-    spark: SparkSession, folder: str, pattern: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Statistics delivery files in ``folder`` (those whose name matches the
-    glob ``pattern``, when given) as a stream; each new file adds deliveries."""
+    """Statistics delivery files at ``path`` as a stream; each new file adds
+    deliveries. ``path`` is a folder or a glob pattern (see ``table_files``)."""
     reader = spark.readStream.schema(STATS_SCHEMA)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-Source = tuple[str, "str | None"]
+def table_files(data_dir: str, name: str) -> str:
+    """A pattern for the files of a Parquet table, be it one file or a folder of
+    parts; a stream does not accept the plain path of a single file."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -55,8 +56,8 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 
 def maintain_monthly(
     spark: SparkSession,
-    lst_source: Source,
-    ndvi_source: Source,
+    lst_path: str,
+    ndvi_path: str,
     root: str,
     coverage: DataFrame | None = None,
     hotspots: bool = False,
@@ -64,11 +65,11 @@ def maintain_monthly(
     available_now: bool = True,
 ) -> MonthlyMaintainer:
     """Keep the monthly table (and optionally the hotspot table) under ``root``
-    current from both statistics streams; each source is (folder, file glob)."""
+    current from both statistics streams (see ``read_deliveries`` for the paths)."""
     ensure_checkpoint_dir(spark)
     keeper = MonthlyMaintainer(spark, root, coverage=coverage, hotspots=hotspots)
-    lst = read_deliveries(spark, *lst_source, max_files_per_trigger).withColumn("_source", F.lit("lst"))
-    ndvi = read_deliveries(spark, *ndvi_source, max_files_per_trigger).withColumn("_source", F.lit("ndvi"))
+    lst = read_deliveries(spark, lst_path, max_files_per_trigger).withColumn("_source", F.lit("lst"))
+    ndvi = read_deliveries(spark, ndvi_path, max_files_per_trigger).withColumn("_source", F.lit("ndvi"))
     both = lst.unionByName(ndvi)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
@@ -104,7 +105,7 @@ def day_records_with_lateness(current: DataFrame, lateness_days: int) -> DataFra
     )
     d = F.to_date("date", "yyyy-MM-dd")
     rec = rec.withColumn("year", F.year(d)).withColumn("month", F.month(d))
-    deadline = utc_month_end(F.col("year"), F.col("month")) + F.make_interval(days=F.lit(lateness_days))
+    deadline = utc_month_end(F.col("year"), F.col("month"), lateness_days)
     return rec.withColumn("on_time", F.col("received_at") < deadline)
 
 
@@ -155,7 +156,7 @@ class LateCompositeKeeper:
 
 def late_composites(
     spark: SparkSession,
-    lst_source: Source,
+    lst_path: str,
     root: str,
     lateness_days: int = 45,
     max_files_per_trigger: int | None = None,
@@ -167,5 +168,5 @@ def late_composites(
     def handle(batch: DataFrame, _batch_id: int) -> None:
         keeper.apply(batch)
 
-    _run(read_deliveries(spark, *lst_source, max_files_per_trigger), handle, f"{keeper.root}/_stream_checkpoint", available_now)
+    _run(read_deliveries(spark, lst_path, max_files_per_trigger), handle, f"{keeper.root}/_stream_checkpoint", available_now)
     return keeper
