@@ -120,5 +120,6 @@ def with_quality(documents: DataFrame, model: RuleEnsemble, name: str = "score")
     a column of that name. Null and empty texts are scored like any other."""
     statistics = F.struct(*(column.alias(key) for key, column in text_statistics(F.col("text")).items()))
     kept = F.struct(*(c for c in documents.columns if c.lower() != name.lower()))
-    rows = documents.select(kept.alias("row"), statistics.alias("statistics")).select("row", "statistics.*")
+    # inline() keeps a later filter on the score from computing the statistics once for every rule
+    rows = documents.select(kept.alias("row"), F.inline(F.array(statistics)))
     return rows.select("row.*", model.score().alias(name))
