@@ -1,0 +1,77 @@
+"""Persisted tables after stops, replays and many versions."""
+
+import os
+
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tests.helpers import compare_frames, data_dir
+from urbanheat.operators.composites import CompositeStore, current_composites
+from urbanheat.plans.study import Study
+from urbanheat.sources import versions
+
+SCHEMA = T.StructType().add("id", "long")
+
+
+def _stop_before_publishing(monkeypatch):
+    """Lets the next write end before its marker file is there."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(versions, "write_marker", stop)
+
+
+def _merge_and_stop(store, batch, monkeypatch):
+    with monkeypatch.context() as patched:
+        _stop_before_publishing(patched)
+        try:
+            store.merge(batch)
+        except InterruptedError:
+            return
+    raise AssertionError("the merge should have stopped")
+
+
+def test_store_survives_stops_and_replays(spark, scratch, monkeypatch):
+    landing = Study(spark, data_dir("sf0.001")).lst_landing
+    early = landing.where("received_at < '2021-01-01'")
+    late = landing.where("received_at >= '2021-01-01'")
+    root = os.path.join(scratch, "store")
+    _merge_and_stop(CompositeStore(spark, root), early, monkeypatch)
+    assert CompositeStore(spark, root).current().isEmpty()
+    CompositeStore(spark, root).merge(early)
+    before = current_composites(early).toPandas()
+    assert compare_frames(CompositeStore(spark, root).current().toPandas(), before) == []
+    _merge_and_stop(CompositeStore(spark, root), late, monkeypatch)
+    assert compare_frames(CompositeStore(spark, root).current().toPandas(), before) == []
+    for _ in range(2):
+        CompositeStore(spark, root).merge(late)
+        assert compare_frames(CompositeStore(spark, root).current().toPandas(), current_composites(landing).toPandas()) == []
+
+
+def test_store_of_an_empty_table(spark, scratch):
+    landing = Study(spark, data_dir("sf0.001")).lst_landing.limit(0)
+    store = CompositeStore(spark, os.path.join(scratch, "store"))
+    assert store.merge(landing) == [] and store.current().isEmpty()
+
+
+def test_parts_are_replaced_and_versions_merged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "MOST_VERSIONS", 2)
+    table = versions.VersionedTable(spark, os.path.join(scratch, "table"), SCHEMA)
+    for number in range(5):
+        table.replace(spark.range(number, number + 2).withColumn("part", F.lit(f"p{number % 3}")), [f"p{number % 3}"])
+    assert sorted(r.id for r in table.newest().collect()) == [2, 3, 3, 4, 4, 5]
+    table.replace(spark.range(0).withColumn("part", F.lit("p1")), ["p1"])
+    assert sorted(r.id for r in table.newest().collect()) == [2, 3, 3, 4]
+    assert len(table.live()) <= 3
+
+
+def test_a_busy_part_is_written_by_many_tasks(spark, scratch):
+    table = versions.VersionedTable(spark, os.path.join(scratch, "busy"), SCHEMA)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        table.add(spark.range(0, 400_000, 1, 8).select(F.xxhash64("id").alias("id"), F.lit("2020-01").alias("part")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    folder = os.path.join(scratch, "busy", f"version={table.live()[0]}", "part=2020-01")
+    assert len([name for name in os.listdir(folder) if name.endswith(".parquet")]) > 3

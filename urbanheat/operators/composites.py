@@ -18,9 +18,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from urbanheat.session import path_exists
-from urbanheat.sources.tables import STATS_COLUMNS
+from urbanheat.sources.tables import STATS_COLUMNS, STATS_SCHEMA
+from urbanheat.sources.versions import VersionedTable
 
 COMPOSITE_KEY = ("aid", "dataset", "date")
 
@@ -58,76 +59,47 @@ def current_composites(landing: DataFrame) -> DataFrame:
     return current_from_state(composite_state(landing))
 
 
-AREA_BUCKETS = 4
-
-
 def month_part(date: F.Column) -> F.Column:
     """Partition value of a composite date text: its ``yyyy-MM``, or ``none``."""
     return F.when(date.rlike(r"^[0-9]{4}-[0-9]{2}"), F.substring(date, 1, 7)).otherwise(F.lit("none"))
 
 
-def area_bucket(aid: F.Column, buckets: int = AREA_BUCKETS) -> F.Column:
-    """A stable bucket of the area id, so one partition never holds every area."""
-    return F.pmod(F.xxhash64(aid), F.lit(buckets)).cast("int")
-
-
-PARTITION_COLUMNS = ("part", "bucket")
+_RECORD = T.StructType([STATS_SCHEMA[c] for c in STATS_COLUMNS])
+STATE_SCHEMA = T.StructType(
+    [STATS_SCHEMA[c] for c in COMPOSITE_KEY]
+    + [
+        T.StructField("top", T.StructType([T.StructField("k", T.TimestampType()), T.StructField("r", _RECORD)])),
+        T.StructField("bottom", T.StructType([T.StructField("k", T.LongType()), T.StructField("r", _RECORD)])),
+    ]
+)
 
 
 class CompositeStore:
-    """A persisted current-composite table, kept as mergeable state.
+    """A persisted current-composite table, kept as mergeable state by month.
 
-    The state is Parquet partitioned by the composite's month text and a
-    bucket of its area id. A merge rewrites only the partitions a batch touches
-    (dynamic partition overwrite), and is idempotent, so a batch applied again
-    after a failure changes nothing.
+    Every batch is published as a version of its own (see ``VersionedTable``), and
+    versions merge when they are read. A batch applied again changes nothing, and
+    a stop during a merge loses nothing. Many versions are merged into one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
-    def state(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
-
-    def current(self, parts: list[tuple[str, int]] | None = None) -> DataFrame:
-        """Current records, optionally only of the given (part, bucket) partitions."""
-        state = self.state()
-        if parts is not None:
-            state = state.where(_in_parts(parts))
-        return current_from_state(state.drop(*PARTITION_COLUMNS))
-
-    def merge(self, batch: DataFrame) -> list[tuple[str, int]]:
-        """Merge landing rows into the store; returns the touched partitions."""
-        delta = _with_partitions(composite_state(batch)).checkpoint()
-        parts = [(r["part"], r["bucket"]) for r in delta.select(*PARTITION_COLUMNS).distinct().collect()]
-        if not parts:
-            return []
-        if self.exists():
-            old = self.state().where(_in_parts(parts))
-            both = old.unionByName(delta).drop(*PARTITION_COLUMNS)
-            merged = _with_partitions(merge_states(both)).checkpoint()
-        else:
-            merged = delta
-        (
-            merged.repartition(*PARTITION_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITION_COLUMNS)
-            .parquet(self.path)
-        )
-        return parts
-
-
-def _with_partitions(state: DataFrame) -> DataFrame:
-    return state.withColumn("part", month_part(F.col("date"))).withColumn("bucket", area_bucket(F.col("aid")))
-
-
-def _in_parts(parts: list[tuple[str, int]]) -> F.Column:
-    """Predicate on the partition columns; month values prune partitions."""
-    months = sorted({p for p, _ in parts})
-    pairs = F.struct(F.col("part"), F.col("bucket")).isin(*[F.struct(F.lit(p), F.lit(b)) for p, b in parts])
-    return F.col("part").isin(months) & pairs
+        self.versions = VersionedTable(spark, path, STATE_SCHEMA)
+
+    def current(self, months: list[str] | None = None) -> DataFrame:
+        """Current records, optionally only those of the given months (``month_part``)."""
+        return current_from_state(self._state(months))
+
+    def _state(self, months: list[str] | None = None) -> DataFrame:
+        states = self.versions.rows(months)
+        return merge_states(states) if len(self.versions.live()) > 1 else states
+
+    def merge(self, batch: DataFrame) -> list[str]:
+        """Merge landing rows into the store; returns the months they touch."""
+        months = self.versions.add(_by_month(composite_state(batch)))
+        if self.versions.crowded():
+            self.versions.add(_by_month(self._state()), whole=True)
+        return months
+
+
+def _by_month(state: DataFrame) -> DataFrame:
+    return state.withColumn("part", month_part(F.col("date")))

@@ -5,18 +5,16 @@ and NDVI) and the stored monthly table. Applying a batch of deliveries:
 
 1. merges the batch into the stores (idempotent: replaying a batch after a
    failure changes nothing);
-2. recomputes the monthly rows of only the (month, area bucket) partitions the
-   batch touched, from the current composites of those partitions, so late
-   deliveries and revisions change their month, a month can appear, change
-   zone, gain night or NDVI values, or disappear when its only day record
-   becomes invalid;
-3. overwrites just those partitions (dynamic partition overwrite). Every
-   rewritten partition carries one marker row (null ``aid``), so a partition
-   whose months all disappeared is replaced rather than left behind.
-
-Batch runs record each committed batch with a marker file, so a run stopped
-between batches resumes where it stopped; streaming runs get the same from the
-stream's checkpoint.
+2. recomputes the monthly rows of only the months the batch touched, from the
+   current composites of those months, so late deliveries and revisions change
+   their month, a month can appear, change zone, gain night or NDVI values, or
+   disappear when its only day record becomes invalid;
+3. publishes these months as a new version of the monthly table.
+
+A stop at any moment leaves the last published tables readable, and applying the
+batch again completes them. Batch runs record each committed batch with a marker
+file, so a run stopped between batches resumes where it stopped; streaming runs
+get the same from the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -25,39 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanheat.operators import ingest, monthly, summaries
-from urbanheat.operators.composites import PARTITION_COLUMNS, CompositeStore, area_bucket
+from urbanheat.operators.composites import CompositeStore
 from urbanheat.session import ensure_checkpoint_dir, list_names, write_marker
-from urbanheat.sources.tables import STATS_SCHEMA
+from urbanheat.sources.results import RESULT_SCHEMAS
+from urbanheat.sources.versions import VersionedTable
 
 MONTHLY_WITH_COVERAGE = monthly.MONTHLY_COLUMNS + ("ghsl_urban_pct",)
 
 
-def _with_markers(rows: DataFrame, keys: list[tuple], by) -> DataFrame:
-    """Add one all-null marker row per partition (values ``keys`` of ``by``)."""
-    spark = rows.sparkSession
-    types = {f.name: f.dataType for f in rows.schema.fields}
-    schema = ", ".join(f"{c} {types[c].simpleString()}" for c in by)
-    markers = spark.createDataFrame(sorted(set(keys)), schema)
-    for f in rows.schema.fields:
-        if f.name not in by:
-            markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return rows.unionByName(markers.select(*rows.columns))
-
-
-def _overwrite_partitions(df: DataFrame, path: str, by) -> None:
-    (
-        df.repartition(*by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
-
-
-def _read_rows(spark: SparkSession, path: str) -> DataFrame:
-    """A maintained table without its marker rows and partition columns."""
-    df = spark.read.parquet(path)
-    return df.where(F.col("aid").isNotNull()).drop("part", "bucket")
+def month_of(year: str = "year", month: str = "month") -> F.Column:
+    """The ``yyyy-MM`` text of a year and a month column."""
+    return F.format_string("%04d-%02d", year, month)
 
 
 class MonthlyMaintainer:
@@ -69,45 +45,29 @@ class MonthlyMaintainer:
         self.ndvi = CompositeStore(spark, f"{self.root}/ndvi_current")
         self.coverage = coverage
         self.hotspots = hotspots
-        self.monthly_path = f"{self.root}/monthly"
-        self.hotspots_path = f"{self.root}/hotspots"
-
-    def _current(self, store: CompositeStore, parts) -> DataFrame:
-        if not store.exists():
-            return self.spark.createDataFrame([], STATS_SCHEMA)
-        return store.current(parts)
-
-    def apply(self, lst_batch: DataFrame, ndvi_batch: DataFrame) -> list[tuple[str, int]]:
-        """Merge one batch of deliveries and rewrite the partitions it touched."""
-        parts = set(self.lst.merge(lst_batch)) | set(self.ndvi.merge(ndvi_batch))
-        parts = sorted(p for p in parts if p[0] != "none")
-        if not parts:
-            return parts
-        lst = monthly.monthly_lst(ingest.clean_lst(self._current(self.lst, parts)))
-        ndvi = monthly.monthly_ndvi(ingest.clean_ndvi(self._current(self.ndvi, parts)))
+        self.months = VersionedTable(spark, f"{self.root}/monthly", RESULT_SCHEMAS["monthly"])
+        self.hottest = VersionedTable(spark, f"{self.root}/hotspots", RESULT_SCHEMAS["hotspots"])
+
+    def apply(self, lst_batch: DataFrame, ndvi_batch: DataFrame) -> list[str]:
+        """Merge one batch of deliveries and renew the months it touched."""
+        months = sorted({*self.lst.merge(lst_batch), *self.ndvi.merge(ndvi_batch)} - {"none"})
+        if not months:
+            return months
+        lst = monthly.monthly_lst(ingest.clean_lst(self.lst.current(months)))
+        ndvi = monthly.monthly_ndvi(ingest.clean_ndvi(self.ndvi.current(months)))
         rows = monthly.monthly_table(lst, ndvi, self.coverage)
-        rows = rows.withColumn("part", F.format_string("%04d-%02d", "year", "month")).withColumn(
-            "bucket", area_bucket(F.col("aid"))
-        )
-        _overwrite_partitions(_with_markers(rows, parts, PARTITION_COLUMNS), self.monthly_path, PARTITION_COLUMNS)
+        self.months.replace(rows.withColumn("part", month_of()), months)
         if self.hotspots:
-            self._refresh_hotspots(sorted({b for _, b in parts}))
-        return parts
-
-    def _refresh_hotspots(self, buckets: list[int]) -> None:
-        m = self.spark.read.parquet(self.monthly_path).where(F.col("bucket").isin(buckets))
-        m = m.where(F.col("aid").isNotNull())
-        top = summaries.top_hotspots(m).withColumn("bucket", area_bucket(F.col("aid")))
-        _overwrite_partitions(_with_markers(top, [(b,) for b in buckets], ("bucket",)), self.hotspots_path, ("bucket",))
+            top = summaries.top_hotspots(self.months.newest())
+            self.hottest.replace(top.withColumn("part", F.lit("all")), ["all"])
+        return months
 
     def monthly(self) -> DataFrame:
         cols = MONTHLY_WITH_COVERAGE if self.coverage is not None else monthly.MONTHLY_COLUMNS
-        return _read_rows(self.spark, self.monthly_path).select(*cols)
+        return self.months.newest().select(*cols)
 
     def top_hotspots(self) -> DataFrame:
-        return _read_rows(self.spark, self.hotspots_path).select(
-            "aid", "rank", "year", "month", "avg_lst_day", "avg_ndvi", "zone"
-        )
+        return self.hottest.newest()
 
     # Batch runs with resume ----------------------------------------------------
     def committed(self) -> set[str]:

@@ -1,0 +1,84 @@
+"""Tables that grow by published versions and survive a stop at any moment.
+
+Every write goes to a folder of its own, and an empty marker file publishes it
+once it is complete. Nothing published is ever changed, so a run stopped halfway
+leaves the table as it was, and readers never see half a write. One job may write
+to a table at a time.
+
+Rows are stored by a text column ``part``. Spark cuts large parts into several
+files and tasks, and joins small ones, as it writes.
+
+Versions before the last whole one are no longer read. They are left in place for
+readers that began earlier; a retention job may delete them.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from urbanheat.session import list_names, write_marker
+
+WHOLE = "-whole"
+#: Live versions beyond which a table should be written anew as a whole.
+MOST_VERSIONS = 16
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def live(self) -> list[str]:
+        """Names of the published versions that count, oldest first."""
+        names = list_names(self.spark, f"{self.path}/_published")
+        whole = [i for i, name in enumerate(names) if name.endswith(WHOLE)]
+        return names[whole[-1] :] if whole else names
+
+    def crowded(self) -> bool:
+        return len(self.live()) > MOST_VERSIONS
+
+    def parts(self, version: str) -> list[str]:
+        names = list_names(self.spark, f"{self.path}/version={version}")
+        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+
+    def add(self, rows: DataFrame, whole: bool = False) -> list[str]:
+        """Publish ``rows`` (with their ``part``) and return the parts they fall in;
+        with ``whole`` they take the place of all earlier versions."""
+        last = (self.live() or ["0-"])[-1]
+        version = f"{int(last.split('-')[0]) + 1:08d}-{uuid.uuid4().hex[:12]}{WHOLE if whole else ''}"
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/version={version}")
+        parts = self.parts(version)
+        if parts:
+            write_marker(self.spark, f"{self.path}/_published/{version}")
+        return parts
+
+    def rows(self, parts: list[str] | None = None) -> DataFrame:
+        """The rows of all live versions, or only those in ``parts``."""
+        found = self._read([f"version={version}" for version in self.live()])
+        return (found if parts is None else found.where(F.col("part").isin(parts))).select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, parts: list[str]) -> None:
+        """Publish ``rows`` as the new content of ``parts``, be it none."""
+        fillers = self.spark.createDataFrame([(part, True) for part in parts], "part string, filler boolean")
+        self.add(rows.withColumn("filler", F.lit(False)).unionByName(fillers, allowMissingColumns=True))
+        if self.crowded():
+            self.add(self._newest(), whole=True)
+
+    def newest(self) -> DataFrame:
+        """The content of every part as last replaced."""
+        return self._newest().where(~F.col("filler")).select(*self.schema.names)
+
+    def _newest(self) -> DataFrame:
+        versions = {part: version for version in self.live() for part in self.parts(version)}
+        return self._read([f"version={version}/part={part}" for part, version in versions.items()]).drop("version")
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("filler", T.BooleanType()), T.StructField("part", T.StringType())])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))

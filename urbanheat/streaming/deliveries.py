@@ -10,32 +10,32 @@ delivery is counted twice.
 Results do not depend on arrival order or batch sizes: each batch only moves
 the per-composite state forward (latest delivery wins, ties drop the
 composite), and derived rows are recomputed from that state for the
-partitions the batch touched.
+months the batch touched.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from urbanheat.functions.dates import utc_month_end
 from urbanheat.functions.numeric import mean_of_decimals
 from urbanheat.operators import ingest
-from urbanheat.operators.composites import PARTITION_COLUMNS, CompositeStore, area_bucket
-from urbanheat.plans.incremental import MonthlyMaintainer, _overwrite_partitions, _read_rows, _with_markers
+from urbanheat.operators.composites import CompositeStore
+from urbanheat.plans.incremental import MonthlyMaintainer, month_of
 from urbanheat.session import ensure_checkpoint_dir
 from urbanheat.sources.tables import STATS_COLUMNS, STATS_SCHEMA
+from urbanheat.sources.versions import VersionedTable
 
+#: Delivery files that one micro-batch takes, so that a long history arrives in steps.
+FILES_PER_BATCH = 1000
 
-def read_deliveries(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
+
+def read_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Statistics delivery files at ``path`` as a stream; each new file adds
     deliveries. ``path`` is a folder or a glob pattern (see ``table_files``)."""
-    reader = spark.readStream.schema(STATS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(STATS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
 def table_files(data_dir: str, name: str) -> str:
@@ -61,7 +61,7 @@ def maintain_monthly(
     root: str,
     coverage: DataFrame | None = None,
     hotspots: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> MonthlyMaintainer:
     """Keep the monthly table (and optionally the hotspot table) under ``root``
@@ -73,12 +73,10 @@ def maintain_monthly(
     both = lst.unionByName(ndvi)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
         keeper.apply(
             batch.where(F.col("_source") == "lst").select(*STATS_COLUMNS),
             batch.where(F.col("_source") == "ndvi").select(*STATS_COLUMNS),
         )
-        batch.unpersist()
 
     _run(both, handle, f"{root.rstrip('/')}/_stream_checkpoint", available_now)
     return keeper
@@ -120,38 +118,34 @@ def closed_month_means(records: DataFrame) -> DataFrame:
     return out.where(F.col("_on_time") > 0).select(*LATE_COLUMNS)
 
 
+CLOSED_MEANS = "aid string, year int, month int, avg_lst_day_on_time double, late_records bigint"
+LATE_RECORDS = "aid string, file_name string, date string, received_at timestamp, lst_celsius double, year int, month int"
+
+
 class LateCompositeKeeper:
-    """Closed monthly day means, recomputed per touched partition, with late
-    records diverted to a side table."""
+    """Closed monthly day means, recomputed for the months a batch touches, with
+    late records diverted to a side table."""
 
     def __init__(self, spark: SparkSession, root: str, lateness_days: int = 45):
-        self.spark = spark
         self.root = root.rstrip("/")
         self.lateness_days = lateness_days
         self.store = CompositeStore(spark, f"{self.root}/lst_current")
-        self.means_path = f"{self.root}/closed_means"
-        self.late_path = f"{self.root}/late_records"
+        self.means = VersionedTable(spark, f"{self.root}/closed_means", T.StructType.fromDDL(CLOSED_MEANS))
+        self.late = VersionedTable(spark, f"{self.root}/late_records", T.StructType.fromDDL(LATE_RECORDS))
 
     def apply(self, batch: DataFrame) -> None:
-        parts = sorted(p for p in self.store.merge(batch) if p[0] != "none")
-        if not parts:
+        months = sorted({*self.store.merge(batch)} - {"none"})
+        if not months:
             return
-        rec = day_records_with_lateness(self.store.current(parts), self.lateness_days)
-        rec = rec.withColumn("part", F.format_string("%04d-%02d", "year", "month")).withColumn(
-            "bucket", area_bucket(F.col("aid"))
-        )
-        rec = rec.checkpoint()
-        means = closed_month_means(rec).withColumn("part", F.format_string("%04d-%02d", "year", "month"))
-        means = means.withColumn("bucket", area_bucket(F.col("aid")))
-        _overwrite_partitions(_with_markers(means, parts, PARTITION_COLUMNS), self.means_path, PARTITION_COLUMNS)
-        late = rec.where(~F.col("on_time")).drop("on_time")
-        _overwrite_partitions(_with_markers(late, parts, PARTITION_COLUMNS), self.late_path, PARTITION_COLUMNS)
+        records = day_records_with_lateness(self.store.current(months), self.lateness_days).checkpoint()
+        self.means.replace(closed_month_means(records).withColumn("part", month_of()), months)
+        self.late.replace(records.where(~F.col("on_time")).drop("on_time").withColumn("part", month_of()), months)
 
     def closed_means(self) -> DataFrame:
-        return _read_rows(self.spark, self.means_path).select(*LATE_COLUMNS)
+        return self.means.newest()
 
     def late_records(self) -> DataFrame:
-        return _read_rows(self.spark, self.late_path)
+        return self.late.newest()
 
 
 def late_composites(
@@ -159,7 +153,7 @@ def late_composites(
     lst_path: str,
     root: str,
     lateness_days: int = 45,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> LateCompositeKeeper:
     ensure_checkpoint_dir(spark)
