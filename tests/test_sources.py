@@ -40,3 +40,27 @@ def test_single_csv_file_keeps_order_and_replaces_older_file(spark, scratch):
     assert pairs == sorted(pairs, key=lambda p: (p[1], -p[0]))
     # Only the file remains (the local file system may keep its .crc beside it).
     assert [n for n in os.listdir(scratch) if not n.endswith(".crc")] == ["out.csv"]
+
+
+def test_stats_csv_files_with_columns_in_other_orders(spark, scratch):
+    """Fields keep commas, quotes, spaces and line breaks; empty text is not null."""
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    # Made-up rows that exercise the format.
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write('File Name,aid,Dataset,Mean,received_at\n" one, ""two"" ",aid9001,LST_Day_1km,"",2021-01-01T00:00:00Z\n')
+    with open(os.path.join(folder, "b.csv"), "w", newline="") as f:
+        f.write('Dataset,Mean,File Name,aid\nLST_Night_1km,,"first\nsecond é",aid9002\n')
+    rows = {r.aid: r for r in tables.read_stats_csv(spark, folder).collect()}
+    assert set(rows) == {"aid9001", "aid9002"}
+    one, two = rows["aid9001"], rows["aid9002"]
+    assert (one.file_name, one.dataset, one["mean"], one.date) == (' one, "two" ', "LST_Day_1km", "", None)
+    assert one.received_at.isoformat().startswith("2021-01-01")
+    assert (two.file_name, two.dataset, two["mean"]) == ("first\nsecond é", "LST_Night_1km", None)
+    assert two.received_at is not None
+
+
+def test_final_aggregate_runs_before_rows_are_brought_together(spark):
+    totals = spark.range(100).groupBy((F.col("id") % 7).alias("k")).count()
+    plan = results._single_part(totals, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SinglePartition" if "SinglePartition" in plan else "RoundRobinPartitioning(1)") < plan.index("HashAggregate")

@@ -30,11 +30,13 @@ def _record() -> F.Column:
     return F.struct(*[F.col(c) for c in STATS_COLUMNS])
 
 
-def composite_state(landing: DataFrame) -> DataFrame:
-    """Mergeable per-composite state: key, ``top`` and ``bottom`` records."""
+def composite_state(landing: DataFrame, *counts: F.Column) -> DataFrame:
+    """Mergeable per-composite state: key, ``top`` and ``bottom`` records, and any
+    further aggregates in ``counts``."""
     return landing.groupBy(*COMPOSITE_KEY).agg(
         F.max(F.struct(F.col("received_at").alias("k"), _record().alias("r"))).alias("top"),
         F.min(F.struct((-F.unix_micros("received_at")).alias("k"), _record().alias("r"))).alias("bottom"),
+        *counts,
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanheat.functions.numeric import collapse_ws
-from urbanheat.operators.composites import current_composites
+from urbanheat.operators.composites import composite_state
 from urbanheat.operators.ingest import LST_BANDS, rejection_reason
 from urbanheat.sources.tables import STATS_COLUMNS
 
@@ -23,39 +23,34 @@ KEPT = "kept"
 def ingest_quality(landing: DataFrame, source: str, areas: DataFrame, measures, band_filter: bool) -> DataFrame:
     """Rows lost per (source, aid, reason); each landing row gets exactly one
     reason, the first that applies: repeat, superseded, invalid, other_band
-    (with ``band_filter``), unknown_area, kept."""
-    distinct = landing.groupBy(*STATS_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    cur = current_composites(distinct.drop("_copies")).select(
-        F.col("aid").alias("_aid"),
-        F.col("dataset").alias("_ds"),
-        F.col("date").alias("_dt"),
-        F.struct(*STATS_COLUMNS).alias("_cur"),
-    )
-    cond = (
-        (F.col("aid") == F.col("_aid"))
-        & (F.col("dataset") == F.col("_ds"))
-        & F.col("date").eqNullSafe(F.col("_dt"))
-    )
-    j = distinct.join(cur, cond, "left")
-    known = areas.select(F.col("aid").alias("_known_aid")).distinct()
-    j = j.join(known, F.col("aid") == F.col("_known_aid"), "left")
-    is_current = F.coalesce(F.struct(*STATS_COLUMNS) == F.col("_cur"), F.lit(False))
-    reason = F.when(~is_current, F.lit(SUPERSEDED)).when(rejection_reason(measures).isNotNull(), F.lit(INVALID))
+    (with ``band_filter``), unknown_area, kept.
+
+    Rows are counted by composite, then by area and reason; only these few counts
+    are looked up among the areas."""
+    distinct = landing.groupBy(*STATS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    counted = composite_state(distinct, F.count(F.lit(1)).alias("_records"), F.sum("copies").alias("_rows"))
+    has_current = F.col("top.r") == F.col("bottom.r")
+    composites = counted.select("top.r.*", has_current.cast("bigint").alias("_current"), "_records", "_rows")
+    reason = F.when(rejection_reason(measures).isNotNull(), F.lit(INVALID))
     if band_filter:
         reason = reason.when(~F.coalesce(F.col("dataset").isin(*LST_BANDS), F.lit(False)), F.lit(OTHER_BAND))
-    reason = reason.when(F.col("_known_aid").isNull(), F.lit(UNKNOWN_AREA)).otherwise(F.lit(KEPT))
-    labelled = j.select("aid", reason.alias("reason"), F.col("_copies"))
-    rows = labelled.select(
-        "aid",
-        F.explode(
-            F.array(
-                F.struct(F.col("reason").alias("reason"), F.lit(1).cast("bigint").alias("n")),
-                F.struct(F.lit(REPEAT).alias("reason"), (F.col("_copies") - 1).cast("bigint").alias("n")),
-            )
-        ).alias("r"),
-    ).select("aid", "r.reason", "r.n")
-    out = rows.groupBy("aid", "reason").agg(F.sum("n").alias("rows")).where(F.col("rows") > 0)
-    return out.select(F.lit(source).alias("source"), "aid", "reason", F.col("rows").cast("bigint").alias("rows"))
+
+    def part(name: F.Column, rows: F.Column) -> F.Column:
+        return F.struct(name.alias("reason"), rows.alias("rows"))
+
+    parts = F.inline(
+        F.array(
+            part(reason.otherwise(F.lit(KEPT)), F.col("_current")),
+            part(F.lit(SUPERSEDED), F.col("_records") - F.col("_current")),
+            part(F.lit(REPEAT), F.col("_rows") - F.col("_records")),
+        )
+    )
+    totals = composites.select("aid", parts).groupBy("aid", "reason").agg(F.sum("rows").alias("rows")).where("rows > 0")
+    known = areas.select("aid", F.lit(True).alias("known")).distinct()
+    unknown = (F.col("reason") == KEPT) & F.col("known").isNull()
+    return totals.join(known, "aid", "left").select(
+        F.lit(source).alias("source"), "aid", F.when(unknown, F.lit(UNKNOWN_AREA)).otherwise(F.col("reason")).alias("reason"), "rows"
+    )
 
 
 def row_counts(stages: dict[str, DataFrame]) -> DataFrame:

@@ -50,13 +50,13 @@ def _write_ingest(spark, current: DataFrame, clean: DataFrame, measures, source:
 
 def ingest_lst_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean Celsius day/night records; invalid current records quarantined."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir).store_current("lst_current")
     return _write_ingest(spark, s.lst_current, s.clean_lst, ingest.LST_MEASURES, "lst", "ingest_lst_stats")
 
 
 def ingest_ndvi_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean 32-bit NDVI records; invalid current records quarantined."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir).store_current("ndvi_current")
     return _write_ingest(spark, s.ndvi_current, s.clean_ndvi, ingest.NDVI_MEASURES, "ndvi", "ingest_ndvi_stats")
 
 
@@ -102,7 +102,7 @@ def monthly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     Quarantines invalid current records of both statistics tables and writes
     the monthly table ordered by aid, year and month.
     """
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir).store_current()
     run = new_run_dir(spark, "monthly_analysis")
     write_parquet(_quarantine(s), f"{run}/quarantine", ("source",))
     write_parquet(s.monthly.orderBy("aid", "year", "month"), f"{run}/monthly")

@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanheat.operators import composites, ingest, monthly, pixels, summaries
-from urbanheat.session import ensure_checkpoint_dir
+from urbanheat.session import ensure_checkpoint_dir, new_run_dir
+from urbanheat.sources.results import write_parquet
 from urbanheat.sources.tables import read_table
 
 
@@ -21,6 +22,23 @@ class Study:
         self.spark = spark
         self.data_dir = data_dir
 
+    @classmethod
+    def of_deliveries(cls, spark: SparkSession, lst: DataFrame, ndvi: DataFrame) -> "Study":
+        """A study of statistics deliveries read elsewhere, without areas and rasters."""
+        study = cls(spark, "")
+        study.lst_landing, study.ndvi_landing = lst, ndvi
+        return study
+
+    def store_current(self, *names: str) -> "Study":
+        """Write current-composite tables (``lst_current``, ``ndvi_current``) to the
+        shared folder and go on from there, for jobs that read them more than once:
+        the landing tables are then scanned and shuffled only once."""
+        folder = new_run_dir(self.spark, "current_composites")
+        for name in names or ("lst_current", "ndvi_current"):
+            write_parquet(getattr(self, name), f"{folder}/{name}")
+            setattr(self, name, self.spark.read.parquet(f"{folder}/{name}"))
+        return self
+
     # Inputs -----------------------------------------------------------------
     @cached_property
     def lst_landing(self) -> DataFrame:

@@ -37,9 +37,9 @@ def write_pixels(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def _single_part(df: DataFrame, order) -> DataFrame:
-    """All rows in one partition, sorted there (the file has one writer anyway,
-    so a global sort would only add a range shuffle and a sampling job)."""
-    one = df.coalesce(1)
+    """All rows in one partition, sorted there, as the file has one writer. Whatever
+    computes the rows still runs in parallel, before they are brought together."""
+    one = df.repartition(1)
     return one.sortWithinPartitions(*order) if order else one
 
 

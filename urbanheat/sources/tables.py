@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from urbanheat.session import path_exists
+
 # Text fields of a statistics export, in export order, as snake-case names.
 STATS_TEXT_COLUMNS = (
     "file_name",
@@ -133,30 +135,56 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
         raise
 
 
+#: Fields of one CSV line that are read, known columns and others.
+CSV_FIELDS = 64
+
+
+def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV files at ``path`` as (``file``, ``landed``, ``headings``, ``fields``).
+
+    The headings are those of each row's own file, so the columns of the files may
+    differ and stand in any order. Quoted fields may hold commas, doubled quotes and
+    line breaks; spaces stay, and a quoted empty text is not null."""
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(CSV_FIELDS)])
+    raw = spark.read.schema(schema).csv(
+        path,
+        multiLine=True,
+        escape='"',
+        nullValue="\0",  # differs from the empty text, which would else be read as null even in quotes
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("landed"),
+        F.array(*schema.names).alias("fields"),
+    )
+    is_heading = F.array_contains("fields", "aid")
+    headings = lines.where(is_heading).select("file", F.col("fields").alias("headings")).dropDuplicates(["file"])
+    return lines.where(~F.coalesce(is_heading, F.lit(False))).join(headings, "file")
+
+
+def _field(*names: str) -> F.Column:
+    """The field below the first of ``names`` among the headings, else null."""
+    places = [F.array_position("headings", name) for name in names]
+    place = F.coalesce(*(F.when(p > 0, p) for p in places))
+    return F.get("fields", (place - 1).cast("int"))
+
+
 def read_stats_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A statistics CSV export (header row, quoted fields that hold commas).
-
-    All fields are read as text and bound by header name; files whose columns
-    stand in another order than the first one's raise an error. The file's
-    modification time stands in for the delivery time.
-    """
-    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
-    present = set(raw.columns)
-    cols = []
-    for header, name in zip(STATS_CSV_HEADERS, STATS_TEXT_COLUMNS):
-        src = header if header in present else (name if name in present else None)
-        cols.append((F.col(f"`{src}`") if src else F.lit(None)).cast("string").alias(name))
-    cols.append(F.col("_metadata.file_modification_time").alias("received_at"))
-    return raw.select(*cols)
+    """Statistics CSV exports: one file or a folder of files, each with a header line.
+
+    All fields are read as text and bound by the header of their own file. The
+    delivery time is the column ``received_at`` where a file has one, else the
+    file's modification time."""
+    fields = [_field(header, name).alias(name) for header, name in zip(STATS_CSV_HEADERS, STATS_TEXT_COLUMNS)]
+    received = F.coalesce(_field("received_at").try_cast("timestamp"), F.col("landed"))
+    return _csv_lines(spark, path).select(*fields, received.alias("received_at"))
 
 
 def read_optional_pixels_csv(spark: SparkSession, path: str) -> DataFrame | None:
-    """A pixel table written as CSV, or None when it does not exist."""
-    try:
-        df = spark.read.schema(PIXELS_SCHEMA).option("header", True).csv(path)
-        df.schema
-        return df
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
+    """A pixel table written as headered CSV, or None when it does not exist."""
+    if not path_exists(spark, path):
+        return None
+    types = {"aid": "string"} | {field.name: field.dataType for field in PIXELS_SCHEMA}
+    return _csv_lines(spark, path).select(*(_field(name).try_cast(kind).alias(name) for name, kind in types.items()))
