@@ -15,6 +15,9 @@ large box spreads over all tasks instead of exploding inside one.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,8 @@ from urbanheat.functions.mollweide import (
 
 CELL_KEY = ("raster_id", "row", "col")
 COLUMN_BLOCK = 512
+#: Tables with one row per tile are copied to every executor up to this many tiles.
+BROADCAST_TILES = 100_000
 PAIR_BIN_DEG = 1.0
 
 
@@ -66,11 +71,18 @@ def distinct_cells(cells: DataFrame) -> DataFrame:
     return cells.dropDuplicates(list(CELL_KEY))
 
 
+def broadcast_tiles(table: DataFrame, grids: DataFrame) -> DataFrame:
+    """``table`` (at most one row per tile of ``grids``) marked for broadcast when
+    the tiles are few. A shuffle join on raster_id would send a tile that holds
+    a large share of all cells to one task; beyond the limit the planner
+    chooses, and adaptive execution splits such tiles."""
+    few = grids.select("raster_id").limit(BROADCAST_TILES + 1).count() <= BROADCAST_TILES
+    return F.broadcast(table) if few else table
+
+
 def tile_table(grids: DataFrame, *cols: str) -> DataFrame:
-    """Per-tile columns to join onto cells. One row per tile bounds its size,
-    so it is broadcast: a shuffle join on raster_id would send each tile, one
-    of which may hold a large share of all cells, to a single task."""
-    return F.broadcast(grids.select("raster_id", *cols))
+    """Per-tile columns to join onto cells."""
+    return broadcast_tiles(grids.select("raster_id", *cols), grids)
 
 
 def cell_centres(cells: DataFrame, grids: DataFrame) -> DataFrame:
@@ -156,13 +168,15 @@ def _with_target_col(df: DataFrame) -> DataFrame:
     )
 
 
-def _join_source(targets: DataFrame, cells: DataFrame, target_key: tuple, bands: DataFrame | None = None) -> DataFrame:
-    """Attach the value of the delivered source cell under each target centre.
+def _join_source(
+    targets: DataFrame, cells: DataFrame, target_key: tuple, bands: DataFrame | None = None, values: tuple = ("value",)
+) -> DataFrame:
+    """Attach the values of the delivered source cell under each target centre.
 
-    ``bands`` (raster_id, _lo, _hi; one row per tile) limits the cells to the
+    ``bands`` (_bid, _lo, _hi; one row per tile) limits the cells to the
     row band each tile can contribute, before the shuffle."""
     inside = (F.col("row") >= 0) & (F.col("row") < F.col("height")) & (F.col("col") >= 0) & (F.col("col") < F.col("width"))
-    src = cells.select(*CELL_KEY, "value")
+    src = cells.select(*CELL_KEY, *values)
     if bands is not None:
         src = cells_in_bands(src, bands)
     return join_cells(targets.where(inside), src, target_key)
@@ -188,17 +202,16 @@ def _shuffled(cells: DataFrame) -> DataFrame:
 
 
 def cells_in_bands(cells: DataFrame, bands: DataFrame) -> DataFrame:
-    """Cells whose row lies in their tile's band [_lo, _hi]. The band table has
-    one row per tile, a size bounded by the grid table, so it is broadcast and
-    the filter runs before any shuffle of the cells."""
-    b = F.broadcast(bands.select(F.col("raster_id").alias("_bid"), "_lo", "_hi"))
+    """Cells whose row lies in their tile's band [_lo, _hi], filtered before any
+    shuffle of the cells when the tiles are few enough to broadcast."""
     cond = (F.col("raster_id") == F.col("_bid")) & (F.col("row") >= F.col("_lo")) & (F.col("row") <= F.col("_hi"))
-    return cells.join(b, cond, "left_semi")
+    return cells.join(bands, cond, "left_semi")
 
 
-def _row_bands(pairs: DataFrame, lo: str, hi: str) -> DataFrame:
+def _row_bands(pairs: DataFrame, lo: Column, hi: Column, grids: DataFrame) -> DataFrame:
     """Per tile, the smallest band of source rows covering every pair's rows."""
-    return pairs.groupBy("raster_id").agg(F.min(lo).alias("_lo"), F.max(hi).alias("_hi"))
+    bands = pairs.groupBy(F.col("raster_id").alias("_bid")).agg(F.min(lo).alias("_lo"), F.max(hi).alias("_hi"))
+    return broadcast_tiles(bands, grids)
 
 
 def reproject_nearest(cells: DataFrame, grids: DataFrame) -> DataFrame:
@@ -220,6 +233,21 @@ def valid_value(value: Column, nodata: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (nodata.isNull() | (value.cast("double") != nodata))
 
 
+def all_valid(values: tuple, nodata: Column) -> Column:
+    """Every one of the columns ``values`` holds data."""
+    return reduce(and_, (valid_value(F.col(v), nodata) for v in values))
+
+
+def paired_cells(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each cell with its value in two releases (``value``, ``later_value``; null
+    where a release lacks it). Repeated deliveries combine before the shuffle."""
+    missing = F.lit(None).cast("float")
+    both = earlier.select(*CELL_KEY, "value", missing.alias("later_value")).unionByName(
+        later.select(*CELL_KEY, missing.alias("value"), F.col("value").alias("later_value"))
+    )
+    return both.groupBy(*CELL_KEY).agg(F.max("value").alias("value"), F.max("later_value").alias("later_value"))
+
+
 # ---------------------------------------------------------------------------
 # Areas and tiles meet only in space.
 
@@ -303,9 +331,12 @@ def _clip(c: Column, lo: Column, hi: Column) -> Column:
     return F.least(F.greatest(c, lo), hi).cast("int")
 
 
-def source_pixels_in_areas(cells: DataFrame, grids: DataFrame, areas: DataFrame) -> DataFrame:
+def source_pixels_in_areas(
+    cells: DataFrame, grids: DataFrame, areas: DataFrame, values: tuple = ("value",)
+) -> DataFrame:
     """Valid source cells whose centre lies in an area's box, one row per
-    (aid, cell): aid, raster_id, row, col, lon, lat (unrounded), value."""
+    (aid, cell): aid, raster_id, row, col, lon, lat (unrounded) and the columns
+    ``values``, all of which must hold data."""
     pairs = area_tile_pairs(boxed_areas(areas), source_tile_bounds(grids))
     # Rows whose centre latitude can fall in the box (one row of margin).
     y_lo = forward_y(forward_theta(F.col("a_lat_min")))
@@ -329,16 +360,18 @@ def source_pixels_in_areas(cells: DataFrame, grids: DataFrame, areas: DataFrame)
     cand = cand.withColumn("x", F.col("x0") + (F.col("col") + F.lit(0.5)) * F.col("dx"))
     cand = cand.withColumn("lon", inverse_lon(F.col("x"), F.col("_theta")))
     cand = cand.where(in_box(F.col("lon"), F.col("lat")))
-    src = cells_in_bands(cells.select(*CELL_KEY, "value"), _row_bands(pairs, "_r0", "_r1"))
-    out = join_cells(cand, src, ("aid",)).where(valid_value(F.col("value"), F.col("nodata")))
-    return out.select("aid", "raster_id", "row", "col", "lon", "lat", "value")
+    src = cells_in_bands(cells.select(*CELL_KEY, *values), _row_bands(pairs, F.col("_r0"), F.col("_r1"), grids))
+    out = join_cells(cand, src, ("aid",)).where(all_valid(values, F.col("nodata")))
+    return out.select("aid", "raster_id", "row", "col", "lon", "lat", *values)
 
 
-def target_pixels_in_areas(cells: DataFrame, grids: DataFrame, areas: DataFrame, keep_invalid: bool = False) -> DataFrame:
+def target_pixels_in_areas(
+    cells: DataFrame, grids: DataFrame, areas: DataFrame, keep_invalid: bool = False, values: tuple = ("value",)
+) -> DataFrame:
     """Valid target cells (of ``reproject_nearest``) whose centre lies in an
     area's box, generated only inside the boxes: aid, raster_id, trow, tcol,
-    lon, lat (unrounded), value. With ``keep_invalid`` no-data cells stay,
-    marked by a ``valid`` column."""
+    lon, lat (unrounded) and the columns ``values``, all of which must hold
+    data. With ``keep_invalid`` other cells stay, marked by a ``valid`` column."""
     frame = _target_frame(grids)
     tiles = frame.select(
         "*",
@@ -359,17 +392,17 @@ def target_pixels_in_areas(cells: DataFrame, grids: DataFrame, areas: DataFrame,
     # Source rows under the box (one row of margin), for pruning the cells.
     src_lo = F.floor((F.col("y0") - forward_y(forward_theta(F.col("a_lat_max")))) / F.col("dy")) - 1
     src_hi = F.floor((F.col("y0") - forward_y(forward_theta(F.col("a_lat_min")))) / F.col("dy")) + 1
-    bands = _row_bands(pairs.select("raster_id", src_lo.alias("_s0"), src_hi.alias("_s1")), "_s0", "_s1")
+    bands = _row_bands(pairs, src_lo, src_hi, grids)
     rows = explode_columns(pairs, "_r0", "_r1", "trow")
     rows = _with_target_row(rows)
     rows = rows.where((F.col("lat") >= F.col("a_lat_min")) & (F.col("lat") <= F.col("a_lat_max")))
     cand = _with_target_col(explode_columns(rows, "_c0", "_c1", "tcol"))
     cand = cand.where(in_box(F.col("lon"), F.col("lat")))
-    out = _join_source(cand, cells, ("aid", "raster_id", "trow", "tcol"), bands)
-    out = out.withColumn("valid", valid_value(F.col("value"), F.col("nodata")))
+    out = _join_source(cand, cells, ("aid", "raster_id", "trow", "tcol"), bands, values)
+    out = out.withColumn("valid", all_valid(values, F.col("nodata")))
     if keep_invalid:
-        return out.select("aid", "raster_id", "trow", "tcol", "lon", "lat", "value", "valid")
-    return out.where(F.col("valid")).select("aid", "raster_id", "trow", "tcol", "lon", "lat", "value")
+        return out.select("aid", "raster_id", "trow", "tcol", "lon", "lat", *values, "valid")
+    return out.where(F.col("valid")).select("aid", "raster_id", "trow", "tcol", "lon", "lat", *values)
 
 
 def tile_summary(cells: DataFrame, grids: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def _intercept() -> Column:
     return F.col("_ay") - _slope() * F.col("_ax")
 
 
-def _pearson() -> Column:
+def pearson() -> Column:
     ok = F.col("_x_varies") & F.col("_y_varies") & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
     r = F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))
     return F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
@@ -77,7 +77,7 @@ def temp_ndvi_fitted(monthly: DataFrame, regression: DataFrame) -> DataFrame:
 
 def temp_ndvi_correlation(monthly: DataFrame) -> DataFrame:
     fit = monthly.groupBy("aid").agg(*line_fit_aggs(F.col("avg_lst_day"), F.col("avg_ndvi")))
-    return fit.select("aid", _pearson().alias("r"), F.col("_n").alias("n_pairs"))
+    return fit.select("aid", pearson().alias("r"), F.col("_n").alias("n_pairs"))
 
 
 def extreme_months(monthly: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def coverage_vs_heat(coverage: DataFrame, overview: DataFrame) -> DataFrame:
     fit = j.agg(*line_fit_aggs(F.col("mean_day_temp"), F.col("urban_pct")))
     return fit.select(
         F.col("_n").alias("n_areas"),
-        _pearson().alias("r"),
+        pearson().alias("r"),
         _slope().alias("slope"),
         _intercept().alias("intercept"),
     )

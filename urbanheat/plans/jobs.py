@@ -1,7 +1,8 @@
 """Jobs over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the input tables as Parquet (``lst_stats``, ``ndvi_stats``,
-``areas``, ``raster_grids``, ``raster_cells``). Jobs whose purpose includes
+``areas``, ``raster_grids``, ``raster_cells``; some jobs also read
+``later_raster_cells``, ``heat_cells`` or ``stations``). Jobs whose purpose includes
 persisting a table (current composites, clean records and their quarantine,
 the monthly table, the pixel table) write it to a fresh folder under the
 session's shared checkpoint folder and return the table read back. Those that
@@ -13,7 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanheat.operators import heat_index, ingest, kpis, monthly, pixels, quality, raster, statistics, summaries
+from urbanheat.operators import (
+    change,
+    forecast,
+    heat_cells,
+    heat_index,
+    ingest,
+    kpis,
+    monthly,
+    pixels,
+    quality,
+    raster,
+    series,
+    stations,
+    statistics,
+    summaries,
+)
 from urbanheat.operators.composites import CompositeStore
 from urbanheat.plans import incremental, report
 from urbanheat.plans.study import Study
@@ -231,6 +247,37 @@ def day_temp_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return statistics.day_temp_percentiles_approx(Study(spark, data_dir).clean_lst)
 
 
+def station_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and band, how far satellite temperatures lie from weather stations' air temperatures."""
+    s = Study(spark, data_dir)
+    return stations.station_validation(s.clean_lst, s.stations)
+
+
+def monthly_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly record per area without gaps: missing measures are interpolated."""
+    s = Study(spark, data_dir)
+    return series.gap_filled(s.lst_monthly, s.ndvi_monthly)
+
+
+def day_temp_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's monthly day temperature split into trend, season and remainder."""
+    s = Study(spark, data_dir)
+    return series.decomposition(series.gap_filled(s.lst_monthly, s.ndvi_monthly))
+
+
+def day_temp_forecast(spark: SparkSession, data_dir: str, year: int = 2024, out_dir: str | None = None) -> DataFrame:
+    """Day temperatures of ``year`` predicted from earlier years, next to the usual value.
+
+    The forecast and the mean absolute errors of both (``errors``) are written to
+    ``out_dir`` (a fresh folder under the shared checkpoint folder when not given)."""
+    run = (out_dir or new_run_dir(spark, "day_temp_forecast")).rstrip("/")
+    ensure_checkpoint_dir(spark)
+    write_parquet(forecast.day_temp_forecast(Study(spark, data_dir).monthly_core.checkpoint(), year), f"{run}/forecast")
+    predicted = spark.read.parquet(f"{run}/forecast")
+    write_parquet(forecast.mean_errors(predicted), f"{run}/errors")
+    return predicted
+
+
 def uhi_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat-island index per area: low-vegetation minus vegetated months' mean day temperature."""
     return heat_index.uhi_index(Study(spark, data_dir).monthly_core)
@@ -403,6 +450,36 @@ def built_up_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return pixels.built_up_quantiles_approx(Study(spark, data_dir).pixels)
 
 
+def coverage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, change of urban coverage between two releases of the built-up raster."""
+    s = Study(spark, data_dir)
+    return change.coverage_trend(s.cells, s.later_cells, s.grids, s.areas)
+
+
+def built_up_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, pixels that went from one built-up class to another and the surface gained."""
+    s = Study(spark, data_dir)
+    return change.built_up_transitions(s.cells, s.later_cells, s.grids, s.areas)
+
+
+def pixel_heat_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and built-up class, mean day temperature of its pixels from temperature rasters."""
+    s = Study(spark, data_dir)
+    return heat_cells.pixel_heat(s.heat_cells, s.cells, s.grids, s.areas)
+
+
+def heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 1 km cell of each area: temperatures, departure from the area's mean, built-up share."""
+    s = Study(spark, data_dir)
+    return heat_cells.heat_map(s.heat_cells, s.cells, s.grids, s.areas)
+
+
+def heat_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected patches of ground at or above 30 °C per area and composite."""
+    s = Study(spark, data_dir)
+    return heat_cells.heat_patches(s.heat_cells, s.areas)
+
+
 def area_catalog_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registered area, whether it has usable temperature, NDVI and raster data."""
     s = Study(spark, data_dir)

@@ -60,6 +60,18 @@ class Study:
     def cells(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "raster_cells")
 
+    @cached_property
+    def later_cells(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "later_raster_cells")
+
+    @cached_property
+    def heat_cells(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "heat_cells")
+
+    @cached_property
+    def stations(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "stations")
+
     # Statistics ---------------------------------------------------------------
     @cached_property
     def lst_current(self) -> DataFrame:

@@ -105,12 +105,36 @@ PIXELS_SCHEMA = T.StructType(
     ]
 )
 
+HEAT_CELLS_SCHEMA = T.StructType(
+    [
+        T.StructField("granule", T.StringType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("row", T.IntegerType()),
+        T.StructField("col", T.IntegerType()),
+        T.StructField("kelvin", T.FloatType()),
+    ]
+)
+
+STATIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("aid", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("air_max", T.DoubleType()),
+        T.StructField("air_min", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "lst_stats": STATS_SCHEMA,
     "ndvi_stats": STATS_SCHEMA,
     "areas": AREAS_SCHEMA,
     "raster_grids": GRIDS_SCHEMA,
     "raster_cells": CELLS_SCHEMA,
+    "later_raster_cells": CELLS_SCHEMA,
+    "heat_cells": HEAT_CELLS_SCHEMA,
+    "stations": STATIONS_SCHEMA,
 }
 
 
