@@ -8,7 +8,16 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("lst_stats", "ndvi_stats", "areas", "raster_grids", "raster_cells")
+TABLES = (
+    "lst_stats",
+    "ndvi_stats",
+    "areas",
+    "raster_grids",
+    "raster_cells",
+    "later_raster_cells",
+    "heat_cells",
+    "stations",
+)
 
 
 def data_root() -> str:

@@ -720,3 +720,133 @@ GROUP BY aid, zone"""
 )
 
 REFERENCE_SQL["zone_persistence"] = ZONE_PERSISTENCE_SQL
+
+
+def _later(sql: str) -> str:
+    """The same SQL over the later release of the built-up raster."""
+    return sql.replace("FROM raster_cells", "FROM later_raster_cells")
+
+
+_COVERED = _raster("SELECT aid, raster_id, trow, tcol, is_urban FROM pixels_c")
+
+COVERAGE_TREND_SQL = f"""WITH earlier AS ({_COVERED}), later AS ({_later(_COVERED)}),
+both_releases AS (
+  SELECT aid, e.is_urban AS was, l.is_urban AS now FROM earlier e JOIN later l USING (aid, raster_id, trow, tcol))
+SELECT a.aid, count(b.aid) AS common_pixels,
+  {_round_up("sum(was) / nullif(count(b.aid), 0) * 100.0", 2)} AS earlier_pct,
+  {_round_up("sum(now) / nullif(count(b.aid), 0) * 100.0", 2)} AS later_pct,
+  count(*) FILTER (WHERE now > was) AS newly_built, count(*) FILTER (WHERE now < was) AS cleared,
+  sum(now - was) / nullif(count(b.aid), 0) * 100.0 AS change_points
+FROM areas a LEFT JOIN both_releases b ON a.aid = b.aid GROUP BY a.aid"""
+
+BUILT_UP_TRANSITIONS_SQL = f"""WITH earlier AS ({SOURCE_PIXELS_SQL}), later AS ({_later(SOURCE_PIXELS_SQL)})
+SELECT aid, e.urban_class AS earlier_class, l.urban_class AS later_class, count(*) AS pixels,
+  sum(l.built_up - e.built_up) / 1e6 AS built_change_km2
+FROM earlier e JOIN later l USING (aid, raster_id, "row", col) GROUP BY ALL"""
+
+# Clean readings of the temperature rasters; the covering cell of a point (lon, lat).
+_READINGS = f"""readings AS (
+  SELECT dataset, date, "row", col, {_round_up("CAST(kelvin AS DOUBLE) - 273.15", 2)} AS temp
+  FROM (SELECT DISTINCT * FROM heat_cells WHERE isfinite(kelvin) AND NOT {_isnan("kelvin")}))"""
+_HEAT_ROW = "CAST(floor(11520 - lat * 128) AS INTEGER)"
+_HEAT_COL = "CAST(floor(lon * 128) + 23040 AS INTEGER)"
+
+PIXEL_HEAT_JOIN_SQL = f"""WITH {_READINGS}, px AS ({SOURCE_PIXELS_SQL}), centres AS ({PIXEL_CENTRES_SQL}),
+temps AS (SELECT "row", col, avg(temp) AS temp FROM readings WHERE dataset = 'LST_Day_1km' GROUP BY ALL),
+placed AS (
+  SELECT p.aid, p.urban_class, {_HEAT_ROW.replace("lat", "c.lat")} AS hrow, {_HEAT_COL.replace("lon", "c.lon")} AS hcol
+  FROM px p JOIN centres c USING (raster_id, "row", col))
+SELECT aid, urban_class, count(*) AS pixels, count(temp) AS pixels_with_temp, avg(temp) AS avg_day_temp_C
+FROM placed LEFT JOIN temps t ON t."row" = hrow AND t.col = hcol GROUP BY aid, urban_class"""
+
+HEAT_MAP_SQL = f"""WITH {_READINGS}, centres AS ({PIXEL_CENTRES_SQL}),
+shares AS (
+  SELECT {_HEAT_ROW} AS "row", {_HEAT_COL} AS col, avg(CAST(value AS DOUBLE) / (dx * dy)) AS built_share
+  FROM centres c JOIN (SELECT DISTINCT ON (raster_id, "row", col) * FROM raster_cells) v USING (raster_id, "row", col)
+    JOIN raster_grids g USING (raster_id)
+  WHERE NOT {_isnan("value")} AND (nodata IS NULL OR CAST(value AS DOUBLE) <> nodata) GROUP BY 1, 2),
+temps AS (
+  SELECT "row", col, (col + 0.5) / 128 - 180 AS lon, 90 - ("row" + 0.5) / 128 AS lat,
+    avg(temp) FILTER (WHERE dataset = 'LST_Day_1km') AS day, avg(temp) FILTER (WHERE dataset = 'LST_Night_1km') AS night
+  FROM readings GROUP BY ALL)
+SELECT aid, t."row", t.col, lon, lat, day AS day_temp_C, night AS night_temp_C,
+  day - avg(day) OVER (PARTITION BY aid) AS day_anomaly_C, built_share
+FROM temps t JOIN areas ON lon BETWEEN lon_min AND lon_max AND lat BETWEEN lat_min AND lat_max
+  LEFT JOIN shares s ON s."row" = t."row" AND s.col = t.col
+WHERE day IS NOT NULL"""
+
+STATION_VALIDATION_SQL = _stats(
+    """SELECT aid, band, count(*) AS pairs, avg(gap) AS bias_C, sqrt(avg(gap * gap)) AS rmse_C,
+  CASE WHEN min(air) < max(air) AND min(lst_celsius) < max(lst_celsius) THEN corr(lst_celsius, air) END AS r
+FROM (
+  SELECT l.aid, band, lst_celsius, avg(a.air) AS air, lst_celsius - avg(a.air) AS gap
+  FROM lst_clean l JOIN (
+    SELECT aid, day, unnest(['LST_Day_1km', 'LST_Night_1km']) AS air_band, unnest([air_max, air_min]) AS air
+    FROM (SELECT DISTINCT * FROM stations)) a
+    ON a.aid = l.aid AND air_band = band AND a.day BETWEEN l.date AND l.date + 7 AND year(a.day) = year(l.date)
+  WHERE isfinite(a.air) AND a.air <> -99.9
+  GROUP BY l.aid, band, l.date, lst_celsius)
+GROUP BY aid, band"""
+)
+
+
+def _filled(measure: str) -> str:
+    """A measure at month k: its own value, else the line between its neighbours."""
+    before = f"last_value(CASE WHEN {measure} IS NOT NULL THEN k END IGNORE NULLS) OVER past"
+    after = f"first_value(CASE WHEN {measure} IS NOT NULL THEN k END IGNORE NULLS) OVER future"
+    v0 = f"last_value({measure} IGNORE NULLS) OVER past"
+    v1 = f"first_value({measure} IGNORE NULLS) OVER future"
+    return f"coalesce({measure}, {v0} + ({v1} - {v0}) * (k - {before}) / ({after} - {before}))"
+
+
+_FILLED = f"""known AS (
+  SELECT aid, year * 12 + month - 1 AS k, avg_lst_day, avg_lst_night, avg_ndvi, coalesce(day_n, 0) > 0 AS daytime
+  FROM lst_m FULL JOIN ndvi_m USING (aid, year, month)),
+ends AS (SELECT aid, min(k) AS k0, max(k) AS k1 FROM known GROUP BY aid),
+days AS (SELECT aid, min(k) AS d0, max(k) AS d1 FROM known WHERE daytime GROUP BY aid),
+every_month AS (SELECT aid, k FROM ends, LATERAL (SELECT unnest(range(k0, k1 + 1)) AS k)),
+lines AS (
+  SELECT aid, k, {_filled('avg_lst_day')} AS day_temp_C, {_filled('avg_lst_night')} AS night_temp_C, {_filled('avg_ndvi')} AS ndvi,
+    avg_lst_day, avg_lst_night, avg_ndvi
+  FROM every_month LEFT JOIN known USING (aid, k)
+  WINDOW past AS (PARTITION BY aid ORDER BY k ROWS UNBOUNDED PRECEDING),
+    future AS (PARTITION BY aid ORDER BY k ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+filled AS (
+  SELECT aid, CAST(k // 12 AS INTEGER) AS year, CAST(k % 12 + 1 AS INTEGER) AS month, day_temp_C, night_temp_C, ndvi,
+    avg_lst_day IS NULL AND day_temp_C IS NOT NULL AS day_filled,
+    avg_lst_night IS NULL AND night_temp_C IS NOT NULL AS night_filled,
+    avg_ndvi IS NULL AND ndvi IS NOT NULL AS ndvi_filled,
+    CASE WHEN ndvi < 0.2 THEN 'High Urban' WHEN ndvi < 0.4 THEN 'Urban-Suburban' WHEN ndvi < 0.6 THEN 'Vegetated'
+         WHEN ndvi IS NOT NULL THEN 'Dense Vegetation' END AS zone
+  FROM lines JOIN days USING (aid) WHERE k BETWEEN d0 AND d1)"""
+
+MONTHLY_GAP_FILLED_SQL = _with(STATS_CTE + "," + _FILLED, "SELECT * FROM filled")
+
+DAY_TEMP_DECOMPOSITION_SQL = _with(
+    STATS_CTE
+    + ","
+    + _FILLED
+    + """,
+months AS (SELECT aid, year, month, year * 12 + month AS k, day_temp_C FROM filled),
+trends AS (
+  SELECT m.aid, m.k, sum(n.day_temp_C * CASE WHEN abs(n.k - m.k) = 6 THEN 0.5 ELSE 1 END) / 12 AS trend_C
+  FROM months m JOIN months n ON n.aid = m.aid AND n.k BETWEEN m.k - 6 AND m.k + 6
+  GROUP BY m.aid, m.k HAVING count(*) = 13),
+raw AS (SELECT aid, month, avg(day_temp_C - trend_C) AS season FROM months JOIN trends USING (aid, k) GROUP BY ALL),
+centred AS (
+  SELECT aid, month, season - avg(season) OVER w AS seasonal_C, count(*) OVER w AS n FROM raw WINDOW w AS (PARTITION BY aid))""",
+    """SELECT aid, year, month, day_temp_C, trend_C, seasonal_C, day_temp_C - trend_C - seasonal_C AS remainder_C
+FROM months LEFT JOIN trends USING (aid, k) LEFT JOIN (SELECT * FROM centred WHERE n = 12) USING (aid, month)""",
+)
+
+REFERENCE_SQL.update(
+    {
+        "coverage_trend": COVERAGE_TREND_SQL,
+        "built_up_transitions": BUILT_UP_TRANSITIONS_SQL,
+        "pixel_heat_join": PIXEL_HEAT_JOIN_SQL,
+        "heat_map": HEAT_MAP_SQL,
+        "station_validation": STATION_VALIDATION_SQL,
+        "monthly_gap_filled": MONTHLY_GAP_FILLED_SQL,
+        "day_temp_decomposition": DAY_TEMP_DECOMPOSITION_SQL,
+    }
+)
