@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from urbanheat.operators import composites, heat_index, monthly, pixels, raster, statistics, summaries
+from urbanheat.operators import composites, heat_index, ingest, kpis, monthly, pixels, quality, raster, statistics, summaries
 from urbanheat.sources.tables import STATS_COLUMNS, STATS_SCHEMA
 
 
@@ -294,3 +294,95 @@ def test_quantiles_are_within_rank_tolerance(spark):
 def test_global_rank_of_nothing_is_empty(spark):
     df = spark.createDataFrame([], "aid string, v double")
     assert heat_index.global_rank(df, [F.col("v").desc(), F.col("aid")]).count() == 0
+
+
+# ---------------------------------------------------------------------------
+# Worked by hand
+
+
+def test_every_landing_row_has_one_reason(spark):
+    rows = [
+        _rec(mean="300.0", received=(2020, 2, 1)),
+        _rec(mean="301.0", received=(2020, 3, 1)),
+        _rec(mean="301.0", received=(2020, 3, 1)),
+        _rec(date="2020-01-13", mean="n/a"),
+        _rec(date="2020-02-30"),
+        _rec(dataset="LST_Quality"),
+        _rec(aid="lost"),
+    ]
+    areas = spark.createDataFrame([("a1",), ("a2",)], "aid string")
+    report = quality.ingest_quality(_landing(spark, rows), "lst", areas, ingest.LST_MEASURES, band_filter=True)
+    assert {(r.aid, r.reason): r["rows"] for r in report.collect()} == {
+        ("a1", "kept"): 1,
+        ("a1", "superseded"): 1,
+        ("a1", "repeat"): 1,
+        ("a1", "invalid"): 2,
+        ("a1", "other_band"): 1,
+        ("lost", "unknown_area"): 1,
+    }
+    aside = ingest.quarantine_records(composites.current_composites(_landing(spark, rows)), ingest.LST_MEASURES, "lst")
+    assert {(r.date, r["mean"], r.reason) for r in aside.collect()} == {
+        ("2020-01-13", "n/a", "bad_measure"),
+        ("2020-02-30", "300.15", "bad_date"),
+    }
+
+
+def test_area_status_by_hand(spark):
+    box = "aid string, area_name string, lon_min double, lon_max double, lat_min double, lat_max double"
+    areas = spark.createDataFrame([("a", "  Two   Words ", 0.0, 1.0, 0.0, 1.0), ("b", "B", None, None, None, None)], box)
+    lst = spark.createDataFrame([("a", "LST_Day_1km"), ("a", "LST_Night_1km"), ("b", "LST_Day_1km")], "aid string, band string")
+    ndvi = spark.createDataFrame([("b",), ("b",)], "aid string")
+    px = spark.createDataFrame([("a",)] * 3, "aid string")
+    got = sorted(map(tuple, quality.area_catalog_status(areas, lst, ndvi, px).collect()))
+    assert got == [("a", "Two Words", 1, 1, 0, True, 3, True), ("b", "B", 1, 0, 2, False, 0, False)]
+
+
+YEARLY = "aid string, year int, avg_day_temp_C double, avg_night_temp_C double, avg_ndvi double"
+
+
+def test_yearly_trend_and_extreme_groups_by_hand(spark):
+    yearly = spark.createDataFrame(
+        [("a", 2019, 20.0, 9.0, 0.5), ("a", 2020, 21.0, 8.0, 0.3), ("a", 2021, 22.0, 8.0, 0.3), ("b", 2020, 5.0, None, None)], YEARLY
+    )
+    trend = {r.aid: r for r in statistics.day_temp_trend(yearly).collect()}
+    assert trend["a"].slope_per_year == pytest.approx(1.0) and trend["a"].ndvi_slope_per_year == pytest.approx(-0.1)
+    assert tuple(trend["b"]) == ("b", 1, None, None)
+    seasonal = spark.createDataFrame([("a", "S1", 30.0), ("a", "S2", 30.0), ("a", "S3", 10.0)], "aid string, season string, avg_day_temp_C double")
+    groups = {r.aid: tuple(r)[1:] for r in statistics.extreme_groups(seasonal, yearly).collect()}
+    assert groups == {"a": ("S1", "S3", 2020, 2020), "b": (None, None, None, None)}
+
+
+def test_cover_and_heat_across_areas_by_hand(spark):
+    cover = spark.createDataFrame([("a", 10.0), ("b", 20.0), ("c", 30.0), ("d", None)], "aid string, urban_pct double")
+    heat = spark.createDataFrame([("a", 21.0), ("b", 22.0), ("c", 23.0), ("d", 99.0), ("e", 99.0)], "aid string, mean_day_temp double")
+    row = statistics.coverage_vs_heat(cover, heat).first()
+    assert row.n_areas == 3 and tuple(row)[1:] == pytest.approx((1.0, 0.1, 20.0))
+
+
+def test_headline_figures_and_headings_by_hand(spark):
+    one = spark.createDataFrame
+    figures = kpis.headline_kpis(
+        one([("a",), ("a",), ("b",)], "aid string"),
+        one([("a", "hottest", 2020, 4, 33.5), ("a", "coolest", 2021, 1, 20.0)], "aid string, kind string, year int, month int, avg_lst_day double"),
+        one([("a", 1.5)], "aid string, uhi_index double"),
+        one([("a", 56.97), ("c", 1.0)], "aid string, urban_pct double"),
+        one([("a", 0.31)], "aid string, mean_ndvi double"),
+        one([("a", "S1")], "aid string, hottest_season string"),
+        one([("a", "ndvi", 9.0), ("a", "day_temp", -0.4)], "aid string, metric string, change double"),
+    )
+    assert sorted(map(tuple, figures.collect())) == [
+        ("a", "2020-04", 33.5, 1.5, 56.97, 0.31, "S1", -0.4),
+        ("b", None, None, None, None, None, None, None),
+    ]
+    assert kpis.display_columns(figures, {"uhi_index": "Heat island (°C)", "aid": "Area"}).columns == ["Heat island (°C)", "Area"]
+
+
+def test_built_area_and_preview_by_hand(spark):
+    px = spark.createDataFrame(
+        [("a", "t", 0, i, float(i), lat, 1000.0 * i, "Urban", 1) for i, lat in enumerate((1.0, 3.0, 3.0))],
+        "aid string, raster_id string, trow int, tcol int, lon double, lat double, built_up double, urban_class string, is_urban int",
+    )
+    areas = spark.createDataFrame([("a",), ("b",)], "aid string")
+    assert sorted(map(tuple, pixels.area_built_area(px, areas).collect())) == [("a", 3, 0.003, 1000.0), ("b", 0, 0.0, None)]
+    first = pixels.preview_pixels(px, 2).orderBy("position").collect()
+    assert [(r.position, r.lat, r.lon) for r in first] == [(1, 3.0, 1.0), (2, 3.0, 2.0)]
