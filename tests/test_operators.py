@@ -386,3 +386,30 @@ def test_built_area_and_preview_by_hand(spark):
     assert sorted(map(tuple, pixels.area_built_area(px, areas).collect())) == [("a", 3, 0.003, 1000.0), ("b", 0, 0.0, None)]
     first = pixels.preview_pixels(px, 2).orderBy("position").collect()
     assert [(r.position, r.lat, r.lon) for r in first] == [(1, 3.0, 1.0), (2, 3.0, 2.0)]
+
+
+def test_anomalies_night_index_and_zones_by_hand(spark):
+    zones = {0.1: "High Urban", 0.5: "Vegetated", None: "Dense Vegetation"}
+    months = [(2020, 1, 30.0, 20.0, 0.1), (2020, 2, 28.0, 18.0, 0.1), (2020, 3, 27.0, 17.0, None), (2021, 1, 32.0, 16.0, 0.5)]
+    table = spark.createDataFrame(
+        [("a", *m, zones[m[-1]]) for m in months],
+        "aid string, year int, month int, avg_lst_day double, avg_lst_night double, avg_ndvi double, zone string",
+    )
+    anomalies = {(r.year, r.month): r.day_anomaly for r in summaries.monthly_anomalies(table).collect()}
+    assert anomalies == {(2020, 1): -1.0, (2021, 1): 1.0, (2020, 2): 0.0, (2020, 3): 0.0}
+    night = heat_index.night_uhi_index(table).first()
+    assert (night.urban_temp, night.rural_temp, night.uhi_index) == (19.0, 16.5, 2.5)
+    change = summaries.zone_transitions(table).collect()
+    assert [(r.year, r.month, r.from_zone, r.to_zone) for r in change] == [(2021, 1, "High Urban", "Vegetated")]
+    runs = {r.zone: (r.runs, r.longest_run, r.longest_start, r.longest_end) for r in summaries.zone_persistence(table).collect()}
+    assert runs == {"High Urban": (1, 2, "2020-01", "2020-02"), "Vegetated": (1, 1, "2021-01", "2021-01")}
+
+
+def test_vegetation_loss_ranking_by_hand(spark):
+    changes = spark.createDataFrame(
+        [("a", "ndvi", 2019, 2021, 0.5, 0.4, -0.1, -20.0), ("b", "ndvi", 2019, 2021, 0.5, 0.25, -0.25, -50.0), ("c", "ndvi", 2020, 2020, 0.5, 0.5, 0.0, 0.0)],
+        "aid string, metric string, first_year int, last_year int, first_value double, last_value double, change double, pct_change double",
+    )
+    areas = spark.createDataFrame([("a", " A "), ("b", "B"), ("c", "C")], "aid string, area_name string")
+    ranked = heat_index.vegetation_loss_ranking(changes, areas).collect()
+    assert sorted((r["rank"], r.aid, r.area_name) for r in ranked) == [(1, "b", "B"), (2, "a", "A")]
