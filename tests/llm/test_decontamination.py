@@ -34,3 +34,12 @@ def test_widely_copied_item_is_still_found(spark):
     docs = spark.createDataFrame([(i, text(60, 100 + i) + (" " + item if i % 3 == 0 else "")) for i in range(300)], "doc_id long, text string")
     found = contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert sorted(r["doc_id"] for r in found.collect()) == list(range(0, 300, 3))
+
+
+def test_edited_copies_are_found_beside_a_verbatim_one(spark):
+    item = words(40, 22)
+    edited = " ".join("other" if i % 6 == 5 else w for i, w in enumerate(item))
+    copies = [" ".join(item), edited, edited, edited, edited]
+    docs = spark.createDataFrame([(i, f"{text(50, 400 + i)} {copy} {text(50, 500 + i)}") for i, copy in enumerate(copies)], "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert sorted(r["doc_id"] for r in found.collect()) == [0, 1, 2, 3, 4]

@@ -1,9 +1,9 @@
 """Training documents that contain test items, copied or edited.
 
-Word n-grams of the test items are counted over the whole corpus. An item's rarer
-ones are seeds: a document that shares one is aligned with the item around it
-(Smith-Waterman on words), which bears replaced, added and missing words. The
-score is the alignment's share of what a verbatim copy would reach.
+All word n-grams of the test items are seeds: a document that shares one, however
+common, is aligned with the item around it (Smith-Waterman on words), which bears
+replaced, added and missing words. The score is the alignment's share of what a
+verbatim copy would reach.
 
 Words are compared by 64-bit hashes, computed with numpy for about a megabyte of
 text at once. The test items go to every task, in slices of bounded size.
@@ -87,12 +87,12 @@ class ItemIndex:
                     self.item.append(item)
                     self.words.append(words[start : start + PART_WORDS])
         grams = [gram_hashes(words) for words in self.words]
-        self.index(np.concatenate([*grams, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(grams)), [len(g) for g in grams]), np.concatenate([np.arange(0), *(np.arange(len(g)) for g in grams)]))
-        self.short = sorted({len(words) for words in self.words if len(words) < GRAM})
-
-    def index(self, gram: np.ndarray, part: np.ndarray, place: np.ndarray) -> None:
+        gram = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(gram, kind="stable")
-        self.gram, self.part, self.place = gram[order], part[order], place[order]
+        self.gram = gram[order]
+        self.part = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
+        self.place = np.concatenate([np.arange(0), *(np.arange(len(g)) for g in grams)])[order]
+        self.short = sorted({len(words) for words in self.words if len(words) < GRAM})
         self.maybe = np.zeros(1 << 22, bool)  # most n-grams of a corpus fail here at the cost of one look
         self.maybe[gram & np.uint64(len(self.maybe) - 1)] = True
 
@@ -108,16 +108,6 @@ class ItemIndex:
                 found.append((at, grams[at]))
         return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
-    def keep_seeds(self, counts: dict[int, int]) -> None:
-        """Keeps of each part the n-grams that the corpus has, at most twice as often as their median."""
-        often = np.array([counts.get(int(g), 0) for g in self.gram])
-        keep = np.zeros(len(often), bool)
-        order = np.argsort(self.part, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(self.part[order])) + 1):
-            if len(own := own[often[own] > 0]):
-                keep[own[often[own] <= 2 * np.median(often[own])]] = True
-        self.index(self.gram[keep], self.part[keep], self.place[keep])
-
     def matches(self, words: np.ndarray, text: np.ndarray) -> dict[tuple[int, int], float]:
         """(text, item): best alignment, for the texts and items that share a seed."""
         best: dict[tuple[int, int], float] = {}
@@ -160,14 +150,6 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number)
         tests = ItemIndex([(r["item_id"], bytes(r["text"])) for r in own.collect()])
 
-        def counted(batches: Iterator[pa.RecordBatch], tests=tests) -> Iterator[pa.RecordBatch]:
-            for group in _texts(batches):
-                grams, counts = np.unique(tests.hits(*word_hashes([text for *_, text in group]))[1], return_counts=True)
-                yield pa.record_batch([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "count"])
-
-        counts = rows.mapInArrow(counted, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-        tests.keep_seeds({r["gram"] % (1 << 64): r["count"] for r in counts.collect()})
-
         def aligned(batches: Iterator[pa.RecordBatch], tests=tests) -> Iterator[pa.RecordBatch]:
             for group in _texts(batches):
                 best = tests.matches(*word_hashes([text for *_, text in group]))
