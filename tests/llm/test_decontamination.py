@@ -1,4 +1,8 @@
+import itertools
+import random
+
 from tests.llm.helpers import text, words
+from urbanheat.llm import decontamination
 from urbanheat.llm.decontamination import contaminated, drop_contaminated
 
 
@@ -43,3 +47,34 @@ def test_edited_copies_are_found_beside_a_verbatim_one(spark):
     docs = spark.createDataFrame([(i, f"{text(50, 400 + i)} {copy} {text(50, 500 + i)}") for i, copy in enumerate(copies)], "doc_id long, text string")
     found = contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
     assert sorted(r["doc_id"] for r in found.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_evenly_edited_copies_are_found(spark):
+    item = words(40, 23)
+    copies = {
+        1: ["other" if i % 5 == 4 else w for i, w in enumerate(item)],
+        2: ["other" if i % 4 == 3 else w for i, w in enumerate(item)],
+        3: [w for i, word in enumerate(item) for w in ([word, "more"] if i % 2 else [word])],
+        4: ["other" if i % 3 == 2 else w for i, w in enumerate(item)],
+    }
+    docs = spark.createDataFrame([(i, f"{text(50, 600 + i)} {' '.join(copy)} {text(50, 700 + i)}") for i, copy in copies.items()], "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r["doc_id"]: r["similarity"] for r in found.collect()} == {1: 0.7125, 2: 0.6375, 3: 0.7625}
+
+
+def test_every_copy_that_a_full_alignment_finds_is_found(monkeypatch):
+    monkeypatch.setattr(decontamination, "LOOKED_UP", 50)
+    rng, known = random.Random(24), words(60, 25)
+    for size, similarity in itertools.product([1, 3, 5, 6, 9, 20, 64, 100], [0.4, 0.6, 0.8]):
+        item, docs = rng.choices(known, k=size), []
+        for rate in (0.0, 0.1, 0.2, 0.3, 0.4, 0.5):
+            edits = [rng.choice([[], [w, rng.choice(known)], [rng.choice(known)]]) if rng.random() < rate else [w] for w in item]
+            docs.append(" ".join(rng.choices(known, k=300) + sum(edits, []) + rng.choices(known, k=40)).encode())
+        index = decontamination.ItemIndex([(7, " ".join(item).encode())], similarity)
+        hashes, number = decontamination.word_hashes(docs)
+        expected = {}
+        for doc, (part, least) in itertools.product(range(len(docs)), zip(index.words, index.least)):
+            score = decontamination.alignments(part[None], hashes[number == doc][None])[0] / len(part)
+            if score >= least:
+                expected[doc, 7] = max(score, expected.get((doc, 7), 0.0))
+        assert index.matches(hashes, number) == expected
