@@ -34,3 +34,14 @@ def test_a_new_shard_moves_little():
     before, after = place(cells, 24, margin=0.1), place(cells, 25, margin=0.1)
     moved = sum(before[c] != after[c] for c in cells) / len(cells)
     assert moved < 0.25
+
+
+def test_key_slightly_larger_than_a_shard_is_divided(spark):
+    busy = (F.col("id") < 2600) & (F.col("id") % 2 == 0)
+    rows = spark.range(24_000).select(F.when(~busy, F.col("id")).alias("doc_id"))
+    sizes = loads(assign_shards(rows, F.lit(10), ["doc_id"]).collect())
+    assert sum(sizes.values()) == 240_000 and max(sizes.values()) <= 1.01 * 10_000
+
+
+def test_single_large_row_stays_whole():
+    assert len(place({1: 500, 2: 10, 3: 10}, 4, rows={1: 1, 2: 1, 3: 1})[1]) == 1

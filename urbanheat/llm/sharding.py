@@ -24,8 +24,8 @@ CELL_BITS = 15
 POINTS = 64
 #: How far a shard's load may exceed the mean.
 MARGIN = 0.002
-#: Tasks that number the rows of a cell too large for one shard.
-LANES = 512
+#: A cell too large for one shard is numbered in lanes of about this many rows, in so many lanes at most.
+LANE_ROWS, LANES = 100, 512
 
 
 def ring(shards: int, points: int = POINTS) -> list[tuple[int, int]]:
@@ -33,10 +33,11 @@ def ring(shards: int, points: int = POINTS) -> list[tuple[int, int]]:
     return sorted((xxhash.xxh64_intdigest(f"{shard}/{point}"), shard) for shard in range(shards) for point in range(points))
 
 
-def place(sizes: dict[int, int], shards: int, points: int = POINTS, margin: float = MARGIN) -> dict[int, list[int]]:
+def place(sizes: dict[int, int], shards: int, points: int = POINTS, margin: float = MARGIN, rows: dict[int, int] | None = None) -> dict[int, list[int]]:
     """The shards that take each cell of ``sizes``, largest cells first: the shard of
     the next point if it has room, else the next one clockwise that has. A cell that
-    no shard can hold goes to the emptiest ones, in as many shares as it needs."""
+    no shard can hold goes to the emptiest ones, in the fewest equal shares that fit,
+    but not more than it has ``rows``."""
     nodes = ring(shards, points)
     limit = (1 + margin) * sum(sizes.values()) / shards
     load = [0.0] * shards
@@ -47,7 +48,8 @@ def place(sizes: dict[int, int], shards: int, points: int = POINTS, margin: floa
         takers = [next((shard for shard in clockwise if load[shard] + size <= limit), None)]
         if takers == [None]:
             emptiest = sorted(range(shards), key=lambda shard: (load[shard], shard))
-            takers = emptiest[: max(1, min(shards, round(size / max(1.0, limit - load[emptiest[0]]))))]
+            most = min(shards, rows[cell]) if rows else shards
+            takers = emptiest[: min(range(1, most + 1), key=lambda cuts: (max(limit, load[emptiest[cuts - 1]] + size / cuts), cuts))]
         for shard in takers:
             load[shard] += size / len(takers)
         placed[cell] = takers
@@ -61,7 +63,7 @@ def assign_shards(rows: DataFrame, size: Column, key: list[str], shards: int = 2
     ``key`` names the columns whose hash places a row on the ring. The shards'
     summed sizes exceed their mean by ``margin`` at most, but for single rows
     larger than the room left. A key that holds a large part of the table is
-    divided among shards. Nulls hash like any value, repeated rows are placed one
+    divided among shards, its rows dealt in turn. Nulls hash like any value, repeated rows are placed one
     by one, an empty table stays empty. Columns of ``rows`` named like an added one
     give way to it. The table is stored once, so pass only the columns needed.
     """
@@ -73,20 +75,27 @@ def assign_shards(rows: DataFrame, size: Column, key: list[str], shards: int = 2
             F.shiftrightunsigned(F.xxhash64(*key), 64 - CELL_BITS).cast("int").alias("cell"),
         )
     )
-    sizes = {r["cell"]: r["size"] for r in held.groupBy("cell").agg(F.sum("row.size").alias("size")).collect()}
-    plan = rows.sparkSession.createDataFrame(list(place(sizes, shards, points, margin).items()), "cell int, takers array<int>")
+    cells = held.groupBy("cell").agg(F.sum("row.size").alias("size"), F.count("*").alias("rows")).collect()
+    counts = {r["cell"]: r["rows"] for r in cells}
+    placed = place({r["cell"]: r["size"] for r in cells}, shards, points, margin, counts)
+    lanes = {cell: min(LANES, 1 + counts[cell] // LANE_ROWS) if len(takers) > 1 else 1 for cell, takers in placed.items()}
+    plan = rows.sparkSession.createDataFrame([(cell, takers, lanes[cell]) for cell, takers in placed.items()], "cell int, takers array<int>, lanes int")
 
+    # The rows of a lane go to the takers in turn, and each lane begins with another taker.
     cuts = F.size("takers")
-    dealt = held.join(F.broadcast(plan), "cell").select(
-        "row",
-        "number",
+    laned = held.join(F.broadcast(plan), "cell").withColumn("lane", F.pmod(F.xxhash64("number"), "lanes"))
+    place_in_lane = F.row_number().over(Window.partitionBy("cell", "lane").orderBy("number")) - 1
+    dealt = laned.withColumn("place", place_in_lane).withColumn("shard", F.get("takers", F.pmod(F.col("place") + F.col("lane"), cuts).cast("int")))
+
+    group = ["shard", "cell", "lane"]
+    shares = laned.groupBy("cell", "lane", "takers").count().withColumn("turn", F.explode(F.sequence(F.lit(0), cuts - 1)))
+    shares = shares.where("turn < count").select(
+        F.get("takers", F.pmod(F.col("turn") + F.col("lane"), cuts).cast("int")).alias("shard"),
         "cell",
-        F.get("takers", F.pmod("number", cuts).cast("int")).alias("shard"),
-        F.when(cuts > 1, F.pmod(F.floor(F.col("number") / cuts), F.lit(LANES))).otherwise(0).alias("lane"),
+        "lane",
+        F.ceil((F.col("count") - F.col("turn")) / cuts).alias("count"),
     )
-    group = ["shard", "cell", "lane"]
     before = Window.partitionBy("shard").orderBy("cell", "lane").rowsBetween(Window.unboundedPreceding, -1)
-    starts = dealt.groupBy(*group).count().select(*group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    place_in_group = F.row_number().over(Window.partitionBy(*group).orderBy("number"))
-    numbered = dealt.withColumn("place", place_in_group).join(F.broadcast(starts), group)
-    return numbered.select("row.*", "shard", (F.col("start") + F.col("place") - 1).alias("slot"))
+    starts = shares.select(*group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    numbered = dealt.join(F.broadcast(starts), group)
+    return numbered.select("row.*", "shard", (F.col("start") + F.floor(F.col("place") / cuts)).alias("slot"))
