@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanheat.llm import decontamination, mixing, neighbours, packing, quality, secret_scan, sharding, simhash, toxicity, url_rules
+from urbanheat.llm import (
+    decontamination,
+    lexical,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    superminhash,
+    toxicity,
+    url_rules,
+    whitening,
+)
 from urbanheat.llm.common import settled, word_count
 
 #: Host, path prefix and action.
@@ -97,3 +111,43 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
     scored = toxicity.score_toxicity(documents, toxicity.train(documents, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def shingle_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of distinct word shingles and the smallest document id
+    among those that share four fifths of them, directly or through others."""
+    groups = superminhash.near_duplicates(_table(spark, data_dir, "documents"))
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four main axes of all distinct ones, with measures of the fit.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    points = settled(whitening.quantized(_table(spark, data_dir, "embeddings").select("vec_id", "embedding")))
+    distinct = settled(points.select("x").distinct())
+    model = whitening.fit(distinct)
+    if model is None:
+        return spark.createDataFrame([], columns)
+    n, sums = F.lit(model.count).cast("long"), F.array(*(F.lit(int(total)).cast("long") for total in model.sums))
+    apart = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, part: F.try_add(total, F.try_multiply(part, part)))
+    shares = F.array(*(F.lit(float(variance / model.total)) for variance in model.variances))
+    rows = whitening.whiten(points, model).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        F.col("vec_id").cast("long"),
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def item_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
