@@ -1,7 +1,6 @@
 """Near-duplicates by word shingles against a comparison of all pairs of sets."""
 
 import numpy as np
-import pytest
 
 from tests.llm.helpers import text, words
 from urbanheat.llm import superminhash
@@ -45,14 +44,11 @@ def result(spark, rows, **options):
     return sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found)
 
 
-@pytest.mark.parametrize("pivots", [0, 3])
-def test_components_equal_those_of_all_pairs(spark, monkeypatch, pivots):
-    monkeypatch.setattr(superminhash, "PIVOTS", pivots)
+def test_components_equal_those_of_all_pairs(spark):
     assert result(spark, odd_rows()) == sorted(plain_components(odd_rows()))
 
 
 def test_crowded_buckets_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(superminhash, "PIVOTS", 0)
     monkeypatch.setattr(superminhash, "BLOCK_HASHES", 1000)
     assert result(spark, odd_rows()) == sorted(plain_components(odd_rows()))
 
@@ -77,4 +73,3 @@ def test_signatures_estimate_similarity_and_ignore_order():
     part = whole[: int(len(whole) * 0.8)]
     a, b, c = signatures([whole, part, whole[::-1]])
     assert abs((a == b).mean() - 0.8) < 0.15 and (a == c).all()
-    assert (signatures([part, whole[-1:]]).min(axis=0)[None] >= a).all()

@@ -9,8 +9,8 @@ later offer can win, so long texts need few ranks.
 
 Signatures are cut into bands, and texts that share a band meet in its bucket.
 Equal sets count as one node. In each bucket the nodes are first compared with
-one pivot, which joins groups of copies of any size in linear work. What a few pivots
-leave apart is compared pair by pair within its bucket, first by signature.
+one pivot, which joins groups of copies of any size in linear work. What that leaves
+apart is compared pair by pair within its bucket, first by signature.
 Every link is confirmed by intersecting the full sets.
 """
 
@@ -32,8 +32,6 @@ from urbanheat.operators.components import connected_components
 #: 32 bands of 5 slots miss a pair of similarity 0.8 in 3 of a million cases.
 BANDS, BAND_SLOTS = 32, 5
 SLOTS = BANDS * BAND_SLOTS
-#: Pivots tried in every bucket before its nodes are compared with each other.
-PIVOTS = 3
 #: Signatures of linked sets agree in their similarity less six standard deviations at least.
 DEVIATIONS = 6
 #: Hashes that draw their orders at the same time.
@@ -76,13 +74,13 @@ def shingle_set(text: bytes | None, shingle: int = 4) -> np.ndarray:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """SuperMinHash signatures of ``sets``, one row of ``SLOTS`` numbers each."""
+    """SuperMinHash signatures of ``sets``: a row of ``SLOTS`` 16-bit numbers each."""
     best = np.full((len(sets), SLOTS), np.iinfo(np.uint64).max)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     hashes = np.concatenate([*sets, np.zeros(0, np.uint64)])
     for start in range(0, len(hashes), DRAWN):
         _offer(best, owner[start : start + DRAWN], hashes[start : start + DRAWN])
-    return best
+    return _mixed(best).astype(np.uint16)
 
 
 def _offer(best: np.ndarray, owner: np.ndarray, hashes: np.ndarray) -> None:
@@ -104,7 +102,7 @@ def _offer(best: np.ndarray, owner: np.ndarray, hashes: np.ndarray) -> None:
 
 def _bands(found: np.ndarray) -> np.ndarray:
     """The bucket of each band of the signatures ``found``."""
-    slots = found.reshape(-1, BANDS, BAND_SLOTS)
+    slots = found.reshape(-1, BANDS, BAND_SLOTS).astype(np.uint64)
     number = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), slots.shape[:2])
     return _joined([number, *np.moveaxis(slots, 2, 0)])
 
@@ -147,7 +145,7 @@ def _sets_of(documents: DataFrame, rows: DataFrame, nodes: DataFrame, shingle: i
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in filled((node.as_py(), text.as_py()) for batch in batches for node, text in zip(*batch.columns)):
             sets = [shingle_set(text, shingle) for _, text in group]
-            slots = [row.tobytes() for row in signatures(sets).astype(np.uint32)]
+            slots = [row.tobytes() for row in signatures(sets)]
             ordered = pa.array([np.sort(s.view(np.int64)) for s in sets], pa.list_(pa.int64()))
             yield pa.record_batch([pa.array([node for node, _ in group]), ordered, pa.array(slots, pa.binary())], ["node", "shingles", "signature"])
 
@@ -185,7 +183,7 @@ def _links_within(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
             group, node, root, size, band = (table[name].to_numpy() for name in ("group", "node", "root", "n_shingles", "band"))
-            slots = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, SLOTS)
+            slots = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, SLOTS)
             sets, root, links = [s.values.to_numpy() for s in table["shingles"]], root.copy(), []
             ends = np.searchsorted(group, group, "right")
             for i, end in enumerate(ends):
@@ -217,31 +215,19 @@ def _links_within(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 def _roots(documents: DataFrame, rows: DataFrame, shingle: int, percent: int) -> DataFrame:
     """(``node``, ``root``) of every node that links to a smaller one, directly or through others."""
-    dealt = rows.where("node IS NOT NULL").select("node", "n_shingles", F.posexplode("buckets").alias("band", "bucket")).distinct()
-    shared = dealt.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = settled(dealt.join(shared.select("bucket"), "bucket"))
+    nodes = rows.where("node IS NOT NULL").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets"))
+    dealt = nodes.select("node", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
+    pivots = dealt.groupBy("bucket").agg(F.min("node").alias("pivot"), F.min_by("n_shingles", "node").alias("pivot_size"), F.max("node").alias("last"))
+    members = settled(dealt.join(pivots.where("pivot < last").drop("last"), "bucket"))
     sets = settled(_sets_of(documents, rows, members.select("node").distinct(), shingle))
 
-    members, links = members.withColumn("root", F.col("node")), []
-    for number in range(PIVOTS + 1):
-        spread = members.groupBy("bucket").agg(
-            F.min("root").alias("low"),
-            F.max("root").alias("high"),
-            *(F.min_by(name, F.xxhash64("node", F.lit(number))).alias(f"pivot_{name}") for name in ("node", "root", "n_shingles")),
-        )
-        apart = members.join(spread.where("low < high").drop("low", "high"), "bucket")
-        if number == PIVOTS:
-            found = _links_within(settled(apart.select(*members.columns)), sets, percent)
-        else:
-            sizes = F.col("n_shingles"), F.col("pivot_n_shingles")
-            able = apart.where((F.col("root") != F.col("pivot_root")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
-            pairs = able.select(F.least("node", "pivot_node").alias("a"), F.greatest("node", "pivot_node").alias("b")).distinct()
-            found = _confirmed(pairs, sets, percent)
-        links.append(settled(found))
-        roots = connected_components(reduce(DataFrame.unionByName, links))
-        if number < PIVOTS:
-            members = settled(members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    return roots
+    sizes = F.col("n_shingles"), F.col("pivot_size")
+    able = members.where((F.col("node") != F.col("pivot")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
+    links = settled(_confirmed(able.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, percent))
+    rooted = members.drop("pivot", "pivot_size").join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    rest = settled(rooted.join(split.select("bucket"), "bucket"))
+    return connected_components(links.unionByName(_links_within(rest, sets, percent)))
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, percent: int = 80) -> DataFrame:
