@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from urbanheat.sources.months import append_rows, read_months
 from urbanheat.sources.tables import STATS_COLUMNS, STATS_SCHEMA
-from urbanheat.sources.versions import VersionedTable
 
 COMPOSITE_KEY = ("aid", "dataset", "date")
 
@@ -79,29 +79,21 @@ STATE_SCHEMA = T.StructType(
 class CompositeStore:
     """A persisted current-composite table, kept as mergeable state by month.
 
-    Every batch is published as a version of its own (see ``VersionedTable``), and
-    versions merge when they are read. A batch applied again changes nothing, and
-    a stop during a merge loses nothing. Many versions are merged into one.
+    Every batch appends its state, and states merge when they are read. As merging
+    takes the greatest and smallest records, a batch applied again, wholly or in
+    part, changes nothing: a run that was stopped is simply repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.versions = VersionedTable(spark, path, STATE_SCHEMA)
+        self.spark = spark
+        self.path = path
 
     def current(self, months: list[str] | None = None) -> DataFrame:
         """Current records, optionally only those of the given months (``month_part``)."""
-        return current_from_state(self._state(months))
-
-    def _state(self, months: list[str] | None = None) -> DataFrame:
-        states = self.versions.rows(months)
-        return merge_states(states) if len(self.versions.live()) > 1 else states
+        return current_from_state(merge_states(read_months(self.spark, self.path, STATE_SCHEMA, months)))
 
     def merge(self, batch: DataFrame) -> list[str]:
         """Merge landing rows into the store; returns the months they touch."""
-        months = self.versions.add(_by_month(composite_state(batch)))
-        if self.versions.crowded():
-            self.versions.add(_by_month(self._state()), whole=True)
-        return months
-
-
-def _by_month(state: DataFrame) -> DataFrame:
-    return state.withColumn("part", month_part(F.col("date")))
+        part = month_part(F.col("date")).alias("part")
+        append_rows(composite_state(batch).select("*", part), self.path)
+        return [row["part"] for row in batch.select(part).distinct().collect()]

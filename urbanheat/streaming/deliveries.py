@@ -25,8 +25,8 @@ from urbanheat.operators import ingest
 from urbanheat.operators.composites import CompositeStore
 from urbanheat.plans.incremental import MonthlyMaintainer, month_of
 from urbanheat.session import ensure_checkpoint_dir
+from urbanheat.sources.months import read_months, replace_months
 from urbanheat.sources.tables import STATS_COLUMNS, STATS_SCHEMA
-from urbanheat.sources.versions import VersionedTable
 
 #: Delivery files that one micro-batch takes, so that a long history arrives in steps.
 FILES_PER_BATCH = 1000
@@ -72,10 +72,11 @@ def maintain_monthly(
     ndvi = read_deliveries(spark, ndvi_path, max_files_per_trigger).withColumn("_source", F.lit("ndvi"))
     both = lst.unionByName(ndvi)
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         keeper.apply(
             batch.where(F.col("_source") == "lst").select(*STATS_COLUMNS),
             batch.where(F.col("_source") == "ndvi").select(*STATS_COLUMNS),
+            batch_id,
         )
 
     _run(both, handle, f"{root.rstrip('/')}/_stream_checkpoint", available_now)
@@ -118,8 +119,16 @@ def closed_month_means(records: DataFrame) -> DataFrame:
     return out.where(F.col("_on_time") > 0).select(*LATE_COLUMNS)
 
 
-CLOSED_MEANS = "aid string, year int, month int, avg_lst_day_on_time double, late_records bigint"
-LATE_RECORDS = "aid string, file_name string, date string, received_at timestamp, lst_celsius double, year int, month int"
+_MONTH = T.StructType().add("year", T.IntegerType()).add("month", T.IntegerType())
+CLOSED_MEANS = T.StructType([T.StructField("aid", T.StringType()), *_MONTH]).add("avg_lst_day_on_time", "double").add("late_records", "long")
+LATE_RECORDS = T.StructType(
+    [
+        *(T.StructField(name, T.StringType()) for name in ("aid", "file_name", "date")),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("lst_celsius", T.DoubleType()),
+        *_MONTH,
+    ]
+)
 
 
 class LateCompositeKeeper:
@@ -127,25 +136,25 @@ class LateCompositeKeeper:
     late records diverted to a side table."""
 
     def __init__(self, spark: SparkSession, root: str, lateness_days: int = 45):
+        self.spark = spark
         self.root = root.rstrip("/")
         self.lateness_days = lateness_days
         self.store = CompositeStore(spark, f"{self.root}/lst_current")
-        self.means = VersionedTable(spark, f"{self.root}/closed_means", T.StructType.fromDDL(CLOSED_MEANS))
-        self.late = VersionedTable(spark, f"{self.root}/late_records", T.StructType.fromDDL(LATE_RECORDS))
 
     def apply(self, batch: DataFrame) -> None:
         months = sorted({*self.store.merge(batch)} - {"none"})
         if not months:
             return
         records = day_records_with_lateness(self.store.current(months), self.lateness_days).checkpoint()
-        self.means.replace(closed_month_means(records).withColumn("part", month_of()), months)
-        self.late.replace(records.where(~F.col("on_time")).drop("on_time").withColumn("part", month_of()), months)
+        late = records.where(~F.col("on_time")).drop("on_time")
+        replace_months(closed_month_means(records).withColumn("part", month_of()), f"{self.root}/closed_means", months)
+        replace_months(late.withColumn("part", month_of()), f"{self.root}/late_records", months)
 
     def closed_means(self) -> DataFrame:
-        return self.means.newest()
+        return read_months(self.spark, f"{self.root}/closed_means", CLOSED_MEANS)
 
     def late_records(self) -> DataFrame:
-        return self.late.newest()
+        return read_months(self.spark, f"{self.root}/late_records", LATE_RECORDS)
 
 
 def late_composites(
