@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.helpers import compare_frames, data_dir
+from urbanheat.operators import ingest
 from urbanheat.plans import jobs, report
 from urbanheat.plans.incremental import MonthlyMaintainer, split_at
 from urbanheat.plans.study import Study
@@ -49,6 +50,23 @@ def test_export_report_without_cells(spark, scratch):
     assert "ghsl_urban_pct" not in monthly.columns and monthly.count() == manifest["monthly"]
 
 
+def test_a_rerun_without_cells_does_not_read_back_older_files(spark, scratch):
+    folder, out = data_dir("sf0.001"), os.path.join(scratch, "report")
+    report.export_report(spark, folder, out)
+    assert "structure" in report.reload_report(spark, out)
+    report.export_report(spark, _folder_without_cells(folder, os.path.join(scratch, "no_cells")), out)
+    assert set(report.reload_report(spark, out)) == {"monthly", "seasonal", "yearly", "zone", "hotspots"}
+
+
+def test_older_report_quarantines_every_vegetation_record_it_rejects(spark, scratch):
+    study = Study(spark, data_dir("sf0.01"))
+    out = os.path.join(scratch, "v1")
+    report.export_report_v1(spark, study.data_dir, out)
+    kept = ingest.clean_ndvi(study.ndvi_current, require_std=True).count()
+    quarantined = spark.read.parquet(f"{out}/quarantine").where("source = 'ndvi'").count()
+    assert quarantined == study.ndvi_current.count() - kept > ingest.quarantine_records(study.ndvi_current, ingest.NDVI_MEASURES, "ndvi").count()
+
+
 def test_export_report_v1_writes_folders(spark, scratch):
     folder = data_dir("sf0.001")
     out = os.path.join(scratch, "v1")

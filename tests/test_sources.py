@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from urbanheat.operators import composites, ingest
@@ -60,7 +61,33 @@ def test_stats_csv_files_with_columns_in_other_orders(spark, scratch):
     assert two.received_at is not None
 
 
-def test_final_aggregate_runs_before_rows_are_brought_together(spark):
-    totals = spark.range(100).groupBy((F.col("id") % 7).alias("k")).count()
-    plan = results._single_part(totals, ["k"])._jdf.queryExecution().executedPlan().toString()
-    assert plan.index("SinglePartition" if "SinglePartition" in plan else "RoundRobinPartitioning(1)") < plan.index("HashAggregate")
+def test_single_writer_copies_rows_that_were_sorted_in_parallel(spark):
+    totals = spark.range(1000).groupBy((F.col("id") % 70).alias("k")).count()
+    one = results._single_part(totals, ["k"])
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce 1" in plan and not any(step in plan for step in ("Sort", "Exchange", "Aggregate"))
+    assert [r.k for r in one.collect()] == list(range(70))
+
+
+def test_stats_csv_keeps_rows_that_hold_headings_as_text(spark, scratch):
+    # Made-up rows whose fields read like headings.
+    with open(os.path.join(scratch, "a.csv"), "w") as f:
+        f.write("File Name,aid,Dataset,Mean\naid,aid9001,x,1\nDataset,aid,Mean,2\nMean,aid9003,aid,3\nFile Name,aid,Dataset,4\n")
+    rows = tables.read_stats_csv(spark, scratch).collect()
+    assert sorted((r["mean"], r.aid) for r in rows) == [("1", "aid9001"), ("2", "aid"), ("3", "aid9003"), ("4", "aid")]
+
+
+def test_stats_csv_with_many_columns(spark, scratch):
+    others = [f"other {i}" for i in range(300)]
+    with open(os.path.join(scratch, "wide.csv"), "w") as f:
+        f.write(",".join([*others[:68], "aid", *others[68:], "Mean"]) + "\n" + ",".join([*"x" * 68, "aid9001", *"x" * 232, "0.5"]) + "\n")
+    with open(os.path.join(scratch, "narrow.csv"), "w") as f:
+        f.write("Mean,aid\n0.25,aid9002\n")
+    assert sorted((r.aid, r["mean"]) for r in tables.read_stats_csv(spark, scratch).collect()) == [("aid9001", "0.5"), ("aid9002", "0.25")]
+
+
+def test_stats_csv_without_headings_is_an_error(spark, scratch):
+    with open(os.path.join(scratch, "bare.csv"), "w") as f:
+        f.write("one,aid9001,x,1\n")
+    with pytest.raises(Exception, match="no heading line"):
+        tables.read_stats_csv(spark, scratch).collect()

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanheat.functions.numeric import collapse_ws
+from urbanheat.functions.numeric import collapse_ws, parse_iso_date
 from urbanheat.operators.composites import composite_state
-from urbanheat.operators.ingest import LST_BANDS, rejection_reason
+from urbanheat.operators.ingest import DAY_BAND, LST_BANDS, LST_MEASURES, NDVI_MEASURES, rejection_reason
 from urbanheat.sources.tables import STATS_COLUMNS
 
 REPEAT = "repeat"
@@ -53,10 +53,45 @@ def ingest_quality(landing: DataFrame, source: str, areas: DataFrame, measures,
     )
 
 
-def row_counts(stages: dict[str, DataFrame]) -> DataFrame:
-    """One row per named stage with its row count (a single Spark job)."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages.items()]
-    return reduce(DataFrame.unionByName, parts)
+def composite_counts(landing: DataFrame, measures, bands: tuple[str, ...] | None = None) -> DataFrame:
+    """One row with the number of ``raw`` landing rows, their ``current`` composites, the
+    ``clean`` ones among these (of ``bands``, if given), and the area-``months`` that a
+    clean day record gives a row in the monthly table. The landing table is read once."""
+    counted = composite_state(landing, F.count("*").alias("_rows"))
+    has_current = F.col("top.r") == F.col("bottom.r")
+    rows = counted.select("top.r.*", has_current.alias("_current"), "_rows")
+    clean = F.col("_current") & rejection_reason(measures).isNull()
+    if bands:
+        clean = clean & F.coalesce(F.col("dataset").isin(*bands), F.lit(False))
+    day = clean & (F.col("dataset") == DAY_BAND)
+    by_month = rows.groupBy("aid", F.when(clean, F.trunc(parse_iso_date(F.col("date")), "month")).alias("month")).agg(
+        F.sum("_rows").alias("raw"),
+        F.count_if("_current").alias("current"),
+        F.count_if(clean).alias("clean"),
+        F.coalesce(F.bool_or(day), F.lit(False)).alias("has_day"),
+    )
+    return by_month.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("raw", "current", "clean")), F.count_if("has_day").alias("months"))
+
+
+def row_counts(lst: DataFrame, ndvi: DataFrame, cells: DataFrame, pixels: DataFrame) -> DataFrame:
+    """One row per stage of the run with its row count, in a single Spark job."""
+
+    def stages(counts: DataFrame, names: dict[str, str]) -> DataFrame:
+        pairs = [F.struct(F.lit(stage).alias("stage"), F.col(name).alias("rows")) for name, stage in names.items()]
+        return counts.select(F.inline(F.array(*pairs)))
+
+    return reduce(
+        DataFrame.unionByName,
+        [
+            stages(
+                composite_counts(lst, LST_MEASURES, LST_BANDS),
+                {"raw": "lst_raw", "current": "lst_current", "clean": "lst_clean", "months": "monthly"},
+            ),
+            stages(composite_counts(ndvi, NDVI_MEASURES), {"raw": "ndvi_raw", "current": "ndvi_current", "clean": "ndvi_clean"}),
+            stages(cells.agg(F.count("*").alias("rows")), {"rows": "cells_raw"}),
+            stages(pixels.agg(F.count("*").alias("rows")), {"rows": "pixels"}),
+        ],
+    )
 
 
 def area_catalog_status(areas: DataFrame, clean_lst: DataFrame, clean_ndvi: DataFrame, pixels: DataFrame) -> DataFrame:

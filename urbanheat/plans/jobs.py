@@ -489,19 +489,7 @@ def area_catalog_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each stage of the run, for the run log."""
     s = Study(spark, data_dir)
-    return quality.row_counts(
-        {
-            "lst_raw": s.lst_landing,
-            "ndvi_raw": s.ndvi_landing,
-            "lst_current": s.lst_current,
-            "ndvi_current": s.ndvi_current,
-            "lst_clean": s.clean_lst,
-            "ndvi_clean": s.clean_ndvi,
-            "monthly": s.monthly_core,
-            "cells_raw": s.cells,
-            "pixels": s.pixels,
-        }
-    )
+    return quality.row_counts(s.lst_landing, s.ndvi_landing, s.cells, s.pixels)
 
 
 # ---------------------------------------------------------------------------

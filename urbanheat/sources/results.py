@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from urbanheat.session import list_names, move_file, path_exists, remove_own_dir
+from urbanheat.session import ensure_checkpoint_dir, list_names, move_file, path_exists, remove_own_dir
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
@@ -37,10 +37,11 @@ def write_pixels(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def _single_part(df: DataFrame, order) -> DataFrame:
-    """All rows in one partition, sorted there, as the file has one writer. Whatever
-    computes the rows still runs in parallel, before they are brought together."""
-    one = df.repartition(1)
-    return one.sortWithinPartitions(*order) if order else one
+    """All rows in one partition, for a single writer. They are computed and sorted in
+    parallel and kept in the checkpoint folder; the writer only copies one sorted
+    part after the other."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return (df.orderBy(*order) if order else df).checkpoint().coalesce(1)
 
 
 def write_csv_dir(df: DataFrame, path: str, order=()) -> None:

@@ -7,12 +7,14 @@ than a failed read. Columns bind by name, never by position.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from urbanheat.session import path_exists
+from urbanheat.session import ensure_checkpoint_dir, path_exists
 
 # Text fields of a statistics export, in export order, as snake-case names.
 STATS_TEXT_COLUMNS = (
@@ -159,33 +161,45 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
         raise
 
 
-#: Fields of one CSV line that are read, known columns and others.
+#: Fields first read of a CSV line; files with more headings are read again.
 CSV_FIELDS = 64
 
 
-def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
+def _csv_lines(spark: SparkSession, path: str, names: Collection[str]) -> DataFrame:
     """Headered CSV files at ``path`` as (``file``, ``landed``, ``headings``, ``fields``).
 
     The headings are those of each row's own file, so the columns of the files may
-    differ and stand in any order. Quoted fields may hold commas, doubled quotes and
-    line breaks; spaces stay, and a quoted empty text is not null."""
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(CSV_FIELDS)])
-    raw = spark.read.schema(schema).csv(
-        path,
-        multiLine=True,
-        escape='"',
-        nullValue="\0",  # differs from the empty text, which would else be read as null even in quotes
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    lines = raw.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_modification_time").alias("landed"),
-        F.array(*schema.names).alias("fields"),
-    )
-    is_heading = F.array_contains("fields", "aid")
-    headings = lines.where(is_heading).select("file", F.col("fields").alias("headings")).dropDuplicates(["file"])
-    return lines.where(~F.coalesce(is_heading, F.lit(False))).join(headings, "file")
+    differ and stand in any order. A file's heading line is its first line with two of
+    ``names`` at least; only lines equal to it are left out, so fields may hold any
+    text. A file without one is an error. Quoted fields may hold commas, doubled quotes
+    and line breaks; spaces stay, and a quoted empty text is not null."""
+    ensure_checkpoint_dir(spark)
+    width = CSV_FIELDS
+    while True:
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+        raw = spark.read.schema(schema).csv(
+            path,
+            multiLine=True,
+            escape='"',
+            nullValue="\0",  # differs from the empty text, which would else be read as null even in quotes
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+        lines = raw.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_modification_time").alias("landed"),
+            F.array(*schema.names).alias("fields"),
+            F.monotonically_increasing_id().alias("place"),  # one task reads a file from top to bottom
+        )
+        known = F.size(F.array_intersect("fields", F.array(*map(F.lit, names))))
+        able = lines.where((known >= 2) | F.col("fields")[width - 1].isNotNull())
+        headings = able.groupBy("file").agg(F.min_by("fields", "place").alias("headings")).checkpoint()
+        if headings.where(F.col("headings")[width - 1].isNotNull()).isEmpty():
+            break
+        width *= 4
+    missing = F.raise_error(F.concat(F.lit("no heading line in "), "file")).cast("array<string>")
+    found = lines.drop("place").join(headings, "file", "left").withColumn("headings", F.coalesce("headings", missing))
+    return found.where(~F.col("fields").eqNullSafe(F.col("headings")))
 
 
 def _field(*names: str) -> F.Column:
@@ -203,7 +217,7 @@ def read_stats_csv(spark: SparkSession, path: str) -> DataFrame:
     file's modification time."""
     fields = [_field(header, name).alias(name) for header, name in zip(STATS_CSV_HEADERS, STATS_TEXT_COLUMNS)]
     received = F.coalesce(_field("received_at").try_cast("timestamp"), F.col("landed"))
-    return _csv_lines(spark, path).select(*fields, received.alias("received_at"))
+    return _csv_lines(spark, path, STATS_CSV_HEADERS).select(*fields, received.alias("received_at"))
 
 
 def read_optional_pixels_csv(spark: SparkSession, path: str) -> DataFrame | None:
@@ -211,4 +225,4 @@ def read_optional_pixels_csv(spark: SparkSession, path: str) -> DataFrame | None
     if not path_exists(spark, path):
         return None
     types = {"aid": "string"} | {field.name: field.dataType for field in PIXELS_SCHEMA}
-    return _csv_lines(spark, path).select(*(_field(name).try_cast(kind).alias(name) for name, kind in types.items()))
+    return _csv_lines(spark, path, types).select(*(_field(name).try_cast(kind).alias(name) for name, kind in types.items()))
