@@ -42,3 +42,11 @@ def without(df: DataFrame, *names: str) -> list[Column]:
     """The columns of ``df`` but for ``names`` (any letter case)."""
     gone = {n.lower() for n in names}
     return [F.col(f"`{c.replace('`', '``')}`") for c in df.columns if c.lower() not in gone]
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it (in any letter case)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

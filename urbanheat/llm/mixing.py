@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from urbanheat.llm.common import broadcast_if_small, settled
+from urbanheat.llm.common import broadcast_if_small, settled, without
 from urbanheat.operators.heat_index import global_rank
 
 #: A position has LEVELS groups of LEVEL_BITS bits; each level of histograms resolves one group.
@@ -105,9 +105,11 @@ def draw_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
 def with_repeats(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
     """``rows`` (``source``, ``position``, others) with the columns of ``thresholds``
-    and ``taken_times``, how often the mix takes each row."""
+    and ``taken_times``, how often the mix takes each row. Columns of ``rows`` named
+    like an added one give way to it."""
     drawn = settled(thresholds.withColumnRenamed("source", "own"))
-    joined = rows.join(broadcast_if_small(drawn), F.col("source").eqNullSafe(F.col("own")), "left").drop("own")
+    added = [name for name in thresholds.columns if name != "source"]
+    joined = rows.select(*without(rows, "own", "taken_times", *added)).join(broadcast_if_small(drawn), F.col("source").eqNullSafe(F.col("own")), "left").drop("own")
     extra = (F.col("position") < F.col("threshold")).cast("int")
     return joined.withColumn("taken_times", F.col("repeats") + extra)
 

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbanheat.llm.common import SPACE, settled
+from urbanheat.llm.common import SPACE, settled, without
 
 #: Labelled texts used for training at most.
 TRAINING_ROWS = 20_000
@@ -112,14 +112,14 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     chosen = settled(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     statistics = [column.alias(name) for name, column in text_statistics(F.col("text")).items()]
-    return fit_rules(settled(texts.select("label", *statistics).coalesce(8)))
+    return fit_rules(settled(texts.select("label", *statistics)).coalesce(8))  # few rows; the corpus is read by all tasks
 
 
 def with_quality(documents: DataFrame, model: RuleEnsemble, name: str = "score") -> DataFrame:
     """``documents`` with their quality from 0 to 1 as column ``name``, which replaces
     a column of that name. Null and empty texts are scored like any other."""
     statistics = F.struct(*(column.alias(key) for key, column in text_statistics(F.col("text")).items()))
-    kept = F.struct(*(c for c in documents.columns if c.lower() != name.lower()))
+    kept = F.struct(*without(documents, name))
     # inline() keeps a later filter on the score from computing the statistics once for every rule
     rows = documents.select(kept.alias("row"), F.inline(F.array(statistics)))
     return rows.select("row.*", model.score().alias(name))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from urbanheat.llm.common import settled
+from urbanheat.llm.common import settled, without
 
 CELL_BITS = 15
 POINTS = 64
@@ -67,7 +67,7 @@ def assign_shards(rows: DataFrame, size: Column, key: list[str], shards: int = 2
     by one, an empty table stays empty. Columns of ``rows`` named like an added one
     give way to it. The table is stored once, so pass only the columns needed.
     """
-    kept = [c for c in rows.columns if c.lower() not in ("size", "shard", "slot")]
+    kept = without(rows, "size", "shard", "slot")
     held = settled(
         rows.select(
             F.struct(*kept, size.cast("long").alias("size")).alias("row"),

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from urbanheat.llm.common import SPACE, ascii_lower, settled
 from urbanheat.llm.pieces import filled, overlapping
 
-#: Labelled texts, and words of clean sentences, used for training at most.
-TRAINING_ROWS, CLEAN_WORDS, TOXIC_WORDS = 20_000, 20_000, 500
+#: Labelled texts used for training at most; all their words count.
+TRAINING_ROWS = 20_000
 #: A word counts as toxic when the documents that have it are toxic against odds of e to this power.
 SURPRISE = 11.5
-LANDMARKS = 300
+#: Words that span the approximated kernel: toxic ones, and clean ones (half of them those most like toxic words).
+TOXIC_LANDMARKS, CLEAN_LANDMARKS = 1000, 200
 DECAY = 0.6
 REGULARIZATION = 1e-5
 #: Second and third letter of a subsequence, counted from the first.
@@ -149,22 +150,29 @@ def fit_words(toxic: list[bytes], clean: list[bytes], seed: int = 7) -> tuple[np
     codes, word, _ = word_codes(words)
     alike = subsequence_sums(codes, word, subsequence_weights(toxic, np.ones(len(toxic))))[len(toxic) :]
     hard, any_order = np.argsort(-alike, kind="stable"), np.random.default_rng(seed).permutation(len(clean))
-    third = LANDMARKS // 3
-    landmarks = list(dict.fromkeys(toxic[:third] + [clean[i] for i in (*hard[:third], *any_order[:third])]))
-    kernel = np.stack([subsequence_sums(codes, word, subsequence_weights([mark], np.ones(1))) for mark in landmarks], axis=1)
-    among = kernel[[words.index(mark) for mark in landmarks]]
+    half = CLEAN_LANDMARKS // 2
+    landmarks = list(dict.fromkeys(toxic[:TOXIC_LANDMARKS] + [clean[i] for i in (*hard[:half], *any_order[:half])]))
+    kernel = np.empty((len(words), len(landmarks)), np.float32)
+    for column, mark in zip(kernel.T, landmarks):
+        column[:] = subsequence_sums(codes, word, subsequence_weights([mark], np.ones(1)))
+    place = {text: i for i, text in enumerate(words)}
+    among = kernel[[place[mark] for mark in landmarks]].astype(float)
     values, vectors = np.linalg.eigh((among + among.T) / 2)
     solid = values > 1e-6 * values.max()
     mapping = vectors[:, solid] / np.sqrt(values[solid])
-    points = np.hstack([kernel @ mapping, np.ones((len(words), 1))])
 
     importance = np.repeat([1 / len(toxic), 1 / len(clean)], [len(toxic), len(clean)])
-    ridge = REGULARIZATION * np.diag([*np.ones(points.shape[1] - 1), 1e-3])
-    solution, active = np.zeros(points.shape[1]), np.ones(len(words), bool)
+    size = mapping.shape[1] + 1
+    ridge = REGULARIZATION * np.diag([*np.ones(size - 1), 1e-3])
+    solution, active = np.zeros(size), np.ones(len(words), bool)
     for _ in range(50):
-        near, weight = points[active], importance[active][:, None]
-        solution = np.linalg.solve(ridge + near.T @ (weight * near), near.T @ (weight[:, 0] * target[active]))
-        now = target * (points @ solution) < 1
+        curve, pull = ridge.copy(), np.zeros(size)
+        for rows in np.array_split(np.flatnonzero(active), 1 + active.sum() // 10_000):  # a few words at a time, to save memory
+            near = np.hstack([kernel[rows] @ mapping, np.ones((len(rows), 1))])
+            weighed = near.T * importance[rows]
+            curve, pull = curve + weighed @ near, pull + weighed @ target[rows]
+        solution = np.linalg.solve(curve, pull)
+        now = target * (kernel @ (mapping @ solution[:-1]) + solution[-1]) < 1
         if (now == active).all():
             break
         active = now
@@ -186,8 +194,8 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     usual = counts.agg(F.try_divide(F.sum("toxic"), F.sum(F.col("toxic") + F.col("clean")))).first()[0] or 0.0
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(share / usual) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - usual))).otherwise(0)
-    bad = counts.where((F.col("toxic") > F.col("clean")) & (surprise > SURPRISE)).orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS)
-    good = counts.where("clean > 0 AND toxic <= clean").orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS)
+    bad = counts.where((F.col("toxic") > F.col("clean")) & (surprise > SURPRISE)).orderBy(F.desc("toxic"), "word")
+    good = counts.where("clean > 0 AND toxic <= clean").orderBy(F.xxhash64("word"), "word")
     weights, bias = fit_words(*([r["word"].encode() for r in table.select("word").collect()] for table in (bad, good)))
 
     words_only = ToxicityModel(weights, bias, np.zeros(5))
