@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanheat.llm import decontamination, mixing, packing, quality, simhash
-from urbanheat.llm.common import settled, word_count, without
+from urbanheat.llm.common import free_name, settled, word_count, without
 from urbanheat.session import new_run_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    scored = quality.with_quality(docs, quality.train(docs, labels), "quality_score")
-    return scored.where("quality_score >= 0.5").drop("quality_score")
+    score = free_name(docs, "quality_score")
+    return quality.with_quality(docs, quality.train(docs, labels), score).where(F.col(score) >= 0.5).drop(score)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
