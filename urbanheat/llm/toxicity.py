@@ -26,11 +26,13 @@ from urbanheat.llm.common import SPACE, ascii_lower, settled
 from urbanheat.llm.pieces import filled, overlapping
 
 #: Labelled texts used for training at most; all their words count.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 5_000
 #: A word counts as toxic when the documents that have it are toxic against odds of e to this power.
 SURPRISE = 11.5
 #: Words that span the approximated kernel: toxic ones, and clean ones (half of them those most like toxic words).
 TOXIC_LANDMARKS, CLEAN_LANDMARKS = 1000, 200
+#: Clean words that join a fit at a time.
+ADDED_WORDS = 10_000
 DECAY = 0.6
 REGULARIZATION = 1e-5
 #: Second and third letter of a subsequence, counted from the first.
@@ -140,43 +142,82 @@ def fit_pooling(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_words(toxic: list[bytes], clean: list[bytes], seed: int = 7) -> tuple[np.ndarray, float]:
-    """Subsequence weights and bias of the machine (squared hinge loss, Newton steps)
-    that tells toxic words from clean ones."""
-    if not toxic or not clean:
-        return np.zeros(1 << 15, np.float32), 1.0 if toxic else -1.0
-    words = toxic + clean
-    target = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+def landmark_kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
+    """How alike each of ``words`` is to each landmark."""
     codes, word, _ = word_codes(words)
-    alike = subsequence_sums(codes, word, subsequence_weights(toxic, np.ones(len(toxic))))[len(toxic) :]
-    hard, any_order = np.argsort(-alike, kind="stable"), np.random.default_rng(seed).permutation(len(clean))
-    half = CLEAN_LANDMARKS // 2
-    landmarks = list(dict.fromkeys(toxic[:TOXIC_LANDMARKS] + [clean[i] for i in (*hard[:half], *any_order[:half])]))
     kernel = np.empty((len(words), len(landmarks)), np.float32)
     for column, mark in zip(kernel.T, landmarks):
         column[:] = subsequence_sums(codes, word, subsequence_weights([mark], np.ones(1)))
-    place = {text: i for i, text in enumerate(words)}
-    among = kernel[[place[mark] for mark in landmarks]].astype(float)
-    values, vectors = np.linalg.eigh((among + among.T) / 2)
-    solid = values > 1e-6 * values.max()
-    mapping = vectors[:, solid] / np.sqrt(values[solid])
+    return kernel
 
-    importance = np.repeat([1 / len(toxic), 1 / len(clean)], [len(toxic), len(clean)])
-    size = mapping.shape[1] + 1
-    ridge = REGULARIZATION * np.diag([*np.ones(size - 1), 1e-3])
-    solution, active = np.zeros(size), np.ones(len(words), bool)
+
+def fit_margin(points: np.ndarray, target: np.ndarray, importance: np.ndarray) -> np.ndarray:
+    """Weights, the last one a constant, of the machine (squared hinge loss, Newton
+    steps) that tells ``points`` by their ``target``, 1 or -1."""
+    ridge = REGULARIZATION * np.diag([*np.ones(points.shape[1]), 1e-3])
+    solution, active = np.zeros(len(ridge)), np.ones(len(points), bool)
     for _ in range(50):
-        curve, pull = ridge.copy(), np.zeros(size)
-        for rows in np.array_split(np.flatnonzero(active), 1 + active.sum() // 10_000):  # a few words at a time, to save memory
-            near = np.hstack([kernel[rows] @ mapping, np.ones((len(rows), 1))])
+        curve, pull = ridge.copy(), np.zeros(len(ridge))
+        for rows in np.array_split(np.flatnonzero(active), 1 + active.sum() // 10_000):  # a few at a time, to save memory
+            near = np.hstack([points[rows], np.ones((len(rows), 1))])
             weighed = near.T * importance[rows]
             curve, pull = curve + weighed @ near, pull + weighed @ target[rows]
         solution = np.linalg.solve(curve, pull)
-        now = target * (kernel @ (mapping @ solution[:-1]) + solution[-1]) < 1
+        now = target * (points @ solution[:-1] + solution[-1]) < 1
         if (now == active).all():
             break
         active = now
-    return subsequence_weights(landmarks, mapping @ solution[:-1]), float(solution[-1])
+    return solution
+
+
+def word_margins(words: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
+    """(``word``, ``margin``) of each ``word``."""
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                codes, word, text = word_codes(batch["word"].cast(pa.binary()).to_pylist())
+                margins = subsequence_sums(codes, word, weights) + bias
+                largest = np.maximum.reduceat(margins, np.searchsorted(text, np.arange(batch.num_rows)))
+                yield pa.record_batch([batch["word"], pa.array(largest, pa.float64())], ["word", "margin"])
+
+    return words.select("word").mapInArrow(judged, "word string, margin double")
+
+
+def fit_words(toxic: list[bytes], clean: DataFrame) -> tuple[np.ndarray, float]:
+    """Subsequence weights and bias of the machine that tells ``toxic`` words from all
+    those of ``clean`` (``word``).
+
+    A clean word that the machine already puts far enough on its side does not change
+    it. So the machine is fitted on few clean words, then on those too that it finds
+    too near, until there are no others: the result is that of all words at once.
+    """
+    total = clean.count()
+    if not toxic or not total:
+        return np.zeros(1 << 15, np.float32), 1.0 if toxic else -1.0
+
+    def collected(words: DataFrame) -> list[bytes]:
+        return [row["word"].encode() for row in words.select("word").collect()]
+
+    likeness = subsequence_weights(toxic, np.ones(len(toxic)))
+    alike = collected(word_margins(clean, likeness, 0.0).orderBy(F.desc("margin"), "word").limit(ADDED_WORDS))
+    used = list(dict.fromkeys(alike + collected(clean.orderBy(F.xxhash64("word"), "word").limit(ADDED_WORDS))))
+    half = CLEAN_LANDMARKS // 2
+    landmarks = list(dict.fromkeys(toxic[:TOXIC_LANDMARKS] + used[:half] + used[-half:]))
+    values, vectors = np.linalg.eigh(landmark_kernel(landmarks, landmarks).astype(float))
+    solid = values > 1e-6 * values.max()
+    mapping = (vectors[:, solid] / np.sqrt(values[solid])).astype(np.float32)
+    points, new = landmark_kernel(toxic, landmarks) @ mapping, used
+    while True:
+        points = np.vstack([points, landmark_kernel(new, landmarks) @ mapping])
+        count = len(toxic), len(points) - len(toxic)
+        solution = fit_margin(points, np.repeat([1.0, -1.0], count), np.repeat([1 / len(toxic), 1 / total], count))
+        weights, bias = subsequence_weights(landmarks, mapping @ solution[:-1]), float(solution[-1])
+        near = word_margins(clean, weights, bias).where(F.col("margin") > -1).orderBy(F.desc("margin"), "word").limit(len(used) + ADDED_WORDS)
+        new = sorted(set(collected(near)) - set(used))
+        if not new:
+            return weights, bias
+        used = used + new
 
 
 def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
@@ -195,8 +236,8 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(share / usual) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - usual))).otherwise(0)
     bad = counts.where((F.col("toxic") > F.col("clean")) & (surprise > SURPRISE)).orderBy(F.desc("toxic"), "word")
-    good = counts.where("clean > 0 AND toxic <= clean").orderBy(F.xxhash64("word"), "word")
-    weights, bias = fit_words(*([r["word"].encode() for r in table.select("word").collect()] for table in (bad, good)))
+    good = counts.where("clean > 0 AND toxic <= clean")
+    weights, bias = fit_words([row["word"].encode() for row in bad.collect()], good)
 
     words_only = ToxicityModel(weights, bias, np.zeros(5))
     seen = text_evidence(texts.select(F.col("label").cast("long").alias("key"), "text"), words_only).toPandas()
