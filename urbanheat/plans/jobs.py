@@ -22,6 +22,7 @@ from urbanheat.operators import (
     ingest,
     kpis,
     monthly,
+    pairing,
     pixels,
     quality,
     raster,
@@ -253,6 +254,12 @@ def station_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_validation(s.clean_lst, s.stations)
 
 
+def ndvi_at_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every temperature record with the area's vegetation record nearest in date."""
+    s = Study(spark, data_dir)
+    return pairing.nearest_ndvi(s.clean_lst, s.clean_ndvi)
+
+
 def monthly_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly record per area without gaps: missing measures are interpolated."""
     s = Study(spark, data_dir)

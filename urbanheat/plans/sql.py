@@ -850,3 +850,16 @@ REFERENCE_SQL.update(
         "day_temp_decomposition": DAY_TEMP_DECOMPOSITION_SQL,
     }
 )
+
+NDVI_AT_COMPOSITE_SQL = _stats(
+    """SELECT aid, band, date, lst_celsius, ndvi_date, CAST(date_diff('day', date, ndvi_date) AS INTEGER) AS days_apart, ndvi
+FROM (
+  SELECT l.aid, l.band, l.date, l.lst_celsius, n.ndvi_date, n.ndvi,
+    row_number() OVER (PARTITION BY l.aid, l.band, l.date ORDER BY abs(date_diff('day', l.date, n.ndvi_date)), n.ndvi_date) AS place
+  FROM lst_clean l LEFT JOIN (
+    SELECT aid, date AS ndvi_date, avg(CAST(ndvi_mean AS DOUBLE)) AS ndvi FROM ndvi_clean GROUP BY ALL
+  ) n ON n.aid = l.aid AND abs(date_diff('day', l.date, n.ndvi_date)) <= 16
+)
+WHERE place = 1"""
+)
+REFERENCE_SQL["ndvi_at_composite"] = NDVI_AT_COMPOSITE_SQL
