@@ -17,12 +17,10 @@ from urbanheat.operators.components import connected_components
 from urbanheat.operators.ingest import DAY_BAND, KELVIN_OFFSET, NIGHT_BAND
 from urbanheat.operators.raster import (
     boxed_areas,
-    cell_centres,
     explode_columns,
     in_box,
     source_pixels_in_areas,
-    tile_table,
-    valid_value,
+    valid_centres,
 )
 from urbanheat.session import ensure_checkpoint_dir
 
@@ -30,6 +28,8 @@ PER_DEGREE = 128
 COLUMNS = 360 * PER_DEGREE
 ROWS = 180 * PER_DEGREE
 CELL = ("row", "col")
+#: Rows and columns of cells in a block; the globe has 360 by 720 blocks.
+BLOCK = 64
 
 
 def lattice_cell(lon: Column, lat: Column) -> list[Column]:
@@ -47,14 +47,55 @@ def centre_lat(row: Column) -> Column:
     return F.lit(90) - (row + F.lit(0.5)) / PER_DEGREE
 
 
-def clean_readings(heat_cells: DataFrame, *bands: str) -> DataFrame:
-    """Finite readings of ``bands`` in Celsius (``temp``), repeated rows once.
+def _cell_ranges(areas: DataFrame) -> DataFrame:
+    """Areas with the rows ``_r0`` to ``_r1`` and columns ``_c0`` to ``_c1`` of the
+    cells under their box, with one cell of margin."""
+
+    def clip(c: Column, last: int) -> Column:
+        return F.least(F.greatest(c, F.lit(0)), F.lit(last)).cast("int")
+
+    top, left = lattice_cell(F.col("a_lon_min"), F.col("a_lat_max"))
+    bottom, right = lattice_cell(F.col("a_lon_max"), F.col("a_lat_min"))
+    return boxed_areas(areas).select(
+        "*",
+        clip(top - 1, ROWS - 1).alias("_r0"),
+        clip(bottom + 1, ROWS - 1).alias("_r1"),
+        clip(left - 1, COLUMNS - 1).alias("_c0"),
+        clip(right + 1, COLUMNS - 1).alias("_c1"),
+    )
+
+
+def cells_in_areas(areas: DataFrame) -> DataFrame:
+    """(aid, row, col) of every lattice cell whose centre lies in the area's box."""
+    every = explode_columns(explode_columns(_cell_ranges(areas), "_r0", "_r1", "row"), "_c0", "_c1", "col")
+    return every.where(in_box(centre_lon(F.col("col")), centre_lat(F.col("row")))).select("aid", *CELL)
+
+
+def near_areas(df: DataFrame, areas: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose lattice cell lies in a block that an area's box touches.
+
+    There are at most 259,200 blocks, however many areas, so they are copied to
+    every task and ground without areas is dropped before any shuffle."""
+    ends = ("_r0", "_r1", "_c0", "_c1")
+    touched = _cell_ranges(areas).select(*(F.floor(F.col(c) / BLOCK).cast("int").alias(c) for c in ends)).distinct()
+    blocks = explode_columns(explode_columns(touched, "_r0", "_r1", "_row"), "_c0", "_c1", "_col").select("_row", "_col")
+    here = (F.floor(F.col("row") / BLOCK) == F.col("_row")) & (F.floor(F.col("col") / BLOCK) == F.col("_col"))
+    return df.join(F.broadcast(blocks.distinct()), here, "left_semi")
+
+
+def finite_readings(heat_cells: DataFrame) -> DataFrame:
+    """Readings with a finite ``kelvin`` (double), repeated rows once.
 
     Rows are dealt out by cell, so that the means per cell need no further shuffle."""
     kelvin = F.col("kelvin").cast("double")
-    finite = heat_cells.where(F.col("dataset").isin(*bands) & (F.abs(kelvin) < float("inf")))
-    once = finite.select("granule", "dataset", "date", *CELL, "kelvin").repartition(*CELL).distinct()
-    return once.select("dataset", "date", *CELL, F.round(kelvin - KELVIN_OFFSET, 2).alias("temp"))
+    finite = heat_cells.where(F.abs(kelvin) < float("inf")).select("granule", "dataset", "date", *CELL, kelvin.alias("kelvin"))
+    return finite.repartition(*CELL).distinct()
+
+
+def clean_readings(heat_cells: DataFrame, *bands: str) -> DataFrame:
+    """Finite readings of ``bands`` in Celsius (``temp``), repeated rows once."""
+    once = finite_readings(heat_cells.where(F.col("dataset").isin(*bands)))
+    return once.select("dataset", "date", *CELL, F.round(F.col("kelvin") - KELVIN_OFFSET, 2).alias("temp"))
 
 
 def pixel_heat(heat_cells: DataFrame, cells: DataFrame, grids: DataFrame, areas: DataFrame) -> DataFrame:
@@ -68,7 +109,7 @@ def pixel_heat(heat_cells: DataFrame, cells: DataFrame, grids: DataFrame, areas:
     counted = px.groupBy("aid", built.alias("urban_class"), *lattice_cell(F.col("lon"), F.col("lat"))).agg(
         F.count("*").alias("n")
     )
-    temps = clean_readings(heat_cells, DAY_BAND).groupBy(*CELL).agg(F.avg("temp").alias("temp"))
+    temps = clean_readings(near_areas(heat_cells, areas), DAY_BAND).groupBy(*CELL).agg(F.avg("temp").alias("temp"))
     with_temp = F.sum(F.when(F.col("temp").isNotNull(), F.col("n")).otherwise(0))
     return (
         counted.join(temps, list(CELL), "left")
@@ -81,50 +122,33 @@ def pixel_heat(heat_cells: DataFrame, cells: DataFrame, grids: DataFrame, areas:
     )
 
 
-def cells_in_areas(areas: DataFrame) -> DataFrame:
-    """(aid, row, col) of every lattice cell whose centre lies in the area's box."""
-
-    def clip(c: Column, last: int) -> Column:
-        return F.least(F.greatest(c, F.lit(0)), F.lit(last)).cast("int")
-
-    # The cells under the box's corners with one cell of margin; centres are checked exactly below.
-    top, left = lattice_cell(F.col("a_lon_min"), F.col("a_lat_max"))
-    bottom, right = lattice_cell(F.col("a_lon_max"), F.col("a_lat_min"))
-    boxes = boxed_areas(areas).select(
-        "*",
-        clip(top - 1, ROWS - 1).alias("_r0"),
-        clip(bottom + 1, ROWS - 1).alias("_r1"),
-        clip(left - 1, COLUMNS - 1).alias("_c0"),
-        clip(right + 1, COLUMNS - 1).alias("_c1"),
+def built_ground(cells: DataFrame, grids: DataFrame, areas: DataFrame) -> DataFrame:
+    """Valid raster cells near areas, each once: the lattice cell that holds their
+    centre (``row``, ``col``), their own place (``raster_id``, ``raster_row``,
+    ``raster_col``) and the built-up ``share`` of their ground."""
+    placed = valid_centres(cells, grids).select(
+        *lattice_cell(F.col("lon"), F.col("lat")),
+        "raster_id",
+        F.col("row").alias("raster_row"),
+        F.col("col").alias("raster_col"),
+        "share",
     )
-    every = explode_columns(explode_columns(boxes, "_r0", "_r1", "row"), "_c0", "_c1", "col")
-    return every.where(in_box(centre_lon(F.col("col")), centre_lat(F.col("row")))).select("aid", *CELL)
+    return near_areas(placed, areas).repartition(*CELL).distinct()
 
 
-def built_share(cells: DataFrame, grids: DataFrame) -> DataFrame:
-    """Per lattice cell, the mean built-up share of the valid raster cells in it."""
-    placed = cell_centres(cells.select("raster_id", "row", "col", "value"), grids)
-    placed = placed.join(tile_table(grids, "dx", "dy", "nodata"), "raster_id")
-    placed = placed.where(valid_value(F.col("value"), F.col("nodata")))
-    here = F.struct(*lattice_cell(F.col("lon"), F.col("lat")))
-    placed = placed.select(
-        here["row"].alias("hrow"),
-        here["col"].alias("hcol"),
-        "raster_id",
-        *CELL,
-        (F.col("value").cast("double") / (F.col("dx") * F.col("dy"))).alias("share"),
-    )
-    once = placed.repartition("hrow", "hcol").distinct()
-    return once.groupBy(F.col("hrow").alias("row"), F.col("hcol").alias("col")).agg(F.avg("share").alias("built_share"))
+def area_temperatures(heat_cells: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per area and lattice cell with a day reading, the mean day and night temperature."""
+    day, night = (F.avg(F.when(F.col("dataset") == band, F.col("temp"))) for band in (DAY_BAND, NIGHT_BAND))
+    temps = clean_readings(near_areas(heat_cells, areas), DAY_BAND, NIGHT_BAND).groupBy(*CELL)
+    temps = temps.agg(day.alias("day_temp_C"), night.alias("night_temp_C")).where("day_temp_C IS NOT NULL")
+    return temps.join(cells_in_areas(areas), list(CELL))
 
 
 def heat_map(heat_cells: DataFrame, cells: DataFrame, grids: DataFrame, areas: DataFrame) -> DataFrame:
     """Every lattice cell of each area with a day reading: its mean day and night
     temperature, departure from the area's mean, and built-up share."""
-    day, night = (F.avg(F.when(F.col("dataset") == band, F.col("temp"))) for band in (DAY_BAND, NIGHT_BAND))
-    temps = clean_readings(heat_cells, DAY_BAND, NIGHT_BAND).groupBy(*CELL)
-    temps = temps.agg(day.alias("day_temp_C"), night.alias("night_temp_C")).where("day_temp_C IS NOT NULL")
-    here = temps.join(built_share(cells, grids), list(CELL), "left").join(cells_in_areas(areas), list(CELL))
+    shares = built_ground(cells, grids, areas).groupBy(*CELL).agg(F.avg("share").alias("built_share"))
+    here = area_temperatures(heat_cells, areas).join(shares, list(CELL), "left")
     means = here.groupBy("aid").agg(F.avg("day_temp_C").alias("area_mean"))
     return here.join(means, "aid").select(
         "aid",
@@ -138,6 +162,62 @@ def heat_map(heat_cells: DataFrame, cells: DataFrame, grids: DataFrame, areas: D
     )
 
 
+def sharpened_day_temp(heat_cells: DataFrame, cells: DataFrame, grids: DataFrame, areas: DataFrame) -> DataFrame:
+    """Day temperature of every raster cell: that of its lattice cell, shifted by how
+    much more or less built-up its own ground is.
+
+    The shift per share of built ground is one slope for all areas, fitted on the
+    departures from each area's means. A lattice cell keeps its mean temperature."""
+    ensure_checkpoint_dir(areas.sparkSession)
+    coarse = heat_map(heat_cells, cells, grids, areas).where("built_share IS NOT NULL")
+    coarse = coarse.select("aid", *CELL, "day_temp_C", "built_share").checkpoint()
+    fits = coarse.groupBy("aid").agg(
+        F.regr_sxy("day_temp_C", "built_share").alias("sxy"), F.regr_sxx("day_temp_C", "built_share").alias("sxx")
+    )
+    slope = fits.agg(F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0))).scalar()
+    return (
+        built_ground(cells, grids, areas)
+        .join(coarse, list(CELL))
+        .select(
+            "aid",
+            "raster_id",
+            F.col("raster_row").alias("row"),
+            F.col("raster_col").alias("col"),
+            F.col("row").alias("heat_row"),
+            F.col("col").alias("heat_col"),
+            "day_temp_C",
+            (F.col("day_temp_C") + slope * (F.col("share") - F.col("built_share"))).alias("sharp_temp_C"),
+        )
+    )
+
+
+def raster_statistics(heat_cells: DataFrame, areas: DataFrame) -> DataFrame:
+    """Statistics in kelvin of each area's cells per dataset and date, as a statistics
+    download holds them: moments, quartiles between the nearest two values, and the
+    outermost values within one and a half quartile ranges of the quartiles.
+
+    Quartiles are exact, so the cells under one box and date meet in one task."""
+    values = finite_readings(near_areas(heat_cells, areas)).groupBy("dataset", "date", *CELL).agg(F.avg("kelvin").alias("v"))
+    group = ("aid", "dataset", "date")
+    quartiles = F.percentile("v", F.array(*map(F.lit, (0.25, 0.5, 0.75)))).over(Window.partitionBy(*group))
+    values = values.join(cells_in_areas(areas), list(CELL)).select(*group, "v", quartiles.alias("q"))
+    lower, median, upper = (F.col("q")[i] for i in range(3))
+    reach = (upper - lower) * 1.5
+    return values.groupBy(*group).agg(
+        F.count("*").alias("count"),
+        F.min("v").alias("minimum"),
+        F.max("v").alias("maximum"),
+        F.avg("v").alias("mean"),
+        F.stddev_pop("v").alias("standard_deviation"),
+        F.var_pop("v").alias("variance"),
+        F.max(upper).alias("upper_quartile"),
+        F.max(F.when(F.col("v") <= upper + reach, F.col("v"))).alias("upper_1_5_iqr"),
+        F.max(median).alias("median"),
+        F.min(F.when(F.col("v") >= lower - reach, F.col("v"))).alias("lower_1_5_iqr"),
+        F.max(lower).alias("lower_quartile"),
+    )
+
+
 def heat_patches(heat_cells: DataFrame, areas: DataFrame, threshold: float = HOT_THRESHOLD_C) -> DataFrame:
     """Connected patches of cells at or above ``threshold`` per area and date:
     first cell, size, peak temperature and centre. Neighbours share an edge.
@@ -146,7 +226,7 @@ def heat_patches(heat_cells: DataFrame, areas: DataFrame, threshold: float = HOT
     that touch a run of the row above are linked, and linked runs are one patch,
     so the graph is far smaller than the cells."""
     ensure_checkpoint_dir(areas.sparkSession)
-    hot = clean_readings(heat_cells, DAY_BAND).where(F.col("temp") >= threshold)
+    hot = clean_readings(near_areas(heat_cells, areas), DAY_BAND).where(F.col("temp") >= threshold)
     hot = hot.groupBy("date", *CELL).agg(F.max("temp").alias("temp")).join(cells_in_areas(areas), list(CELL))
     patch = ("aid", "date")
     along = Window.partitionBy(*patch, "row").orderBy("col")

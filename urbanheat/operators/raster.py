@@ -233,6 +233,14 @@ def valid_value(value: Column, nodata: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (nodata.isNull() | (value.cast("double") != nodata))
 
 
+def valid_centres(cells: DataFrame, grids: DataFrame) -> DataFrame:
+    """Delivered cells that hold data, repeated ones included, with their centre
+    (``x``, ``y``, ``lon``, ``lat``) and the built-up ``share`` of their ground."""
+    placed = cell_centres(cells.select(*CELL_KEY, "value"), grids).join(tile_table(grids, "dx", "dy", "nodata"), "raster_id")
+    share = F.col("value").cast("double") / (F.col("dx") * F.col("dy"))
+    return placed.where(valid_value(F.col("value"), F.col("nodata"))).withColumn("share", share).drop("nodata")
+
+
 def all_valid(values: tuple, nodata: Column) -> Column:
     """Every one of the columns ``values`` holds data."""
     return reduce(and_, (valid_value(F.col(v), nodata) for v in values))

@@ -30,6 +30,7 @@ from urbanheat.operators import (
     stations,
     statistics,
     summaries,
+    urban_form,
 )
 from urbanheat.operators.composites import CompositeStore
 from urbanheat.plans import incremental, report
@@ -481,6 +482,24 @@ def heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return heat_cells.heat_map(s.heat_cells, s.cells, s.grids, s.areas)
 
 
+def sharpened_day_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day temperature at 100 m: each 1 km cell's temperature spread over its ground by built-up surface."""
+    s = Study(spark, data_dir)
+    return heat_cells.sharpened_day_temp(s.heat_cells, s.cells, s.grids, s.areas)
+
+
+def built_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Built-up share of the ground around every raster cell."""
+    s = Study(spark, data_dir)
+    return urban_form.built_density(s.cells, s.grids)
+
+
+def built_up_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Built-up share of every square of a web map, from the whole world to city blocks."""
+    s = Study(spark, data_dir)
+    return urban_form.built_up_pyramid(s.cells, s.grids)
+
+
 def heat_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected patches of ground at or above 30 °C per area and composite."""
     s = Study(spark, data_dir)
