@@ -80,10 +80,6 @@ def flag_urban(m2: Column) -> Column:
     return F.when(m2.isNotNull() & ~F.isnan(m2) & (m2 > 0), F.lit(1)).otherwise(F.lit(0))
 
 
-def flag_at_least(value: Column, threshold: float) -> Column:
-    return value >= F.lit(threshold)
-
-
 def is_urban_zone(zone: Column) -> Column:
     return zone.isin(*URBAN_ZONES)
 

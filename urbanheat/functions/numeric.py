@@ -54,11 +54,6 @@ def is_iso_date(text: Column) -> Column:
     return F.coalesce(parse_iso_date(text).isNotNull(), F.lit(False))
 
 
-def round_half_up(c: Column, digits: int) -> Column:
-    """Round half away from zero, as Spark's ``round`` does."""
-    return F.round(c, digits)
-
-
 def round_half_even(c: Column, digits: int) -> Column:
     """Scale, round half to even on the scaled binary value, scale back."""
     scale = float(10**digits)

@@ -88,9 +88,3 @@ def clean_ndvi(current: DataFrame, require_std: bool = False) -> DataFrame:
         parse_float32(F.col("minimum")).alias("ndvi_min"),
         parse_float32(F.col("maximum")).alias("ndvi_max"),
     )
-
-
-def other_band_records(current: DataFrame) -> DataFrame:
-    """Valid LST records of a band other than day or night."""
-    valid = with_reason(current, LST_MEASURES).where(F.col("reason").isNull())
-    return valid.where(~F.col("dataset").isin(*LST_BANDS) | F.col("dataset").isNull())

@@ -50,6 +50,16 @@ def formatted_kpis(kpis: DataFrame, coverage: DataFrame) -> DataFrame:
     )
 
 
+#: Report headings of the zone summary.
+ZONE_HEADINGS = {
+    "aid": "Area",
+    "zone": "Zone",
+    "avg_day_temp_C": "Mean day temperature (°C)",
+    "avg_night_temp_C": "Mean night temperature (°C)",
+    "avg_ndvi": "Mean NDVI",
+}
+
+
 def display_columns(df: DataFrame, headings: dict[str, str]) -> DataFrame:
     """Keep the listed columns, in order, renamed to report headings."""
     return df.select(*[F.col(c).alias(h) for c, h in headings.items()])

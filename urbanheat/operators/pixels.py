@@ -43,11 +43,6 @@ def built_up_pixels(cells: DataFrame, grids: DataFrame, areas: DataFrame) -> Dat
     return px.select("aid", "raster_id", "trow", "tcol", *PIXEL_COLUMNS)
 
 
-def urban_pixels(pixels: DataFrame) -> DataFrame:
-    """Pixels with any built-up surface."""
-    return pixels.where(F.col("is_urban") == 1)
-
-
 def urban_structure(pixels: DataFrame) -> DataFrame:
     """Per (aid, urban_class): pixel_count and mean built_up (2 decimals)."""
     return pixels.groupBy("aid", "urban_class").agg(

@@ -6,10 +6,13 @@ however many readings the area has.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanheat.functions.classify import classify_zone
+from urbanheat.functions.dates import period_key
 from urbanheat.operators.monthly import MONTH_KEY
 
 #: Measure of the gapless record, its flag, and the monthly mean it comes from.
@@ -90,3 +93,50 @@ def decomposition(filled: DataFrame) -> DataFrame:
     return rows.select(
         "aid", "year", "month", "day_temp_C", "trend_C", "seasonal_C", (temp - F.col("trend_C") - F.col("seasonal_C")).alias("remainder_C")
     )
+
+
+def _segment_starts(x: np.ndarray, least: int) -> list[int]:
+    """Where the segments of the cheapest division of ``x`` start (see ``level_breaks``).
+
+    Worked out from the end: the best division from month i on is a first segment
+    up to some month j and the best division from j on."""
+    n = len(x)
+    penalty = 3 * np.log(n) * np.sum(np.diff(x) ** 2) / (2 * max(n - 1, 1))
+    centred = x - x.mean()
+    total, squares = (np.concatenate([[0.0], np.cumsum(v)]) for v in (centred, centred**2))
+    cost, cuts, following = np.zeros(n + 1), np.zeros(n + 1, dtype=int), np.full(n + 1, n)
+    for i in range(n - least, -1, -1):
+        ends = np.array([*range(i + least, n - least + 1), n])
+        deviations = squares[ends] - squares[i] - (total[ends] - total[i]) ** 2 / (ends - i)
+        costs, number = deviations + cost[ends] + penalty * (ends < n), cuts[ends] + (ends < n)
+        level = np.flatnonzero(costs <= costs.min() + 1e-9)
+        best = min(level, key=lambda e: (number[e], ends[e]))
+        cost[i], cuts[i], following[i] = costs[best], number[best], ends[best]
+    starts = [0]
+    while following[starts[-1]] < n:
+        starts.append(int(following[starts[-1]]))
+    return starts
+
+
+def level_breaks(decomposed: DataFrame, least: int = 12) -> DataFrame:
+    """Segments of at least ``least`` months between which an area's temperature level
+    shifted, apart from season: one row per segment.
+
+    Of all divisions the one with the least squared deviations from the segments'
+    means wins, each cut costing a penalty that grows with the noise between
+    successive months. Of equal costs the one with fewer, then earlier cuts wins.
+    An area is one group: its months are few."""
+
+    def segments(area: pd.DataFrame) -> pd.DataFrame:
+        area = area.sort_values("month").reset_index(drop=True)
+        starts = _segment_starts(area["x"].to_numpy(), least)
+        area["segment"] = np.searchsorted(starts, area.index, side="right")
+        found = area.groupby("segment").agg(
+            aid=("aid", "first"), first_month=("month", "first"), last_month=("month", "last"), months=("x", "size"), level_C=("x", "mean")
+        )
+        return found.assign(shift_C=found["level_C"].diff()).reset_index()
+
+    level = (F.col("day_temp_C") - F.col("seasonal_C")).alias("x")
+    months = decomposed.where("seasonal_C IS NOT NULL").select("aid", period_key(F.col("year"), F.col("month")).alias("month"), level)
+    schema = "aid string, segment int, first_month string, last_month string, months bigint, level_C double, shift_C double"
+    return months.groupBy("aid").applyInPandas(segments, schema)

@@ -19,6 +19,7 @@ from urbanheat.operators import (
     forecast,
     heat_cells,
     heat_index,
+    hot_spots,
     ingest,
     kpis,
     monthly,
@@ -26,6 +27,7 @@ from urbanheat.operators import (
     pixels,
     quality,
     raster,
+    restatements,
     series,
     stations,
     statistics,
@@ -36,7 +38,7 @@ from urbanheat.operators.composites import CompositeStore
 from urbanheat.plans import incremental, report
 from urbanheat.plans.study import Study
 from urbanheat.session import ensure_checkpoint_dir, new_run_dir
-from urbanheat.sources.results import write_parquet, write_pixels
+from urbanheat.sources.results import write_parquet, write_pixels, write_stats_csv
 from urbanheat.streaming import deliveries
 
 # ---------------------------------------------------------------------------
@@ -273,6 +275,24 @@ def day_temp_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.decomposition(series.gap_filled(s.lst_monthly, s.ndvi_monthly))
 
 
+def day_temp_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which an area's temperature level shifted for good, apart from season and noise."""
+    return series.level_breaks(day_temp_decomposition(spark, data_dir))
+
+
+def report_restatements(spark: SparkSession, data_dir: str, published_at: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Monthly figures published at a given time (UTC) that later deliveries have changed."""
+    now = Study(spark, data_dir)
+    known = F.col("received_at") < F.to_timestamp(F.lit(f"{published_at} UTC"))
+    then = Study.of_deliveries(spark, now.lst_landing.where(known), now.ndvi_landing.where(known))
+    return restatements.restatements(then.monthly_core, now.monthly_core, published_at)
+
+
+def zone_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone summary under the headings that readers of the report see."""
+    return kpis.display_columns(summaries.zone_summary(Study(spark, data_dir).monthly_core), kpis.ZONE_HEADINGS)
+
+
 def day_temp_forecast(spark: SparkSession, data_dir: str, year: int = 2024, out_dir: str | None = None) -> DataFrame:
     """Day temperatures of ``year`` predicted from earlier years, next to the usual value.
 
@@ -500,6 +520,25 @@ def built_up_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     return urban_form.built_up_pyramid(s.cells, s.grids)
 
 
+def heat_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells whose surroundings are hotter than chance explains, with false alarms held to 5%."""
+    s = Study(spark, data_dir)
+    return hot_spots.heat_significance(s.heat_cells, s.areas)
+
+
+def raster_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Area statistics made from temperature rasters, for areas without a statistics download.
+
+    They are written to ``out_dir`` (a fresh folder under the shared checkpoint folder
+    when not given), as Parquet and as a CSV export that the report run reads."""
+    run = (out_dir or new_run_dir(spark, "raster_statistics")).rstrip("/")
+    s = Study(spark, data_dir)
+    write_parquet(heat_cells.raster_statistics(s.heat_cells, s.areas), f"{run}/statistics")
+    stats = spark.read.parquet(f"{run}/statistics")
+    write_stats_csv(stats, f"{run}/csv")
+    return stats
+
+
 def heat_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected patches of ground at or above 30 °C per area and composite."""
     s = Study(spark, data_dir)

@@ -863,3 +863,66 @@ FROM (
 WHERE place = 1"""
 )
 REFERENCE_SQL["ndvi_at_composite"] = NDVI_AT_COMPOSITE_SQL
+
+_VALID_CELLS = f"""centres AS ({PIXEL_CENTRES_SQL}), valid AS (
+  SELECT raster_id, "row", col, lon, lat, CAST(value AS DOUBLE) AS value, dx * dy AS ground
+  FROM centres JOIN (SELECT DISTINCT ON (raster_id, "row", col) * FROM raster_cells) USING (raster_id, "row", col)
+    JOIN raster_grids USING (raster_id)
+  WHERE NOT {_isnan("value")} AND (nodata IS NULL OR CAST(value AS DOUBLE) <> nodata))"""
+
+BUILT_UP_PYRAMID_SQL = f"""WITH {_VALID_CELLS}
+SELECT CAST(zoom AS INTEGER) AS zoom, CAST(floor((lon + 180) / 360 * 2 ** zoom) AS INTEGER) AS tile_x,
+  CAST(floor((1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2 * 2 ** zoom) AS INTEGER) AS tile_y,
+  count(*) AS cells, sum(value) / 1e6 AS built_km2, sum(value) / sum(ground) AS built_share
+FROM valid, range(17) AS zooms(zoom) WHERE abs(lat) <= 85.0511 GROUP BY 1, 2, 3"""
+
+SHARPENED_DAY_TEMP_SQL = f"""WITH {_VALID_CELLS},
+coarse AS (SELECT aid, "row" AS heat_row, col AS heat_col, day_temp_C, built_share FROM ({HEAT_MAP_SQL}) WHERE built_share IS NOT NULL),
+departures AS (
+  SELECT day_temp_C - avg(day_temp_C) OVER w AS t, built_share - avg(built_share) OVER w AS b FROM coarse WINDOW w AS (PARTITION BY aid)),
+slope AS (SELECT CASE WHEN sum(b * b) > 0 THEN sum(t * b) / sum(b * b) ELSE 0 END AS k FROM departures)
+SELECT aid, raster_id, "row", col, heat_row, heat_col, day_temp_C, day_temp_C + k * (value / ground - built_share) AS sharp_temp_C
+FROM valid JOIN coarse ON heat_row = {_HEAT_ROW} AND heat_col = {_HEAT_COL}, slope"""
+
+RASTER_STATISTICS_SQL = f"""WITH means AS (
+  SELECT dataset, date, "row", col, avg(CAST(kelvin AS DOUBLE)) AS v
+  FROM (SELECT DISTINCT * FROM heat_cells WHERE isfinite(kelvin) AND NOT {_isnan("kelvin")}) GROUP BY ALL),
+placed AS (
+  SELECT aid, dataset, date, v FROM means JOIN areas
+    ON (col + 0.5) / 128 - 180 BETWEEN lon_min AND lon_max AND 90 - ("row" + 0.5) / 128 BETWEEN lat_min AND lat_max),
+quartiles AS (
+  SELECT aid, dataset, date, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS q2, quantile_cont(v, 0.75) AS q3
+  FROM placed GROUP BY ALL)
+SELECT aid, dataset, date, count(*) AS count, min(v) AS minimum, max(v) AS maximum, avg(v) AS mean,
+  stddev_pop(v) AS standard_deviation, var_pop(v) AS variance, any_value(q3) AS upper_quartile,
+  max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_1_5_iqr, any_value(q2) AS median,
+  min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_1_5_iqr, any_value(q1) AS lower_quartile
+FROM placed JOIN quartiles USING (aid, dataset, date) GROUP BY aid, dataset, date"""
+
+_MONTHS = _stats("SELECT aid, year, month, avg_lst_day, avg_lst_night, avg_ndvi, zone FROM monthly")
+_PUBLISHED = "TIMESTAMPTZ '2024-01-01 00:00:00+00'"
+
+REPORT_RESTATEMENTS_SQL = f"""WITH lst_then AS (SELECT * FROM lst_stats WHERE received_at < {_PUBLISHED}),
+ndvi_then AS (SELECT * FROM ndvi_stats WHERE received_at < {_PUBLISHED}),
+p AS ({_MONTHS.replace("lst_stats", "lst_then").replace("ndvi_stats", "ndvi_then")}), c AS ({_MONTHS})
+SELECT aid, year, month,
+  CASE WHEN p.year IS NULL THEN 'added' WHEN c.year IS NULL THEN 'removed' ELSE 'changed' END AS status,
+  p.avg_lst_day AS published_day_C, c.avg_lst_day AS current_day_C, p.avg_lst_night AS published_night_C,
+  c.avg_lst_night AS current_night_C, p.avg_ndvi AS published_ndvi, c.avg_ndvi AS current_ndvi,
+  p.zone AS published_zone, c.zone AS current_zone
+FROM p FULL JOIN c USING (aid, year, month)
+WHERE year < 2024 AND (p.year IS NULL OR c.year IS NULL OR p.avg_lst_day IS DISTINCT FROM c.avg_lst_day
+  OR p.avg_lst_night IS DISTINCT FROM c.avg_lst_night OR p.avg_ndvi IS DISTINCT FROM c.avg_ndvi OR p.zone IS DISTINCT FROM c.zone)"""
+
+ZONE_REPORT_TABLE_SQL = f"""SELECT aid AS "Area", zone AS "Zone", avg_day_temp_C AS "Mean day temperature (°C)",
+  avg_night_temp_C AS "Mean night temperature (°C)", avg_ndvi AS "Mean NDVI" FROM ({ZONE_SUMMARY_SQL})"""
+
+REFERENCE_SQL.update(
+    {
+        "built_up_pyramid": BUILT_UP_PYRAMID_SQL,
+        "sharpened_day_temp": SHARPENED_DAY_TEMP_SQL,
+        "raster_statistics": RASTER_STATISTICS_SQL,
+        "report_restatements": REPORT_RESTATEMENTS_SQL,
+        "zone_report_table": ZONE_REPORT_TABLE_SQL,
+    }
+)

@@ -10,9 +10,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from urbanheat.session import ensure_checkpoint_dir, list_names, move_file, path_exists, remove_own_dir
+from urbanheat.sources.tables import STATS_CSV_HEADERS, STATS_TEXT_COLUMNS
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
@@ -36,6 +38,17 @@ def write_pixels(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         w.parquet(path)
 
 
+def write_stats_csv(stats: DataFrame, path: str) -> None:
+    """Area statistics (see ``heat_cells.raster_statistics``) as headered CSV files with the
+    columns of a statistics download, which ``read_stats_csv`` and the report run read."""
+    derived = {
+        "file_name": F.concat_ws("_", "dataset", F.date_format("date", "yyyyDDD"), "aid"),
+        "range": F.format_string("(%s,%s)", F.col("minimum").cast("string"), F.col("maximum").cast("string")),
+    }
+    columns = [derived.get(c, F.col(c)).alias(heading) for c, heading in zip(STATS_TEXT_COLUMNS, STATS_CSV_HEADERS)]
+    stats.select(*columns).write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+
+
 def _single_part(df: DataFrame, order) -> DataFrame:
     """All rows in one partition, for a single writer. They are computed and sorted in
     parallel and kept in the checkpoint folder; the writer only copies one sorted
