@@ -39,7 +39,7 @@ from urbanheat.plans import incremental, report
 from urbanheat.plans.study import Study
 from urbanheat.session import ensure_checkpoint_dir, new_run_dir
 from urbanheat.sources.results import write_parquet, write_pixels, write_stats_csv
-from urbanheat.streaming import deliveries
+from urbanheat.streaming import deliveries, heatwaves
 
 # ---------------------------------------------------------------------------
 # Landing, current composites and ingest
@@ -631,3 +631,9 @@ def late_composites_stream(spark: SparkSession, data_dir: str, root: str | None
     root = root or new_run_dir(spark, "late_composites_stream")
     keeper = deliveries.late_composites(spark, deliveries.table_files(data_dir, "lst_stats"), root)
     return keeper.closed_means()
+
+
+def heatwave_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Runs of three or more hot days at a weather station, from its readings as a stream."""
+    root = (root or new_run_dir(spark, "heatwave_stream")).rstrip("/")
+    return heatwaves.heat_waves(heatwaves.keep_hot_days(spark, deliveries.table_files(data_dir, "stations"), root))

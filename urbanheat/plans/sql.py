@@ -926,3 +926,11 @@ REFERENCE_SQL.update(
         "zone_report_table": ZONE_REPORT_TABLE_SQL,
     }
 )
+
+HEATWAVE_STREAM_SQL = """WITH hot AS (
+  SELECT DISTINCT station_id, aid, day, air_max FROM stations WHERE air_max >= 30 AND isfinite(air_max)),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INTEGER) AS run FROM hot)
+SELECT station_id, min(day) AS first_day, arg_min(aid, day) AS aid, max(day) AS last_day, count(*) AS days,
+  max(air_max) AS peak_C, avg(air_max) AS mean_C
+FROM runs GROUP BY station_id, run HAVING count(*) >= 3"""
+REFERENCE_SQL["heatwave_stream"] = HEATWAVE_STREAM_SQL
