@@ -36,6 +36,10 @@ def test_export_report_writes_named_files_and_manifest(spark, scratch):
     got = back["monthly"].toPandas()
     want = jobs.monthly_analysis(spark, folder).toPandas()
     assert compare_frames(got, want, rel=1e-12) == []
+    # Summaries run from the hottest row of all areas to the coolest.
+    for name, label in (("seasonal", "season"), ("zone", "zone")):
+        rows = [(-r.avg_day_temp_C, r.aid, r[label]) for r in back[name].collect() if r.avg_day_temp_C is not None]
+        assert rows == sorted(rows) and len({aid for _, aid, _ in rows}) > 1
     # A rerun on the same folder replaces the files.
     again = {r.table: r.rows for r in report.export_report(spark, folder, out).collect()}
     assert again == manifest
@@ -76,7 +80,7 @@ def test_export_report_v1_writes_folders(spark, scratch):
         parts = [n for n in os.listdir(os.path.join(out, stem)) if n.startswith("part-")]
         assert len(parts) == 1
     seasons = report.reload_report(spark, out)["seasonal"].collect()
-    keys = [(r.aid, r.season) for r in seasons]
+    keys = [(r.season, r.aid) for r in seasons]
     assert keys == sorted(keys)
     assert "ghsl_urban_pct" not in report.reload_report(spark, out)["monthly"].columns
 
