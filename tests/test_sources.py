@@ -91,3 +91,13 @@ def test_stats_csv_without_headings_is_an_error(spark, scratch):
         f.write("one,aid9001,x,1\n")
     with pytest.raises(Exception, match="no heading line"):
         tables.read_stats_csv(spark, scratch).collect()
+
+
+def test_csv_rows_are_read_only_as_wide_as_their_headings(spark, scratch):
+    # Made-up pixels.
+    path = os.path.join(scratch, "pixels.csv")
+    with open(path, "w") as f:
+        f.write("built_up,aid,is_urban\n12.5,a,1\n0.0,b,0,more\n")
+    px = tables.read_optional_pixels_csv(spark, path)
+    assert {(r.aid, r.built_up, r.is_urban, r.lon) for r in px.collect()} == {("a", 12.5, 1, None), ("b", 0.0, 0, None)}
+    assert "_c5" not in px._jdf.queryExecution().executedPlan().toString()
