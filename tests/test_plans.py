@@ -1,5 +1,7 @@
 """Physical-plan properties that keep the jobs fast at scale."""
 
+import re
+
 import pytest
 
 from tests.helpers import data_dir
@@ -66,3 +68,11 @@ def test_latest_delivery_combines_before_the_shuffle(spark):
     plan = current._jdf.queryExecution().executedPlan().toString()
     below_exchange = plan.split("Exchange hashpartitioning(aid")[-1]
     assert "partial_max" in below_exchange and "partial_min" in below_exchange
+
+
+@pytest.mark.parametrize("name", ["source_pixels", "reproject_nearest", "urban_coverage"])
+def test_raster_rows_are_shuffled_whole(spark, name):
+    # Wanted cells are found from the rows they span, so no list of them is shuffled.
+    plan = _plan(spark, name)
+    assert re.search(r"hashpartitioning\(raster_id#\d+, row#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\([^)]*\bt?col#", plan)
