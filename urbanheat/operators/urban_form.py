@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbanheat.operators.raster import CELL_KEY, tile_table, valid_centres, valid_value
+from urbanheat.operators.raster import CELL_KEY, deal_cells, tile_table, valid_centres, valid_value
 
 #: Side of the squares of ground that are worked on at a time, in metres.
 BLOCK_M = 25_600.0
@@ -93,9 +93,9 @@ def built_up_pyramid(cells: DataFrame, grids: DataFrame) -> DataFrame:
     """Per square of the web map at zooms 0 to 16: its valid cells, their built
     surface (km²) and the built-up share of their ground.
 
-    Cells are shuffled once, by the zoom-10 square they lie in. There they are
-    summed to the finest squares and these to all coarser ones, so only sums of
-    the few squares that reach beyond are merged in the second shuffle."""
+    Cells are shuffled once, by raster row, and each row is summed to the finest
+    squares. These sums meet by the zoom-10 square they lie in, where all coarser
+    squares follow, so only the few that reach beyond are merged in a last shuffle."""
     placed = valid_centres(cells, grids).where(F.abs("lat") <= MAX_LATITUDE)
     lat, size = F.radians("lat"), F.lit(2.0**MAX_ZOOM)
     placed = placed.select(
@@ -106,12 +106,13 @@ def built_up_pyramid(cells: DataFrame, grids: DataFrame) -> DataFrame:
         (F.col("dx") * F.col("dy")).alias("ground"),
     )
     region = [F.shiftright(c, MAX_ZOOM - 10).alias(f"region_{c}") for c in ("tile_x", "tile_y")]
-    placed = placed.select("*", *region).repartition("region_tile_x", "region_tile_y").distinct()
 
     def sums(number: Column) -> list[Column]:
         return [number.alias("cells"), F.sum("value").alias("value"), F.sum("ground").alias("ground")]
 
-    finest = placed.groupBy("region_tile_x", "region_tile_y", "tile_x", "tile_y").agg(*sums(F.count("*")))
+    strips = deal_cells(placed, grids, "raster_id", "row").distinct().groupBy("raster_id", "row", "tile_x", "tile_y").agg(*sums(F.count("*")))
+    regions = strips.select("*", *region).repartition("region_tile_x", "region_tile_y")
+    finest = regions.groupBy("region_tile_x", "region_tile_y", "tile_x", "tile_y").agg(*sums(F.sum("cells")))
     zoomed = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(MAX_ZOOM))))
     square = [F.expr(f"shiftright({c}, {MAX_ZOOM} - zoom)").alias(c) for c in ("tile_x", "tile_y")]
     return (
