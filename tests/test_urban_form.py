@@ -199,3 +199,10 @@ def test_restated_months_by_hand(spark):
     assert {(r.month, r.status) for r in got} == {(2, "removed"), (3, "changed"), (4, "added")}
     changed = next(r for r in got if r.month == 3)
     assert (changed.published_night_C, changed.current_night_C) == (None, 15.0)
+
+
+def test_more_readings_make_more_tasks(spark, monkeypatch):
+    readings = spark.createDataFrame([("g", "LST_Day_1km", DAY, 101, col, 300.0) for col in range(200)], READINGS)
+    areas = spark.createDataFrame([box("a", (100, 102), (0, 200))], AREAS)
+    monkeypatch.setattr(heat_cells, "TASK_READINGS", 2)
+    assert heat_cells.finite_readings(readings, areas).rdd.getNumPartitions() == 100

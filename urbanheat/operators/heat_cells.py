@@ -8,6 +8,8 @@ Readings, built-up cells and areas then meet in equi-joins on (row, col).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from urbanheat.operators.raster import (
     boxed_areas,
     explode_columns,
     in_box,
+    parallelism,
     source_pixels_in_areas,
     valid_centres,
 )
@@ -30,6 +33,8 @@ ROWS = 180 * PER_DEGREE
 CELL = ("row", "col")
 #: Rows and columns of cells in a block; the globe has 360 by 720 blocks.
 BLOCK = 64
+#: Readings for one task after a shuffle; more readings make more tasks, not larger ones.
+TASK_READINGS = 1_000_000
 
 
 def lattice_cell(lon: Column, lat: Column) -> list[Column]:
@@ -83,18 +88,24 @@ def near_areas(df: DataFrame, areas: DataFrame) -> DataFrame:
     return df.join(F.broadcast(blocks.distinct()), here, "left_semi")
 
 
-def finite_readings(heat_cells: DataFrame) -> DataFrame:
-    """Readings with a finite ``kelvin`` (double), repeated rows once.
+def task_count(heat_cells: DataFrame) -> int:
+    """Tasks to deal readings to, so that the memory of one does not grow with their number."""
+    return max(parallelism(heat_cells), math.ceil(heat_cells.count() / TASK_READINGS))
+
+
+def finite_readings(heat_cells: DataFrame, areas: DataFrame) -> DataFrame:
+    """Readings near areas with a finite ``kelvin`` (double), repeated rows once.
 
     Rows are dealt out by cell, so that the means per cell need no further shuffle."""
     kelvin = F.col("kelvin").cast("double")
-    finite = heat_cells.where(F.abs(kelvin) < float("inf")).select("granule", "dataset", "date", *CELL, kelvin.alias("kelvin"))
-    return finite.repartition(*CELL).distinct()
+    finite = near_areas(heat_cells, areas).where(F.abs(kelvin) < float("inf"))
+    finite = finite.select("granule", "dataset", "date", *CELL, kelvin.alias("kelvin"))
+    return finite.repartition(task_count(heat_cells), *CELL).distinct()
 
 
-def clean_readings(heat_cells: DataFrame, *bands: str) -> DataFrame:
-    """Finite readings of ``bands`` in Celsius (``temp``), repeated rows once."""
-    once = finite_readings(heat_cells.where(F.col("dataset").isin(*bands)))
+def clean_readings(heat_cells: DataFrame, areas: DataFrame, *bands: str) -> DataFrame:
+    """Finite readings of ``bands`` near areas in Celsius (``temp``), repeated rows once."""
+    once = finite_readings(heat_cells.where(F.col("dataset").isin(*bands)), areas)
     return once.select("dataset", "date", *CELL, F.round(F.col("kelvin") - KELVIN_OFFSET, 2).alias("temp"))
 
 
@@ -109,7 +120,7 @@ def pixel_heat(heat_cells: DataFrame, cells: DataFrame, grids: DataFrame, areas:
     counted = px.groupBy("aid", built.alias("urban_class"), *lattice_cell(F.col("lon"), F.col("lat"))).agg(
         F.count("*").alias("n")
     )
-    temps = clean_readings(near_areas(heat_cells, areas), DAY_BAND).groupBy(*CELL).agg(F.avg("temp").alias("temp"))
+    temps = clean_readings(heat_cells, areas, DAY_BAND).groupBy(*CELL).agg(F.avg("temp").alias("temp"))
     with_temp = F.sum(F.when(F.col("temp").isNotNull(), F.col("n")).otherwise(0))
     return (
         counted.join(temps, list(CELL), "left")
@@ -139,7 +150,7 @@ def built_ground(cells: DataFrame, grids: DataFrame, areas: DataFrame) -> DataFr
 def area_temperatures(heat_cells: DataFrame, areas: DataFrame) -> DataFrame:
     """Per area and lattice cell with a day reading, the mean day and night temperature."""
     day, night = (F.avg(F.when(F.col("dataset") == band, F.col("temp"))) for band in (DAY_BAND, NIGHT_BAND))
-    temps = clean_readings(near_areas(heat_cells, areas), DAY_BAND, NIGHT_BAND).groupBy(*CELL)
+    temps = clean_readings(heat_cells, areas, DAY_BAND, NIGHT_BAND).groupBy(*CELL)
     temps = temps.agg(day.alias("day_temp_C"), night.alias("night_temp_C")).where("day_temp_C IS NOT NULL")
     return temps.join(cells_in_areas(areas), list(CELL))
 
@@ -197,10 +208,11 @@ def raster_statistics(heat_cells: DataFrame, areas: DataFrame) -> DataFrame:
     outermost values within one and a half quartile ranges of the quartiles.
 
     Quartiles are exact, so the cells under one box and date meet in one task."""
-    values = finite_readings(near_areas(heat_cells, areas)).groupBy("dataset", "date", *CELL).agg(F.avg("kelvin").alias("v"))
+    values = finite_readings(heat_cells, areas).groupBy("dataset", "date", *CELL).agg(F.avg("kelvin").alias("v"))
     group = ("aid", "dataset", "date")
     quartiles = F.percentile("v", F.array(*map(F.lit, (0.25, 0.5, 0.75)))).over(Window.partitionBy(*group))
-    values = values.join(cells_in_areas(areas), list(CELL)).select(*group, "v", quartiles.alias("q"))
+    values = values.join(cells_in_areas(areas), list(CELL)).select(*group, "v").repartition(task_count(heat_cells), *group)
+    values = values.select(*group, "v", quartiles.alias("q"))
     lower, median, upper = (F.col("q")[i] for i in range(3))
     reach = (upper - lower) * 1.5
     return values.groupBy(*group).agg(
@@ -226,7 +238,7 @@ def heat_patches(heat_cells: DataFrame, areas: DataFrame, threshold: float = HOT
     that touch a run of the row above are linked, and linked runs are one patch,
     so the graph is far smaller than the cells."""
     ensure_checkpoint_dir(areas.sparkSession)
-    hot = clean_readings(near_areas(heat_cells, areas), DAY_BAND).where(F.col("temp") >= threshold)
+    hot = clean_readings(heat_cells, areas, DAY_BAND).where(F.col("temp") >= threshold)
     hot = hot.groupBy("date", *CELL).agg(F.max("temp").alias("temp")).join(cells_in_areas(areas), list(CELL))
     patch = ("aid", "date")
     along = Window.partitionBy(*patch, "row").orderBy("col")
