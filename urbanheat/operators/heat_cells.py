@@ -19,6 +19,7 @@ from urbanheat.operators.components import connected_components
 from urbanheat.operators.ingest import DAY_BAND, KELVIN_OFFSET, NIGHT_BAND
 from urbanheat.operators.raster import (
     boxed_areas,
+    deal_cells,
     explode_columns,
     in_box,
     parallelism,
@@ -133,10 +134,11 @@ def pixel_heat(heat_cells: DataFrame, cells: DataFrame, grids: DataFrame, areas:
     )
 
 
-def built_ground(cells: DataFrame, grids: DataFrame, areas: DataFrame) -> DataFrame:
+def built_ground(cells: DataFrame, grids: DataFrame, areas: DataFrame, *by: str) -> DataFrame:
     """Valid raster cells near areas, each once: the lattice cell that holds their
     centre (``row``, ``col``), their own place (``raster_id``, ``raster_row``,
-    ``raster_col``) and the built-up ``share`` of their ground."""
+    ``raster_col``) and the built-up ``share`` of their ground. They are dealt out
+    to tasks by the columns ``by``."""
     placed = valid_centres(cells, grids).select(
         *lattice_cell(F.col("lon"), F.col("lat")),
         "raster_id",
@@ -144,7 +146,7 @@ def built_ground(cells: DataFrame, grids: DataFrame, areas: DataFrame) -> DataFr
         F.col("col").alias("raster_col"),
         "share",
     )
-    return near_areas(placed, areas).repartition(*CELL).distinct()
+    return deal_cells(near_areas(placed, areas), grids, *by).distinct()
 
 
 def area_temperatures(heat_cells: DataFrame, areas: DataFrame) -> DataFrame:
@@ -158,7 +160,8 @@ def area_temperatures(heat_cells: DataFrame, areas: DataFrame) -> DataFrame:
 def heat_map(heat_cells: DataFrame, cells: DataFrame, grids: DataFrame, areas: DataFrame) -> DataFrame:
     """Every lattice cell of each area with a day reading: its mean day and night
     temperature, departure from the area's mean, and built-up share."""
-    shares = built_ground(cells, grids, areas).groupBy(*CELL).agg(F.avg("share").alias("built_share"))
+    ground = built_ground(cells, grids, areas, "raster_id", "raster_row")
+    shares = ground.groupBy(*CELL).agg(F.avg("share").alias("built_share"))
     here = area_temperatures(heat_cells, areas).join(shares, list(CELL), "left")
     means = here.groupBy("aid").agg(F.avg("day_temp_C").alias("area_mean"))
     return here.join(means, "aid").select(
@@ -187,7 +190,7 @@ def sharpened_day_temp(heat_cells: DataFrame, cells: DataFrame, grids: DataFrame
     )
     slope = fits.agg(F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0))).scalar()
     return (
-        built_ground(cells, grids, areas)
+        built_ground(cells, grids, areas, *CELL)
         .join(coarse, list(CELL))
         .select(
             "aid",
