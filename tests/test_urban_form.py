@@ -206,3 +206,10 @@ def test_more_readings_make_more_tasks(spark, monkeypatch):
     areas = spark.createDataFrame([box("a", (100, 102), (0, 200))], AREAS)
     monkeypatch.setattr(heat_cells, "TASK_READINGS", 2)
     assert heat_cells.finite_readings(readings, areas).rdd.getNumPartitions() == 100
+
+
+def test_more_hot_spot_cells_make_more_tasks(spark, monkeypatch):
+    readings = spark.createDataFrame([("g", "LST_Day_1km", DAY, 101, col, 300.0 + col % 7) for col in range(200)], READINGS)
+    areas = spark.createDataFrame([box("a", (101, 101), (0, 199))], AREAS)
+    monkeypatch.setattr(heat_cells, "TASK_READINGS", 2)
+    assert hot_spots.heat_significance(readings, areas).rdd.getNumPartitions() == 100

@@ -35,7 +35,7 @@ CELL = ("row", "col")
 #: Rows and columns of cells in a block; the globe has 360 by 720 blocks.
 BLOCK = 64
 #: Readings for one task after a shuffle; more readings make more tasks, not larger ones.
-TASK_READINGS = 1_000_000
+TASK_READINGS = 500_000
 
 
 def lattice_cell(lon: Column, lat: Column) -> list[Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from urbanheat.operators.heat_cells import CELL, area_temperatures
+from urbanheat.operators.heat_cells import CELL, area_temperatures, task_count
 from urbanheat.session import ensure_checkpoint_dir
 
 
@@ -19,16 +19,19 @@ def upper_tail(z: pd.Series) -> pd.Series:
     return z.map(lambda v: math.erfc(v / math.sqrt(2)) / 2, na_action="ignore")
 
 
-def neighbourhoods(temps: DataFrame) -> DataFrame:
+def neighbourhoods(temps: DataFrame, tasks: int) -> DataFrame:
     """Cells of each area (aid, row, col, value) with the number ``w`` and the sum ``total``
     of the area's cells at most one row and one column away.
 
     Each cell is first added to its own column in the rows above and below, which
-    also makes a place where the area lacks a cell; then three columns are summed."""
+    also makes a place where the area lacks a cell; then three columns are summed.
+    Both are done where an area's row of cells was dealt to, one of ``tasks`` tasks."""
     value = F.when(F.col("step") == 0, F.col("value"))
+    steps = temps.select("aid", *CELL, "value", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("step"))
     columns = (
-        temps.select("aid", *CELL, "value", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("step"))
-        .groupBy("aid", (F.col("row") + F.col("step")).alias("row"), "col")
+        steps.withColumn("row", F.col("row") + F.col("step"))
+        .repartition(tasks, "aid", "row")
+        .groupBy("aid", *CELL)
         .agg(F.max(value).alias("own"), F.count("*").alias("w"), F.sum("value").alias("total"))
     )
     beside = Window.partitionBy("aid", "row").orderBy("col").rangeBetween(-1, 1)
@@ -66,10 +69,11 @@ def heat_significance(heat_cells: DataFrame, areas: DataFrame, rate: float = 0.0
         F.stddev_pop("day_temp_C").alias("s"),
         (F.min("day_temp_C") < F.max("day_temp_C")).alias("varied"),
     )
+    spread = F.broadcast(spread)  # one row for each area
     departures = temps.join(spread, "aid").select("aid", *CELL, (F.col("day_temp_C") - F.col("mean")).alias("value"))
     n, w = F.col("n"), F.col("w")
     z = F.when(F.col("varied") & (w < n), F.col("total") / (F.col("s") * F.sqrt(w * (n - w) / (n - 1))))
-    scored = neighbourhoods(departures).join(spread, "aid").select("aid", *CELL, z.alias("z"))
+    scored = neighbourhoods(departures, task_count(temps)).join(spread, "aid").select("aid", *CELL, z.alias("z"))
     scored = scored.withColumn("p_value", F.when(F.col("z").isNotNull(), upper_tail("z"))).checkpoint()
     hot = F.coalesce(F.col("p_value") <= discovery_limit(scored, rate), F.lit(False))
     return scored.withColumn("is_hot", hot)
