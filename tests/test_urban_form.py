@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_ground import AREAS, DAY, READINGS, box
-from urbanheat.operators import heat_cells, hot_spots, restatements, series, urban_form
+from urbanheat.operators import heat_cells, hot_spots, raster, restatements, series, urban_form
 from urbanheat.sources.results import write_stats_csv
 from urbanheat.sources.tables import CELLS_SCHEMA, GRIDS_SCHEMA, read_stats_csv
 
@@ -213,3 +213,32 @@ def test_more_hot_spot_cells_make_more_tasks(spark, monkeypatch):
     areas = spark.createDataFrame([box("a", (101, 101), (0, 199))], AREAS)
     monkeypatch.setattr(heat_cells, "TASK_READINGS", 2)
     assert hot_spots.heat_significance(readings, areas).rdd.getNumPartitions() == 100
+
+
+@pytest.mark.parametrize("find", [raster.source_pixels_in_areas, raster.target_pixels_in_areas])
+def test_raster_cells_beside_areas_are_not_shuffled(spark, monkeypatch, find):
+    """Two small areas at opposite corners of a tile: neither the ground between their rows nor that between their columns."""
+    grids = spark.createDataFrame([grid("t", 400, 400, 5_000_000.0, 3_020_000.0)], GRIDS_SCHEMA)
+    cells = spark.range(160_000).selectExpr("'t' raster_id", "int(id div 400) row", "int(id % 400) col", "float(1) value")
+    corners = raster.pixel_centres(cells, grids).where("(row, col) IN ((20, 20), (379, 379))").collect()
+    areas = spark.createDataFrame([(f"a{c.row}", c.lon - 0.05, c.lon + 0.05, c.lat - 0.05, c.lat + 0.05) for c in corners], AREAS)
+    shuffled, distinct_cells = [], raster.distinct_cells
+
+    def counted(some, *rest):
+        shuffled.append(some.count())
+        return distinct_cells(some, *rest)
+
+    monkeypatch.setattr(raster, "distinct_cells", counted)
+    pixels = find(cells, grids, areas).groupBy("aid").count().collect()
+    assert len(pixels) == 2 and sum(p["count"] for p in pixels) > 4000
+    assert shuffled[0] < 20_000
+
+
+def test_areas_over_the_equator_and_the_prime_meridian_keep_all_their_pixels(spark):
+    grids = spark.createDataFrame([grid("t", 100, 100, -500_000.0, 500_000.0, size=10_000.0)], GRIDS_SCHEMA)
+    cells = spark.range(10_000).selectExpr("'t' raster_id", "int(id div 100) row", "int(id % 100) col", "float(id) value")
+    boxes = [("w", -4.0, -1.0, -3.0, 4.0), ("e", 1.0, 4.0, -4.4, -0.5), ("both", -2.0, 3.5, -1.0, 1.0), ("all", -90.0, 90.0, -90.0, 90.0)]
+    found = raster.source_pixels_in_areas(cells, grids, spark.createDataFrame(boxes, AREAS))
+    got = {(p.aid, p.row, p.col) for p in found.collect()}
+    centres = raster.pixel_centres(cells, grids).collect()
+    assert got == {(a, c.row, c.col) for a, w, e, s, n in boxes for c in centres if w <= c.lon <= e and s <= c.lat <= n}

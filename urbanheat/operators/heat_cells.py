@@ -146,7 +146,7 @@ def built_ground(cells: DataFrame, grids: DataFrame, areas: DataFrame, *by: str)
         F.col("col").alias("raster_col"),
         "share",
     )
-    return deal_cells(near_areas(placed, areas), grids, *by).distinct()
+    return deal_cells(near_areas(placed, areas), cells, *by).distinct()
 
 
 def area_temperatures(heat_cells: DataFrame, areas: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def built_up_pyramid(cells: DataFrame, grids: DataFrame) -> DataFrame:
     def sums(number: Column) -> list[Column]:
         return [number.alias("cells"), F.sum("value").alias("value"), F.sum("ground").alias("ground")]
 
-    strips = deal_cells(placed, grids, "raster_id", "row").distinct().groupBy("raster_id", "row", "tile_x", "tile_y").agg(*sums(F.count("*")))
+    strips = deal_cells(placed, cells, "raster_id", "row").distinct().groupBy("raster_id", "row", "tile_x", "tile_y").agg(*sums(F.count("*")))
     regions = strips.select("*", *region).repartition("region_tile_x", "region_tile_y")
     finest = regions.groupBy("region_tile_x", "region_tile_y", "tile_x", "tile_y").agg(*sums(F.sum("cells")))
     zoomed = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(MAX_ZOOM))))
