@@ -242,3 +242,21 @@ def test_areas_over_the_equator_and_the_prime_meridian_keep_all_their_pixels(spa
     got = {(p.aid, p.row, p.col) for p in found.collect()}
     centres = raster.pixel_centres(cells, grids).collect()
     assert got == {(a, c.row, c.col) for a, w, e, s, n in boxes for c in centres if w <= c.lon <= e and s <= c.lat <= n}
+
+
+def test_cells_are_dealt_to_no_more_tasks_than_are_written_unsorted(spark):
+    cells = spark.createDataFrame([("t", 0, col, 1.0) for col in (0, 0, 1)], CELLS_SCHEMA)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 500)
+    try:
+        assert raster.distinct_cells(cells, cells, ("value",)).rdd.getNumPartitions() == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_repeated_cells_of_two_releases_are_paired_once(spark):
+    earlier = spark.createDataFrame([("t", 0, 0, 1.0)] * 3 + [("t", 0, 1, 2.0), ("t", 0, 2, 3.0)], CELLS_SCHEMA)
+    later = spark.createDataFrame([("t", 0, 0, 5.0)] * 2 + [("t", 0, 2, 0.0), ("t", 0, 3, 7.0)], CELLS_SCHEMA)
+    both = raster.paired_cells(earlier, later)
+    got = sorted(tuple(r) for r in raster.distinct_cells(both, both, ("value", "later_value")).collect())
+    assert got == [("t", 0, 0, 1.0, 5.0), ("t", 0, 2, 3.0, 0.0)]
