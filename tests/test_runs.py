@@ -3,6 +3,7 @@
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import compare_frames, data_dir
@@ -185,3 +186,11 @@ def test_report_reuses_a_stored_pixel_table(spark, scratch):
     assert "structure" in manifest
     got = report.reload_report(spark, out)["monthly"].toPandas()
     assert compare_frames(got, jobs.monthly_analysis(spark, folder).toPandas()) == []
+
+
+def test_pixel_table_keeps_no_raw_copy_of_its_cells(spark, scratch, monkeypatch):
+    """Cropped cells are needed twice; a checkpoint would store them uncompressed."""
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda *_: pytest.fail("checkpointed"))
+    stored = jobs.built_up_pixels(spark, data_dir("sf0.001"), scratch)
+    counted = spark.read.parquet(f"{scratch}/report").agg({"rows_valid": "sum"}).first()[0]
+    assert stored.count() == counted > 0

@@ -11,6 +11,7 @@ keep state take a ``root``: a later run on the same root continues from it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -416,8 +417,7 @@ def built_up_pixels(spark: SparkSession, data_dir: str, out_dir: str | None = No
     s = Study(spark, data_dir)
     run = (out_dir or new_run_dir(spark, "built_up_pixels")).rstrip("/")
     cropped = raster.target_pixels_in_areas(s.cells, s.grids, s.areas, keep_invalid=True)
-    ensure_checkpoint_dir(spark)
-    cropped = cropped.checkpoint()  # feeds both the report and the table
+    cropped = cropped.persist(StorageLevel.DISK_ONLY)  # feeds both the report and the table
     report = cropped.groupBy("aid").agg(
         F.count(F.lit(1)).alias("rows_cropped"), F.count(F.when(F.col("valid"), F.lit(1))).alias("rows_valid")
     )
@@ -426,6 +426,7 @@ def built_up_pixels(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "aid", "raster_id", "trow", "tcol", *pixels.PIXEL_COLUMNS
     )
     write_pixels(table, f"{run}/pixels")
+    cropped.unpersist()
     return spark.read.parquet(f"{run}/pixels")
 
 
