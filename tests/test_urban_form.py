@@ -260,3 +260,11 @@ def test_repeated_cells_of_two_releases_are_paired_once(spark):
     both = raster.paired_cells(earlier, later)
     got = sorted(tuple(r) for r in raster.distinct_cells(both, both, ("value", "later_value")).collect())
     assert got == [("t", 0, 0, 1.0, 5.0), ("t", 0, 2, 3.0, 0.0)]
+
+
+def test_built_ground_far_from_areas_is_dropped(spark):
+    grids = spark.createDataFrame([grid("t", 400, 400, 5_000_000.0, 3_020_000.0)], GRIDS_SCHEMA)
+    cells = spark.range(160_000).selectExpr("'t' raster_id", "int(id div 400) row", "int(id % 400) col", "float(1) value")
+    c = raster.pixel_centres(cells, grids).where("row = 200 AND col = 200").first()
+    areas = spark.createDataFrame([("a", c.lon - 0.02, c.lon + 0.02, c.lat - 0.02, c.lat + 0.02)], AREAS)
+    assert 0 < heat_cells.built_ground(cells, grids, areas, "raster_id", "raster_row").count() < 10_000

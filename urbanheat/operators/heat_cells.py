@@ -19,6 +19,7 @@ from urbanheat.operators.components import connected_components
 from urbanheat.operators.ingest import DAY_BAND, KELVIN_OFFSET, NIGHT_BAND
 from urbanheat.operators.raster import (
     boxed_areas,
+    cells_around_areas,
     deal_cells,
     explode_columns,
     in_box,
@@ -85,7 +86,8 @@ def near_areas(df: DataFrame, areas: DataFrame) -> DataFrame:
     ends = ("_r0", "_r1", "_c0", "_c1")
     touched = _cell_ranges(areas).select(*(F.floor(F.col(c) / BLOCK).cast("int").alias(c) for c in ends)).distinct()
     blocks = explode_columns(explode_columns(touched, "_r0", "_r1", "_row"), "_c0", "_c1", "_col").select("_row", "_col")
-    here = (F.floor(F.col("row") / BLOCK) == F.col("_row")) & (F.floor(F.col("col") / BLOCK) == F.col("_col"))
+    row, col = (F.floor(F.col(c) / BLOCK).cast("int") for c in CELL)
+    here = (row == F.col("_row")) & (col == F.col("_col"))
     return df.join(F.broadcast(blocks.distinct()), here, "left_semi")
 
 
@@ -139,14 +141,14 @@ def built_ground(cells: DataFrame, grids: DataFrame, areas: DataFrame, *by: str)
     centre (``row``, ``col``), their own place (``raster_id``, ``raster_row``,
     ``raster_col``) and the built-up ``share`` of their ground. They are dealt out
     to tasks by the columns ``by``."""
-    placed = valid_centres(cells, grids).select(
+    placed = valid_centres(cells_around_areas(cells, grids, areas, 1 / PER_DEGREE), grids).select(
         *lattice_cell(F.col("lon"), F.col("lat")),
         "raster_id",
         F.col("row").alias("raster_row"),
         F.col("col").alias("raster_col"),
         "share",
     )
-    return deal_cells(near_areas(placed, areas), cells, *by).distinct()
+    return deal_cells(placed, cells, *by).distinct()
 
 
 def area_temperatures(heat_cells: DataFrame, areas: DataFrame) -> DataFrame:
