@@ -254,6 +254,17 @@ def test_cells_are_dealt_to_no_more_tasks_than_are_written_unsorted(spark):
         spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
+def test_neighbouring_cells_are_shuffled_as_one_row_and_found_again(spark):
+    there = [(row, col) for row in (0, 3) for col in range(100) if col % 7]
+    cells = spark.createDataFrame([("t", row, col, float(col)) for row, col in there * 2], CELLS_SCHEMA)
+    packed = raster.distinct_cells(cells, cells, ("value",), raster.TASK_CELLS, True)
+    assert packed.count() == 14  # seven packs of sixteen columns in each of two rows
+    rows = spark.createDataFrame([("t", 3, 15, 33), ("t", 0, 98, 200), ("t", 1, 0, 99)], "raster_id string, row int, a int, b int")
+    found = raster.join_rows(rows, packed, F.col("a"), F.col("b")).collect()
+    want = [(r, c, c) for r, c in there if (r == 3 and 15 <= c <= 33) or (r == 0 and c >= 98)]
+    assert sorted((c.row, c.col, c.value) for c in found) == sorted(want)
+
+
 def test_repeated_cells_of_two_releases_are_paired_once(spark):
     earlier = spark.createDataFrame([("t", 0, 0, 1.0)] * 3 + [("t", 0, 1, 2.0), ("t", 0, 2, 3.0)], CELLS_SCHEMA)
     later = spark.createDataFrame([("t", 0, 0, 5.0)] * 2 + [("t", 0, 2, 0.0), ("t", 0, 3, 7.0)], CELLS_SCHEMA)
